@@ -56,7 +56,7 @@ def with_reasons(readings: DataFrame) -> DataFrame:
     return readings.withColumn("reasons", reject_reasons())
 
 
-def measurement_row(readings_with_reasons: DataFrame) -> DataFrame:
+def measurement_row(readings_with_reasons: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed measurement columns plus ``reasons``; callers split on ``size(reasons)``."""
     safe = [F.when(_in_range(name), _rounded(name).cast(COLUMN_LIMITS[name][2]))
             for name in COLUMN_LIMITS]
@@ -64,7 +64,7 @@ def measurement_row(readings_with_reasons: DataFrame) -> DataFrame:
         F.col("msg_id").alias("id"), "ts",
         device_key(F.col("device_id"), F.col("gateway_id")).alias("device_fk"),
         *[s.alias(n) for s, n in zip(safe, COLUMN_LIMITS)],
-        "reasons",
+        "reasons", *keep,
     )
 
 

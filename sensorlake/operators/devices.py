@@ -25,12 +25,31 @@ def pair_activity(stored: DataFrame) -> DataFrame:
     order = F.struct("received_at", "msg_id")
     return stored.groupBy("device_fk").agg(
         F.min_by(F.struct("device_id", "gateway_id"), order).alias("first_ids"),
+        F.min(order).alias("first_key"),
         F.max_by(F.struct("device_name", "gateway_name"), order).alias("newest_names"),
+        F.max(order).alias("newest_key"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
 
 
+def merge_activity(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Combines two activity tables as if their readings had been aggregated together.
+
+    Every field is a min or max keyed by (received_at, msg_id), so batches can be
+    folded in any order and a stream ends with the batch job's registry.
+    """
+    both = earlier.unionByName(later)
+    return both.groupBy("device_fk").agg(
+        F.min_by("first_ids", "first_key").alias("first_ids"),
+        F.min("first_key").alias("first_key"),
+        F.max_by("newest_names", "newest_key").alias("newest_names"),
+        F.max("newest_key").alias("newest_key"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+    )
+
+
 def upsert_registry(known: DataFrame, activity: DataFrame) -> DataFrame:
     """Registry after the upsert: new pairs inserted, names and last_seen refreshed."""
     k = known.alias("k")

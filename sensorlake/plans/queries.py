@@ -14,10 +14,17 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import climate as C
 from sensorlake.operators import calculated as calc
-from sensorlake.operators import conform, devices, messages, readings as rd, rollup
+from sensorlake.operators import conform, devices, fleet, frames, maintenance, messages, points, rollup
+from sensorlake.operators import readings as readings_ops
+from sensorlake.plans import batch, catalog, sinks
+from sensorlake.plans import maintenance as maintenance_job
 from sensorlake.plans.ingest import Ingest
+from sensorlake.schemas import HOURLY, HOURLY_COLUMNS
 from sensorlake.session import fresh_workspace, use_utc
-from sensorlake.sources.tables import read_table
+from sensorlake.sources.messages import stream_log
+from sensorlake.sources.tables import read_table, table_path
+from sensorlake.streaming import ingest as stream_ingest_job
+from sensorlake.streaming import monitors
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -183,13 +190,13 @@ def readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def name_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tag and gateway names by exact MAC."""
-    return rd.name_lookup(_readings(spark, sf_dir), read_table(spark, sf_dir, "tag_names"),
+    return readings_ops.name_lookup(_readings(spark, sf_dir), read_table(spark, sf_dir, "tag_names"),
                           read_table(spark, sf_dir, "gateway_names"))
 
 
 def name_lookup_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tag and gateway names by normalised MAC."""
-    return rd.name_lookup(_readings(spark, sf_dir), read_table(spark, sf_dir, "tag_names"),
+    return readings_ops.name_lookup(_readings(spark, sf_dir), read_table(spark, sf_dir, "tag_names"),
                           read_table(spark, sf_dir, "gateway_names"), normalized=True)
 
 
@@ -280,3 +287,249 @@ def hourly_dew_point_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly temperature range and average dew point of each sensor, with names."""
     run = ingest_run(spark, sf_dir, "dew-range")
     return rollup.hourly_dew_point_range(rollup.hourly_rollup(run.measurements()), run.registry())
+
+
+# Frames ------------------------------------------------------------------------------
+
+def frame_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Metrics decoded from each processed message's raw format-5 frame."""
+    return frames.frame_decode(_readings(spark, sf_dir))
+
+
+def frame_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings' metrics with gaps filled from their raw frames; the filled table is rewritten."""
+    run = ingest_run(spark, sf_dir, "backfill")
+    filled = frames.backfilled_readings(run.readings())
+    conform.storage_conform(filled).write.mode("overwrite").parquet(f"{run.workdir}/measurements_backfilled")
+    return frames.frame_backfill(run.readings())
+
+
+# Points and sinks ----------------------------------------------------------------------
+
+def timeseries_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Time-series point of every reading with a time and at least one field."""
+    return points.timeseries_points(_readings(spark, sf_dir))
+
+
+def timeseries_points_long(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One row per point and field."""
+    return points.timeseries_points_long(points.timeseries_points(_readings(spark, sf_dir)))
+
+
+def line_protocol_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Points written as line-protocol text files; returns each point's line."""
+    run = ingest_run(spark, sf_dir, "line-protocol")
+    path = f"{run.workdir}/points"
+    points.timeseries_points(run.readings()).write.mode("overwrite").parquet(path)
+    lines = points.line_protocol(spark.read.parquet(path))
+    sinks.write_line_protocol(lines, f"{run.workdir}/line_protocol")
+    return lines
+
+
+def measurements_append(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fact table after appending the log's rows in daily batches, with one batch retried."""
+    run = ingest_run(spark, sf_dir, "append")
+    return batch.measurements_in_batches(run, f"{run.workdir}/measurements")
+
+
+def sink_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows written to the table sink and to the point sink by one batch."""
+    run = ingest_run(spark, sf_dir, "fanout")
+    out = batch.run_batch_ingest(run, f"{run.workdir}/out", backend="both")
+    return batch.sink_counts(spark, out, "both")
+
+
+def batch_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole ingest job; returns the measurement table it wrote."""
+    run = ingest_run(spark, sf_dir, "batch")
+    out = batch.run_batch_ingest(run, f"{run.workdir}/out")
+    return sinks.read_measurements(spark, out.measurements)
+
+
+# Streaming -----------------------------------------------------------------------------
+
+def _log_path(sf_dir: str) -> str:
+    return table_path(sf_dir, "gateway_messages")
+
+
+def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continuous ingest of the log run until it is consumed; returns the measurement table."""
+    use_utc(spark)
+    ws = fresh_workspace(spark, "stream-ingest")
+    q = stream_ingest_job.start_stream_ingest(
+        spark, _log_path(sf_dir), read_table(spark, sf_dir, "tag_names"),
+        read_table(spark, sf_dir, "gateway_names"), read_table(spark, sf_dir, "known_devices"),
+        f"{ws}/tables", f"{ws}/checkpoint", available_now=True, max_files_per_trigger=1)
+    q.awaitTermination()
+    return stream_ingest_job.StreamTables(f"{ws}/tables").measurements(spark)
+
+
+def stream_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Running outcome counts of the message stream, after consuming the log."""
+    ws = fresh_workspace(spark, "stream-outcomes")
+    monitors.start_outcome_monitor(stream_log(spark, _log_path(sf_dir)), f"{ws}/counts",
+                                   f"{ws}/checkpoint", available_now=True).awaitTermination()
+    return monitors.read_outcomes(spark, f"{ws}/counts")
+
+
+def stream_ingest_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-minute processed and invalid counts maintained over the message stream."""
+    ws = fresh_workspace(spark, "stream-rates")
+    monitors.start_rate_monitor(stream_log(spark, _log_path(sf_dir)), f"{ws}/rates",
+                                f"{ws}/checkpoint", available_now=True).awaitTermination()
+    return monitors.read_rates(spark, f"{ws}/rates")
+
+
+def stream_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly rows emitted by the streaming rollup once event time closed their hour."""
+    ws = fresh_workspace(spark, "stream-hourly")
+    monitors.start_hourly_stream(stream_log(spark, _log_path(sf_dir)), read_table(spark, sf_dir, "tag_names"),
+                                 read_table(spark, sf_dir, "gateway_names"), f"{ws}/hourly",
+                                 f"{ws}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.schema(HOURLY).parquet(f"{ws}/hourly")
+
+
+# Maintenance ------------------------------------------------------------------------------
+
+def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "hourly_archive")
+
+
+def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The hourly table after appending rollups of the not-yet-aggregated closed hours."""
+    run = ingest_run(spark, sf_dir, "hourly-incremental")
+    table = f"{run.workdir}/measurements_hourly"
+    stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
+    new_rows = maintenance.hourly_incremental_rows(stored, run.measurements())
+    new_rows.withColumn("ts_date", F.to_date("ts_hour")).write.mode("append").partitionBy("ts_date").parquet(table)
+    return spark.read.parquet(table).select(*HOURLY_COLUMNS)
+
+
+def _refresh(spark: SparkSession, sf_dir: str, label: str, merge) -> DataFrame:
+    run = ingest_run(spark, sf_dir, label)
+    table = f"{run.workdir}/measurements_hourly"
+    stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
+    fresh = rollup.hourly_rollup(run.measurements())
+    merged = merge(stored, fresh)
+    affected = fresh.select(F.to_date("ts_hour").alias("ts_date")).distinct()
+    staged = f"{run.workdir}/refresh_staged"
+    (merged.withColumn("ts_date", F.to_date("ts_hour")).join(affected, "ts_date", "left_semi")
+     .write.mode("overwrite").partitionBy("ts_date").parquet(staged))
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ts_date").parquet(table))
+    return spark.read.parquet(table).select(*HOURLY_COLUMNS)
+
+
+def hourly_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly table refreshed from a full recomputation, keeping the never-updated columns."""
+    return _refresh(spark, sf_dir, "hourly-upsert", maintenance.hourly_upsert)
+
+
+def hourly_refresh_all(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly table refreshed from a full recomputation in every value column."""
+    return _refresh(spark, sf_dir, "hourly-refresh", maintenance.hourly_refresh_all)
+
+
+def _rewrite_raw(run: Ingest, result: DataFrame, label: str) -> DataFrame:
+    return maintenance_job.write_dated(result, f"{run.workdir}/{label}", "ts")
+
+
+def raw_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw table without the rows this run rolls up; late rows are kept."""
+    run = ingest_run(spark, sf_dir, "raw-purge")
+    return _rewrite_raw(run, maintenance.raw_purge(run.measurements(), _archive(spark, sf_dir)), "measurements")
+
+
+def raw_purge_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw table without closed hours present in the hourly table for any device."""
+    run = ingest_run(spark, sf_dir, "raw-purge-hour")
+    meas = run.measurements()
+    hourly_now = _archive(spark, sf_dir).unionByName(
+        maintenance.hourly_incremental_rows(_archive(spark, sf_dir), meas))
+    return _rewrite_raw(run, maintenance.raw_purge_by_hour(meas, hourly_now), "measurements")
+
+
+def raw_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw table without rows older than 730 days."""
+    run = ingest_run(spark, sf_dir, "raw-retention")
+    return _rewrite_raw(run, maintenance.raw_retention(run.measurements()), "measurements")
+
+
+def raw_retention_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw retention deleting at most 5,000 expired rows, oldest first."""
+    run = ingest_run(spark, sf_dir, "raw-retention-capped")
+    return _rewrite_raw(run, maintenance.raw_retention_capped(run.measurements()), "measurements")
+
+
+def hourly_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly table (after the incremental rollup) without rows older than 1,095 days."""
+    run = ingest_run(spark, sf_dir, "hourly-retention")
+    hourly_now = maintenance.hourly_incremental(_archive(spark, sf_dir), run.measurements())
+    return maintenance_job.write_dated(maintenance.hourly_retention(hourly_now),
+                                       f"{run.workdir}/measurements_hourly", "ts_hour")
+
+
+def maintenance_pass(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One maintenance pass with every step enabled; rows affected per step."""
+    run = ingest_run(spark, sf_dir, "maintenance")
+    return maintenance_job.maintenance_pass(spark, run.measurements(), _archive(spark, sf_dir),
+                                            f"{run.workdir}/pass")
+
+
+def sql_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Registers the three tables and three views; one row per relation."""
+    run = ingest_run(spark, sf_dir, "views")
+    meas = run.measurements()
+    hourly_now = maintenance.hourly_incremental(_archive(spark, sf_dir), meas)
+    return catalog.register_views(spark, meas, run.registry(), hourly_now)
+
+
+# Gateway configuration ---------------------------------------------------------------------
+
+def _configs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "gateway_configs")
+
+
+def config_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every configuration document with its name and whether it is usable JSON."""
+    return fleet.config_scan(_configs(spark, sf_dir)).drop("document")
+
+
+def config_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rule violations of every usable configuration document."""
+    return fleet.config_validate(fleet.config_scan(_configs(spark, sf_dir)))
+
+
+def config_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed effective settings of every valid document with all defaults applied."""
+    return fleet.config_defaults(fleet.config_scan(_configs(spark, sf_dir)))
+
+
+def fleet_effective_config(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Effective connectivity and update settings of every valid document."""
+    return fleet.fleet_effective_config(fleet.config_scan(_configs(spark, sf_dir)))
+
+
+def config_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Document and status chosen for every logged configuration request."""
+    return fleet.config_resolve(read_table(spark, sf_dir, "config_requests"),
+                                read_table(spark, sf_dir, "gateway_names"), _configs(spark, sf_dir))
+
+
+def config_render(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Reply body of every request served a valid document."""
+    return fleet.config_render(read_table(spark, sf_dir, "config_requests"),
+                               read_table(spark, sf_dir, "gateway_names"), _configs(spark, sf_dir))
+
+
+def config_replies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Status code and body of every logged configuration request."""
+    return fleet.config_replies(read_table(spark, sf_dir, "config_requests"),
+                                read_table(spark, sf_dir, "gateway_names"), _configs(spark, sf_dir))
+
+
+def fleet_config_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every known gateway: the document it would receive and whether it is valid."""
+    names = read_table(spark, sf_dir, "gateway_names")
+    reporting = _readings(spark, sf_dir).select("gateway_id")
+    return fleet.fleet_config_audit(fleet.known_gateways(names, reporting), names, _configs(spark, sf_dir))
