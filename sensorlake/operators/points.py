@@ -39,7 +39,7 @@ def timeseries_points_long(points: DataFrame) -> DataFrame:
 
 def escape_tag(value: Column) -> Column:
     """Backslash before each comma, equals sign and space of a tag value."""
-    return F.regexp_replace(value, "([,= ])", r"\\\\$1")
+    return F.regexp_replace(value, "([,= ])", r"\\$1")
 
 
 def plain_double(d: Column) -> Column:
