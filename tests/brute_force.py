@@ -180,3 +180,72 @@ def to_utc_ms(ts: dt.datetime) -> int:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=dt.timezone.utc)
     return round(ts.timestamp() * 1000)
+
+
+def registry(known: list[dict], accepted: list[dict]) -> dict[int, dict]:
+    """Registry after upserting the pairs of accepted readings (dicts with reading fields)."""
+    reg = {k["id"]: dict(k) for k in known}
+    pairs: dict[int, list[dict]] = {}
+    for r in accepted:
+        pairs.setdefault(device_key(r["device_id"], r["gateway_id"]), []).append(r)
+    for fk, rows in pairs.items():
+        newest = max(rows, key=lambda r: (r["received_at"], r["msg_id"]))
+        first = min(rows, key=lambda r: (r["received_at"], r["msg_id"]))
+        last = max(r["received_at"] for r in rows)
+        if fk in reg:
+            reg[fk].update(device_name=newest["device_name"], gateway_name=newest["gateway_name"],
+                           last_seen=max(reg[fk]["last_seen"], last))
+        else:
+            reg[fk] = {"id": fk, "device_id": first["device_id"], "gateway_id": first["gateway_id"],
+                       "device_name": newest["device_name"], "gateway_name": newest["gateway_name"],
+                       "first_seen": min(r["received_at"] for r in rows), "last_seen": last}
+    return reg
+
+
+def _avg(values: list[Decimal], scale: int):
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return None
+    return (sum(vals) / Decimal(len(vals))).quantize(Decimal(1).scaleb(-scale), rounding=ROUND_HALF_UP)
+
+
+def battery_pct(v) -> Decimal:
+    if v is None:
+        return Decimal(0)
+    v = Decimal(v)
+    if v >= Decimal("3.0"):
+        return Decimal(100)
+    if v >= Decimal("2.9"):
+        return 75 + (v - Decimal("2.9")) * 250
+    if v >= Decimal("2.7"):
+        return 50 + (v - Decimal("2.7")) * 125
+    if v >= Decimal("2.5"):
+        return 25 + (v - Decimal("2.5")) * 125
+    if v >= Decimal("2.0"):
+        return (v - Decimal("2.0")) * 50
+    return Decimal(0)
+
+
+def hourly_rollup(measurements: list[dict], hour_start_ms: int) -> dict[tuple, dict]:
+    """Exact columns of the hourly rollup keyed by (device_fk, hour start ms)."""
+    groups: dict[tuple, list[dict]] = {}
+    for m in measurements:
+        if m["ts_ms"] < hour_start_ms:
+            groups.setdefault((m["device_fk"], m["ts_ms"] // 3_600_000 * 3_600_000), []).append(m)
+    out = {}
+    for key, rows in groups.items():
+        mc = [r["movement_counter"] for r in rows if r["movement_counter"] is not None]
+        pct = _avg([battery_pct(r["battery_voltage"]) for r in rows], 3)
+        out[key] = {
+            "sample_count": len(rows),
+            "rssi": _avg([None if r["rssi"] is None else Decimal(r["rssi"]) for r in rows], 2),
+            "temperature": _avg([r["temperature"] for r in rows], 4),
+            "humidity": _avg([r["humidity"] for r in rows], 4),
+            "pressure": _avg([None if r["pressure"] is None else Decimal(r["pressure"]) for r in rows], 4),
+            "acceleration_x": _avg([r["acceleration_x"] for r in rows], 4),
+            "battery_voltage": _avg([r["battery_voltage"] for r in rows], 3),
+            "movement_counter_delta": (max(mc) - min(mc)) if mc else None,
+            "battery_percentage": pct.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP),
+            "temperature_min": min((r["temperature"] for r in rows if r["temperature"] is not None), default=None),
+        }
+    return out

@@ -73,3 +73,41 @@ def test_measurements_and_rejects_match_model(spark, folder):
     got_rejects = collections.Counter((r.msg_id, r.stage, tuple(r.reasons))
                                       for r in Q.ingest_rejects(spark, folder).collect())
     assert got_rejects == rejects
+
+
+def _accepted(folder):
+    msgs = pq.read_table(f"{folder}/gateway_messages.parquet").to_pylist()
+    tags = B.name_map([(r["mac"], r["name"], r["position"]) for r in pq.read_table(f"{folder}/tag_names.parquet").to_pylist()])
+    gws = B.name_map([(r["mac"], r["name"], r["position"]) for r in pq.read_table(f"{folder}/gateway_names.parquet").to_pylist()])
+    acc, meas = [], []
+    for m in msgs:
+        o, v, _ = B.classify(m["topic"], m["payload"])
+        if o == "processed":
+            r = B.reading(m["msg_id"], m["topic"], m["received_at"], v, tags, gws)
+            row, _ = B.conform(r)
+            if row:
+                acc.append(r)
+                meas.append(row)
+    return acc, meas
+
+
+def _naive(v):
+    return v.replace(tzinfo=None) if hasattr(v, "tzinfo") and v.tzinfo else v
+
+
+def test_registry_matches_model(spark, folder):
+    acc, _ = _accepted(folder)
+    known = pq.read_table(f"{folder}/known_devices.parquet").to_pylist()
+    expected = {k: {c: _naive(v) for c, v in row.items()} for k, row in B.registry(known, acc).items()}
+    got = {r.id: r.asDict() for r in Q.device_registry(spark, folder).collect()}
+    assert got == expected
+
+
+def test_hourly_rollup_matches_model(spark, folder):
+    import datetime as dt
+    _, meas = _accepted(folder)
+    expected = B.hourly_rollup(meas, B.to_utc_ms(dt.datetime(2025, 6, 9, 12)))
+    got = {(r.device_fk, B.to_utc_ms(r.ts_hour)): r.asDict() for r in Q.hourly_rollup(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for key, row in expected.items():
+        assert {c: got[key][c] for c in row} == row
