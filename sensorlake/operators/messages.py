@@ -95,15 +95,17 @@ ALL_KEYS = ["gw_mac"] + STRING_KEYS + ARRAY_KEYS + TIMESTAMP_KEYS + NUMBER_KEYS
 def with_key_kinds(df: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``_kind_<key>`` (JSON kind or NULL when absent) for every payload key.
 
-    Computing each kind once, as its own column, keeps the generated code small:
-    later rules only compare short strings.
+    The object is read once as a map of key to value and each present value's
+    type is named once; later rules only compare short strings, which keeps the
+    generated code small.
     """
     v = F.col(value)
-    schemas = {f"_schema_{k}": F.schema_of_variant(F.variant_get(v, f"$.{k}", "variant")) for k in ALL_KEYS}
+    types = F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"),
+                               lambda k, x: F.schema_of_variant(x))
     strings = {f"_str_{k}": F.try_variant_get(v, f"$.{k}", "string") for k in ["gw_mac"] + TIMESTAMP_KEYS}
-    step = df.withColumns({**schemas, **strings})
-    kinds = {_kind_col(k): kind_of_schema(F.col(f"_schema_{k}")) for k in ALL_KEYS}
-    return step.withColumns(kinds).drop(*schemas)
+    step = df.withColumns({"_types": types, **strings})
+    kinds = {_kind_col(k): kind_of_schema(F.try_element_at(F.col("_types"), F.lit(k))) for k in ALL_KEYS}
+    return step.withColumns(kinds).drop("_types")
 
 
 def payload_errors() -> Column:
@@ -120,7 +122,11 @@ def payload_errors() -> Column:
             (kind(k) == "string") & F.coalesce(F.col(f"_str_{k}").rlike(TIMESTAMP_STRING), F.lit(False)))
         checks.append((k, kind(k).isNotNull() & ~ok))
     checks += [(k, kind(k).isNotNull() & (kind(k) != "number")) for k in NUMBER_KEYS]
-    return F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in checks])))
+    failed = F.array_sort(F.array_compact(F.array(*[F.when(c, F.lit(k)) for k, c in checks])))
+    any_failed = checks[0][1]
+    for _, c in checks[1:]:
+        any_failed = any_failed | c
+    return F.when(F.coalesce(any_failed, F.lit(False)), failed).otherwise(F.array().cast("array<string>"))
 
 
 def with_parsed(df: DataFrame) -> DataFrame:
