@@ -77,7 +77,7 @@ def latest_measurements(calculated: DataFrame, measurements: DataFrame, registry
     latest = (device_latest_ts(measurements)
               .join(registry_labels(registry).select("device_fk", "device_id"), "device_fk", "inner")
               .select(F.upper("device_id").alias("_tag"), F.col("max_ts").alias("_ts")))
-    return (calculated.join(bounded_broadcast(latest),
+    return (calculated.join(bounded_broadcast(latest, materialize=True),
                             (F.upper(F.col("device_id")) == F.col("_tag")) & (F.col("ts") == F.col("_ts")),
                             "inner")
             .select(*CALCULATED_COLUMNS))
@@ -86,7 +86,7 @@ def latest_measurements(calculated: DataFrame, measurements: DataFrame, registry
 def latest_per_device(calculated: DataFrame) -> DataFrame:
     """Rows at the newest timestamp of their own device key; ties all kept."""
     latest = (calculated.groupBy("device_fk").agg(F.max("ts").alias("_ts")))
-    return (calculated.join(bounded_broadcast(latest), "device_fk", "inner")
+    return (calculated.join(bounded_broadcast(latest, materialize=True), "device_fk", "inner")
             .filter(F.col("ts") == F.col("_ts"))
             .select(*CALCULATED_COLUMNS))
 

@@ -66,6 +66,21 @@ def _merge(hourly: DataFrame, fresh: DataFrame, keep: list[str]) -> DataFrame:
     return joined.select(*[pick(c) for c in HOURLY_COLUMNS])
 
 
+def affected_dates(fresh: DataFrame) -> DataFrame:
+    """UTC dates that a recomputed rollup touches; bounded by the span of the log."""
+    return bounded_broadcast(fresh.select(F.to_date("ts_hour").alias("ts_date")).distinct(), materialize=True)
+
+
+def merge_affected(hourly: DataFrame, fresh: DataFrame, keep: list[str]) -> DataFrame:
+    """Merged rows of only the dates the rollup touches, ready to replace those date partitions.
+
+    Hours on other dates are neither read into the join nor rewritten.
+    """
+    dates = affected_dates(fresh)
+    stored = hourly.withColumn("ts_date", F.to_date("ts_hour")).join(dates, "ts_date", "left_semi").drop("ts_date")
+    return _merge(stored, fresh, keep)
+
+
 def hourly_upsert(hourly: DataFrame, fresh: DataFrame) -> DataFrame:
     """Stored rows refreshed from a recomputed rollup, except id and the four never-updated columns."""
     return _merge(hourly, fresh, UPSERT_KEEPS)
@@ -101,7 +116,8 @@ def raw_purge_by_hour(measurements: DataFrame, hourly: DataFrame,
     The set of stored hours is bounded by the table's time span (24 per day), so
     it is broadcast behind a size check.
     """
-    hours = bounded_broadcast(hourly.select("ts_hour").distinct().withColumn("_stored", F.lit(True)))
+    hours = bounded_broadcast(hourly.select("ts_hour").distinct().withColumn("_stored", F.lit(True)),
+                              materialize=True)
     rows = measurements.withColumn("ts_hour", F.date_trunc("hour", "ts"))
     kept = rows.join(hours, "ts_hour", "left").filter(
         (F.col("ts") >= hour_start(as_of)) | F.col("_stored").isNull())

@@ -36,26 +36,24 @@ def maintenance_pass(spark: SparkSession, measurements: DataFrame, hourly: DataF
     * ``hourly_retention``    hourly rows older than ``hourly_days`` deleted (after the insert)
     """
     steps: list[tuple[str, int]] = []
-    raw = write_dated(measurements.select(*MEASUREMENT_COLUMNS), f"{out_dir}/raw_in", "ts")
-    stored_hourly = write_dated(hourly.select(*HOURLY_COLUMNS), f"{out_dir}/hourly_in", "ts_hour")
+    raw = measurements.select(*MEASUREMENT_COLUMNS)
+    stored_hourly = hourly.select(*HOURLY_COLUMNS)
     hourly_now = stored_hourly
     if downsample:
         new_rows = write_dated(M.hourly_incremental_rows(stored_hourly, raw, as_of),
-                                f"{out_dir}/hourly_new", "ts_hour")
+                               f"{out_dir}/hourly_new", "ts_hour")
         steps.append(("hourly_incremental", new_rows.count()))
         hourly_now = stored_hourly.unionByName(new_rows)
     if downsample and delete_raw:
-        purged = pending_rows(raw, stored_hourly, as_of).count()
-        raw = write_dated(M.raw_purge(raw, stored_hourly, as_of), f"{out_dir}/raw_purged", "ts")
-        steps.append(("raw_purge", purged))
+        steps.append(("raw_purge", pending_rows(raw, stored_hourly, as_of).count()))
+        raw = M.raw_purge(raw, stored_hourly, as_of)
     if retention:
-        expired = raw.filter(F.col("ts") < M.cutoff(as_of, raw_days)).count()
+        steps.append(("raw_retention", raw.filter(F.col("ts") < M.cutoff(as_of, raw_days)).count()))
         raw = M.raw_retention(raw, as_of, raw_days)
-        steps.append(("raw_retention", expired))
     if retention and downsample and hourly_days > 0:
-        expired_h = hourly_now.filter(F.col("ts_hour") < M.cutoff(as_of, hourly_days)).count()
+        expired = hourly_now.filter(F.col("ts_hour") < M.cutoff(as_of, hourly_days)).count()
         hourly_now = M.hourly_retention(hourly_now, as_of, hourly_days)
-        steps.append(("hourly_retention", expired_h))
+        steps.append(("hourly_retention", expired))
     write_dated(raw, f"{out_dir}/measurements", "ts")
     write_dated(hourly_now, f"{out_dir}/measurements_hourly", "ts_hour")
     return spark.createDataFrame(steps, "step string, rows bigint")

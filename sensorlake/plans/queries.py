@@ -405,15 +405,15 @@ def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table).select(*HOURLY_COLUMNS)
 
 
-def _refresh(spark: SparkSession, sf_dir: str, label: str, merge) -> DataFrame:
+def _refresh(spark: SparkSession, sf_dir: str, label: str, keep: list[str]) -> DataFrame:
     run = ingest_run(spark, sf_dir, label)
     table = f"{run.workdir}/measurements_hourly"
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
     fresh = rollup.hourly_rollup(run.measurements())
-    merged = merge(stored, fresh)
-    affected = fresh.select(F.to_date("ts_hour").alias("ts_date")).distinct()
+    merged = maintenance.merge_affected(stored, fresh, keep)
+    # Survivors are staged before replacing partitions of the table they were read from.
     staged = f"{run.workdir}/refresh_staged"
-    (merged.withColumn("ts_date", F.to_date("ts_hour")).join(affected, "ts_date", "left_semi")
+    (merged.withColumn("ts_date", F.to_date("ts_hour"))
      .write.mode("overwrite").partitionBy("ts_date").parquet(staged))
     (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ts_date").parquet(table))
@@ -422,12 +422,12 @@ def _refresh(spark: SparkSession, sf_dir: str, label: str, merge) -> DataFrame:
 
 def hourly_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly table refreshed from a full recomputation, keeping the never-updated columns."""
-    return _refresh(spark, sf_dir, "hourly-upsert", maintenance.hourly_upsert)
+    return _refresh(spark, sf_dir, "hourly-upsert", maintenance.UPSERT_KEEPS)
 
 
 def hourly_refresh_all(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly table refreshed from a full recomputation in every value column."""
-    return _refresh(spark, sf_dir, "hourly-refresh", maintenance.hourly_refresh_all)
+    return _refresh(spark, sf_dir, "hourly-refresh", [])
 
 
 def _rewrite_raw(run: Ingest, result: DataFrame, label: str) -> DataFrame:

@@ -47,13 +47,19 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      materialize: bool = False) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
     returned unchanged and Spark plans a shuffle join (adaptive execution can
-    still switch to a broadcast once the real size is known).
+    still switch to a broadcast once the real size is known). A frame derived
+    from a large input is checkpointed first (``materialize``) into the shared
+    checkpoint folder, so the check and the join share one computation.
     """
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
