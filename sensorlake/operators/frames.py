@@ -85,16 +85,14 @@ def frame_decode(readings: DataFrame) -> DataFrame:
     return with_body.select("msg_id", *decode_columns(F.col("_body")))
 
 
-def frame_backfill(readings: DataFrame) -> DataFrame:
-    """Readings with each missing metric filled from the decoded frame; gateway values win."""
+def backfilled_readings(readings: DataFrame) -> DataFrame:
+    """Full reading rows with each missing metric filled from the decoded frame; gateway values win."""
     with_body = readings.withColumn("_body", F.when(F.col("raw_data") != "", frame_body(F.col("raw_data"))))
     decoded = with_body.select("*", *[c.alias(f"_d_{m}") for c, m in zip(decode_columns(F.col("_body")), METRICS)])
-    return decoded.select("msg_id", *[F.coalesce(F.col(m), F.col(f"_d_{m}")).alias(m) for m in METRICS])
-
-
-def backfilled_readings(readings: DataFrame) -> DataFrame:
-    """Full reading rows with the metrics filled, for re-conforming into measurements."""
-    filled = readings.withColumn("_body", F.when(F.col("raw_data") != "", frame_body(F.col("raw_data"))))
-    decoded = filled.select("*", *[c.alias(f"_d_{m}") for c, m in zip(decode_columns(F.col("_body")), METRICS)])
     return decoded.withColumns({m: F.coalesce(F.col(m), F.col(f"_d_{m}")) for m in METRICS}) \
         .drop("_body", *[f"_d_{m}" for m in METRICS])
+
+
+def frame_backfill(readings: DataFrame) -> DataFrame:
+    """The eleven metrics of every reading after filling gaps from its raw frame."""
+    return backfilled_readings(readings).select("msg_id", *METRICS)

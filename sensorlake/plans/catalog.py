@@ -9,7 +9,6 @@ so doing it twice gives the same catalogue.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import calculated as calc
 
