@@ -60,9 +60,10 @@ def measurement_row(readings_with_reasons: DataFrame, keep: tuple[str, ...] = ()
     """Typed measurement columns plus ``reasons``; callers split on ``size(reasons)``."""
     safe = [F.when(_in_range(name), _rounded(name).cast(COLUMN_LIMITS[name][2]))
             for name in COLUMN_LIMITS]
+    key = (F.col("device_fk") if "device_fk" in readings_with_reasons.columns
+           else device_key(F.col("device_id"), F.col("gateway_id")))
     return readings_with_reasons.select(
-        F.col("msg_id").alias("id"), "ts",
-        device_key(F.col("device_id"), F.col("gateway_id")).alias("device_fk"),
+        F.col("msg_id").alias("id"), "ts", key.alias("device_fk"),
         *[s.alias(n) for s, n in zip(safe, COLUMN_LIMITS)],
         "reasons", *keep,
     )

@@ -13,6 +13,8 @@ REGISTRY_COLUMNS = ["id", "device_id", "device_name", "gateway_id", "gateway_nam
 
 def stored_readings(accepted: DataFrame) -> DataFrame:
     """Readings that passed storage conformance, with their device key."""
+    if "device_fk" in accepted.columns:
+        return accepted
     return accepted.withColumn("device_fk", device_key(F.col("device_id"), F.col("gateway_id")))
 
 

@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorlake.functions.mac import device_key
 from sensorlake.operators import conform, devices, messages, readings as rd
 from sensorlake.schemas import MEASUREMENT_COLUMNS
 from sensorlake.session import spread, use_utc
 
-STAGED_COLUMNS = rd.READING_COLUMNS + ["outcome", "errors", "reasons"]
+STAGED_COLUMNS = rd.READING_COLUMNS + ["device_fk", "outcome", "errors", "reasons"]
 
 
 @dataclass
@@ -59,6 +60,7 @@ class Ingest:
             staged = conform.with_reasons(rows).select(
                 *[F.when(processed, F.col(c)).alias(c) if c not in ("msg_id", "received_at") else F.col(c)
                   for c in rd.READING_COLUMNS],
+                F.when(processed, device_key(F.col("device_id"), F.col("gateway_id"))).alias("device_fk"),
                 "outcome", "errors", F.when(processed, F.col("reasons")).alias("reasons"))
             path = f"{self.workdir}/staged"
             staged.write.mode("overwrite").parquet(path)
@@ -69,8 +71,9 @@ class Ingest:
         return self.staged().filter(F.col("outcome") == "processed").select(*rd.READING_COLUMNS)
 
     def accepted(self) -> DataFrame:
+        """Readings that were stored as measurements, with their device key."""
         return (self.staged().filter((F.col("outcome") == "processed") & (F.size("reasons") == 0))
-                .select(*rd.READING_COLUMNS))
+                .select(*rd.READING_COLUMNS, "device_fk"))
 
     def measurements(self) -> DataFrame:
         rows = conform.measurement_row(self.staged().filter(F.col("outcome") == "processed"))

@@ -12,7 +12,6 @@ from sensorlake.sources.messages import read_log, stream_log
 from sensorlake.sources.tables import table_path
 
 
-
 def test_stream_read_equals_batch_read(spark, small):
     path = table_path(small, "gateway_messages")
     ck = tempfile.mkdtemp(prefix="src-ck-")
