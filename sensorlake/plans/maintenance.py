@@ -11,16 +11,18 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.operators import maintenance as M
 from sensorlake.operators.rollup import pending_rows
 from sensorlake.schemas import HOURLY_COLUMNS, MEASUREMENT_COLUMNS
+from sensorlake.sources.tables import read_written
 
 
 def write_dated(df: DataFrame, path: str, ts_col: str) -> DataFrame:
     """Writes a table partitioned by the UTC date of ``ts_col`` and reads it back."""
     df.withColumn("ts_date", F.to_date(ts_col)).write.mode("overwrite").partitionBy("ts_date").parquet(path)
-    return df.sparkSession.read.parquet(path).drop("ts_date")
+    return read_written(df.sparkSession, path, df.schema, {"ts_date": T.DateType()}).drop("ts_date")
 
 
 def maintenance_pass(spark: SparkSession, measurements: DataFrame, hourly: DataFrame, out_dir: str,

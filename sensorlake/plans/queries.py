@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions import climate as C
 from sensorlake.operators import calculated as calc
@@ -22,7 +23,7 @@ from sensorlake.plans.ingest import Ingest
 from sensorlake.schemas import HOURLY, HOURLY_COLUMNS
 from sensorlake.session import fresh_workspace, use_utc
 from sensorlake.sources.messages import stream_log
-from sensorlake.sources.tables import read_table, table_path
+from sensorlake.sources.tables import read_table, read_written, table_path
 from sensorlake.streaming import ingest as stream_ingest_job
 from sensorlake.streaming import monitors
 
@@ -395,6 +396,10 @@ def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "hourly_archive")
 
 
+def _read_hourly(spark: SparkSession, path: str) -> DataFrame:
+    return read_written(spark, path, HOURLY, {"ts_date": T.DateType()}).select(*HOURLY_COLUMNS)
+
+
 def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly table after appending rollups of the not-yet-aggregated closed hours."""
     run = ingest_run(spark, sf_dir, "hourly-incremental")
@@ -402,7 +407,7 @@ def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
     new_rows = maintenance.hourly_incremental_rows(stored, run.measurements())
     new_rows.withColumn("ts_date", F.to_date("ts_hour")).write.mode("append").partitionBy("ts_date").parquet(table)
-    return spark.read.parquet(table).select(*HOURLY_COLUMNS)
+    return _read_hourly(spark, table)
 
 
 def _refresh(spark: SparkSession, sf_dir: str, label: str, keep: list[str]) -> DataFrame:
@@ -415,9 +420,9 @@ def _refresh(spark: SparkSession, sf_dir: str, label: str, keep: list[str]) -> D
     staged = f"{run.workdir}/refresh_staged"
     (merged.withColumn("ts_date", F.to_date("ts_hour"))
      .write.mode("overwrite").partitionBy("ts_date").parquet(staged))
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_date").parquet(table))
-    return spark.read.parquet(table).select(*HOURLY_COLUMNS)
+    (_read_hourly(spark, staged).withColumn("ts_date", F.to_date("ts_hour")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(table))
+    return _read_hourly(spark, table)
 
 
 def hourly_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.schemas import MEASUREMENT_COLUMNS
+from pyspark.sql import types as T
+
+from sensorlake.schemas import MEASUREMENT_COLUMNS, MEASUREMENTS
+from sensorlake.sources.tables import read_written
 
 # Rows per JDBC insert batch and concurrent connections when exporting.
 JDBC_BATCH_ROWS = 100
@@ -27,7 +30,8 @@ def append_measurements(measurements: DataFrame, table_path: str, batch_id: Colu
 
 def read_measurements(spark, table_path: str) -> DataFrame:
     """The fact table without its partition columns."""
-    return spark.read.parquet(table_path).select(*MEASUREMENT_COLUMNS)
+    parts = {"ts_date": T.DateType(), "batch_id": T.StringType()}
+    return read_written(spark, table_path, MEASUREMENTS, parts).select(*MEASUREMENT_COLUMNS)
 
 
 def write_by_batch(df: DataFrame, path: str, batch_id: int | str) -> None:

@@ -32,3 +32,14 @@ def read_table_path(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One of the named tables stored as ``<base_dir>/<name>.parquet``."""
     return read_table_path(spark, table_path(base_dir, name), TABLE_SCHEMAS[name])
+
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType,
+                 partitions: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Reads back a table this package wrote, with its known schema.
+
+    A partitioned write of no rows leaves no files, so the schema cannot be
+    inferred; declaring it returns an empty table instead of failing.
+    """
+    fields = list(schema.fields) + [T.StructField(n, t) for n, t in (partitions or {}).items()]
+    return spark.read.schema(T.StructType(fields)).parquet(path)

@@ -19,13 +19,15 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import devices, points as pts
 from sensorlake.plans.ingest import Ingest
-from sensorlake.plans.sinks import write_by_batch
-from sensorlake.schemas import DEVICES, MEASUREMENT_COLUMNS
+from sensorlake.plans.sinks import read_measurements, write_by_batch
+from sensorlake.schemas import DEVICES
 from sensorlake.sources.messages import stream_log
+from sensorlake.sources.tables import read_written
 
 # Micro-batch interval of the continuous job.
 DEFAULT_TRIGGER = "5 seconds"
@@ -39,20 +41,27 @@ class StreamTables:
         return f"{self.root}/{name}"
 
     def measurements(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("measurements")).select(*MEASUREMENT_COLUMNS)
+        return read_measurements(spark, self.path("measurements"))
 
     def rejects(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("rejects")).drop("batch_id")
+        schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("stage", T.StringType()),
+                               T.StructField("reasons", T.ArrayType(T.StringType()))])
+        return read_written(spark, self.path("rejects"), schema, {"batch_id": T.StringType()}).drop("batch_id")
 
     def points(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path("points")).drop("batch_id")
+        schema = T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("measurement", T.StringType()),
+                               T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+                               T.StructField("fields", T.MapType(T.StringType(), T.DoubleType())),
+                               T.StructField("time_ms", T.LongType())])
+        return read_written(spark, self.path("points"), schema, {"batch_id": T.StringType()}).drop("batch_id")
 
     def registry(self, spark: SparkSession) -> DataFrame:
         return latest_version(spark, self.path("devices"))
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         from sensorlake.operators.messages import OUTCOMES
-        counts = spark.read.parquet(self.path("outcomes"))
+        schema = T.StructType([T.StructField("outcome", T.StringType()), T.StructField("messages", T.LongType())])
+        counts = read_written(spark, self.path("outcomes"), schema, {"batch_id": T.StringType()})
         zeros = spark.createDataFrame([(o, 0, i) for i, o in enumerate(OUTCOMES)], "outcome string, messages long, _o int")
         return (counts.select("outcome", "messages", F.lit(None).cast("int").alias("_o")).unionByName(zeros)
                 .groupBy("outcome").agg(F.sum("messages").alias("messages"), F.min("_o").alias("_o"))
@@ -99,6 +108,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables:
         activity = devices.merge_activity(earlier, activity)
     _write_version(activity, tables.path("activity"), batch_id)
     merged = latest_version(spark, tables.path("activity"))
+    if merged is None:
+        return
     _write_version(devices.upsert_registry(known_devices, merged), tables.path("devices"), batch_id)
 
 

@@ -45,7 +45,8 @@ def start_outcome_monitor(stream: DataFrame, out_path: str, checkpoint: str,
 def read_outcomes(spark: SparkSession, out_path: str) -> DataFrame:
     """The monitored counts with every outcome present."""
     zeros = spark.createDataFrame([(o, 0) for o in messages.OUTCOMES], "outcome string, _z long")
-    return (zeros.join(spark.read.parquet(out_path), "outcome", "left")
+    counts = spark.read.schema("outcome string, messages long").parquet(out_path)
+    return (zeros.join(counts, "outcome", "left")
             .select("outcome", F.coalesce("messages", "_z").cast("bigint").alias("messages")))
 
 
@@ -62,7 +63,7 @@ def start_rate_monitor(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def read_rates(spark: SparkSession, out_path: str) -> DataFrame:
-    r = spark.read.parquet(out_path)
+    r = spark.read.schema("minute timestamp, processed long, invalid long").parquet(out_path)
     return r.select("minute", "processed", "invalid", (F.col("processed") / 60.0).alias("processed_per_second"),
                     (F.col("invalid") / 60.0).alias("invalid_per_second"))
 
