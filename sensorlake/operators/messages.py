@@ -183,7 +183,7 @@ def ingest_outcomes(classified: DataFrame) -> DataFrame:
     counts = classified.select("outcome", F.lit(1).alias("_n"), F.lit(None).cast("int").alias("_order"))
     return (counts.unionByName(zeros).groupBy("outcome")
             .agg(F.sum("_n").cast("bigint").alias("messages"), F.min("_order").alias("_order"))
-            .orderBy("_order").drop("_order"))
+            .coalesce(1).sortWithinPartitions("_order").drop("_order"))
 
 
 def ingest_rates(classified: DataFrame) -> DataFrame:

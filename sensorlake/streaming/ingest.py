@@ -65,7 +65,7 @@ class StreamTables:
         zeros = spark.createDataFrame([(o, 0, i) for i, o in enumerate(OUTCOMES)], "outcome string, messages long, _o int")
         return (counts.select("outcome", "messages", F.lit(None).cast("int").alias("_o")).unionByName(zeros)
                 .groupBy("outcome").agg(F.sum("messages").alias("messages"), F.min("_o").alias("_o"))
-                .orderBy("_o").drop("_o"))
+                .coalesce(1).sortWithinPartitions("_o").drop("_o"))
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
