@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlake.schemas import MESSAGES
 from sensorlake.session import use_utc
@@ -38,3 +39,18 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def from_broker_frames(frames: DataFrame) -> DataFrame:
+    """Maps frames of a Kafka-shaped feed to the log schema.
+
+    The feed carries the broker topic in ``key`` and the payload in ``value``;
+    ``msg_id`` combines the partition (high bits) and offset, which is unique per
+    frame and stable when a partition is replayed.
+    """
+    return frames.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+        F.col("key").cast("string").alias("topic"),
+        F.col("value").cast("binary").alias("payload"),
+        F.col("timestamp").cast("timestamp").alias("received_at"),
+    )
