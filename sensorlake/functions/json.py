@@ -22,9 +22,13 @@ def strict_parse(text: Column) -> Column:
     as_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     single = as_array.isNotNull() & F.variant_get(as_array, "$[0]", "variant").isNotNull() \
         & F.variant_get(as_array, "$[1]", "variant").isNull()
-    # Only a ']' in the text can close the array wrapper early; check the object wrapper then.
+    # Text after the value can only hide behind a ']' that closes the array wrapper early.
+    # For an object root that ']' must follow the object's closing '}', so without a
+    # '}' ... ']' pair the array parse is already exact and the second parse is skipped.
     as_object = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    closed = F.when(F.instr(text, "]") > 0, as_object.isNotNull()).otherwise(F.lit(True))
+    first = F.regexp_extract(text, f"^{JSON_WHITESPACE}*(.)", 1)
+    object_exact = (first == "{") & ~text.rlike(f"\\}}{JSON_WHITESPACE}*\\]")
+    closed = F.when((F.instr(text, "]") > 0) & ~object_exact, as_object.isNotNull()).otherwise(F.lit(True))
     ok = F.coalesce(single & closed, F.lit(False))
     return F.struct(ok.alias("ok"), F.when(ok, F.variant_get(as_array, "$[0]", "variant")).alias("value"))
 

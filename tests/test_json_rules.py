@@ -40,6 +40,13 @@ CASES = [
     ('\ufeff{"a":1}', "malformed_json", None),
     ('{"a":1}\u00a0', "malformed_json", None),
     ('{"a":1}\n\t ', "processed", []),
+    ('{"aoa":[{}],"data":"x"}', "processed", []),
+    ('{"aoa":[[]]}', "processed", []),
+    ('{"a":{}} ] x', "malformed_json", None),
+    ('{"a":1} \n]{"b":2}', "malformed_json", None),
+    ('{"a":[1]}]', "malformed_json", None),
+    ('["x"]]', "malformed_json", None),
+    ('"s"]', "malformed_json", None),
 ]
 
 
