@@ -69,3 +69,16 @@ def test_maintenance_steps_and_idempotent_incremental(spark, small):
     assert table.groupBy("device_fk", "ts_hour").count().filter("count > 1").count() == 0
     archive = spark.read.parquet(table_path(small, "hourly_archive")).count()
     assert table.count() == archive + dict(steps)["hourly_incremental"]
+
+
+def test_fleet_audit_covers_every_known_gateway(spark, small):
+    import re
+    names = spark.read.parquet(table_path(small, "gateway_names")).collect()
+    expected = {re.sub("[^A-F0-9]", "", (r.mac or "").upper()) for r in names}
+    expected |= {re.sub("[^A-F0-9]", "", r.gateway_id.upper()) for r in Q.readings(spark, small).collect()}
+    expected.discard("")
+    audit = Q.fleet_config_audit(spark, small).collect()
+    assert sorted(r.mac for r in audit) == sorted(expected)
+    for r in audit:
+        assert (r.config_key is None) == (r.status == "not_found")
+        assert (r.error_count > 0) == (r.status == "invalid_schema")
