@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,6 +120,20 @@ def equal_groups(digits: list[np.ndarray]) -> np.ndarray:
     return marks
 
 
+def packed_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and the text's UTF-8 bytes as a zstd frame, for joins that move every text."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = zstandard.ZstdCompressor(level=3)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                frames = [codec.compress(t.as_buffer()) for t in part.column("text")]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(frames, pa.binary())], names=["doc_id", "frame"])
+
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(pack, "doc_id bigint, frame binary")
+
+
 def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFrame:
     """``doc_id``, ``begin`` and ``end`` of passages made up of 200-byte strings that also start elsewhere.
 
@@ -142,34 +157,38 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The text of each run; in a split bucket, a row for each part with its suffixes and their digits."""
+        def rows(out: list[tuple]) -> pa.RecordBatch:
+            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                              names=["bucket", "part", "doc_id", "begin", "data", "offsets"])
+
+        codec = zstandard.ZstdDecompressor()
+        out: list[tuple] = []
         for batch in batches:
             for row in range(batch.num_rows):
-                text, doc = batch.column("text")[row].as_buffer(), batch.column("doc_id")[row].as_py()
+                text, doc = codec.decompress(batch.column("frame")[row].as_buffer()), batch.column("doc_id")[row].as_py()
                 found = pa.RecordBatch.from_struct_array(batch.column("runs")[row].values)
-                begin, size, bucket, parts = (found.column(c).to_numpy() for c in ("begin", "size", "bucket", "parts"))
-                view = memoryview(text)
-                out = [(b, 0, a, view[a:a + n - 1 + DEPTH], None)
-                       for b, a, n, p in zip(bucket.tolist(), begin.tolist(), size.tolist(), parts.tolist()) if p == 1]
-                if (parts > 1).any():
-                    hashes = Hashes(np.frombuffer(text, np.uint8))
-                    for b, a, n, p in zip(bucket.tolist(), begin.tolist(), size.tolist(), parts.tolist()):
-                        if p > 1:
-                            at = np.arange(a, a + n)
-                            one, two = hashes.at(at, DEPTH // 2), hashes.at(at + DEPTH // 2, DEPTH // 2)
-                            part = one % np.uint64(p)
-                            out += [(b, int(k), a, np.stack([one[part == k], two[part == k]]).tobytes(),
-                                     (at - a)[part == k].astype(np.int32).tobytes()) for k in np.unique(part)]
-                if out:
-                    b, k, a, data, offsets = zip(*out)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(b, pa.int64()), pa.array(k, pa.int64()), pa.array([doc] * len(b), pa.int64()), pa.array(a, pa.int64()),
-                         pa.array(data, pa.binary()), pa.array(offsets, pa.binary())],
-                        names=["bucket", "part", "doc_id", "begin", "data", "offsets"])
+                hashes = None
+                for b, a, n, p in zip(*(found.column(c).to_pylist() for c in ("bucket", "begin", "size", "parts"))):
+                    if p == 1:
+                        out.append((b, 0, doc, a, text[a:a + n - 1 + DEPTH], None))
+                    else:
+                        hashes = hashes or Hashes(np.frombuffer(text, np.uint8))
+                        at = np.arange(a, a + n)
+                        one, two = hashes.at(at, DEPTH // 2), hashes.at(at + DEPTH // 2, DEPTH // 2)
+                        part = one % np.uint64(p)
+                        out += [(b, int(k), doc, a, np.stack([one[part == k], two[part == k]]).tobytes(),
+                                 (at - a)[part == k].astype(np.int32).tobytes()) for k in np.unique(part)]
+                    if len(out) >= 5000:
+                        yield rows(out)
+                        out = []
+        if out:
+            yield rows(out)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorts whole buckets, many at a time."""
         rest: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in (b.slice(low, 2000) for b in batches for low in range(0, b.num_rows, 2000)):
             bucket, part = batch.column("bucket").to_numpy(), batch.column("part").to_numpy()
             new = np.flatnonzero((bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1])) + 1
             before = (rest[-1].column("bucket")[-1], rest[-1].column("part")[-1]) if rest else None
@@ -220,7 +239,7 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
     parts = F.ceil(F.col("n") / bucket_rows).cast("bigint").alias("parts")
     by_text = found.drop("twice").join(full, "bucket").groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "size", "bucket", parts)).alias("runs"))
-    dealt = texts.join(by_text, "doc_id").mapInArrow(
+    dealt = packed_texts(documents).join(by_text, "doc_id").mapInArrow(
         pieces, "bucket bigint, part bigint, doc_id bigint, begin bigint, data binary, offsets binary")
     dealt = dealt.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
     return dealt.mapInArrow(repeats, "doc_id bigint, begin bigint, end bigint")
@@ -235,10 +254,11 @@ def remove_repeats(documents: DataFrame, texts: bool = False) -> DataFrame:
     the bytes that stay and, with ``texts``, those bytes as ``kept``.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        codec = zstandard.ZstdDecompressor()
+        for batch in (b.slice(low, 500) for b in batches for low in range(0, b.num_rows, 500)):
             rows = []
-            for doc, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans")):
-                data = memoryview(text.as_buffer())
+            for doc, frame, spans in zip(batch.column("doc_id").to_pylist(), batch.column("frame"), batch.column("spans")):
+                data = codec.decompress(frame.as_buffer())
                 merged: list[list[int]] = []
                 for span in sorted((s["begin"], s["end"]) for s in spans.as_py() or ()):
                     if merged and span[0] <= merged[-1][1]:
@@ -247,7 +267,7 @@ def remove_repeats(documents: DataFrame, texts: bool = False) -> DataFrame:
                         merged.append(list(span))
                 edges = [0, *(e for m in merged for e in m), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((doc, len(data), len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept))
+                rows.append((doc, len(data), len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept if texts else None))
             columns = list(zip(*rows)) or [()] * 6
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)][:5 + texts], names=names[:5 + texts])
@@ -256,5 +276,4 @@ def remove_repeats(documents: DataFrame, texts: bool = False) -> DataFrame:
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string" + ", kept binary" * texts
     spans = stored(repeated_passages(documents), "repeated-passages").groupBy("doc_id").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans"))
-    return (documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-            .join(spans, "doc_id", "left").mapInArrow(cut, schema))
+    return packed_texts(documents).join(spans, "doc_id", "left").mapInArrow(cut, schema)
