@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.llm.common import stored
 
-# Letters whose counts' parities form a line's signature; one edit changes at most two parities.
-SIGNATURE_LETTERS = "etaoinsrhldcumfpgwybvkzé"
+# Letters whose counts form a line's signature; one edit changes two counts by one at most.
+SIGNATURE_LETTERS = "etaoin"
+COUNT_BITS = 10
 
 
 def segment(line: Column, length: Column, edits: int, i: int, shift: int = 0) -> Column:
@@ -40,11 +41,21 @@ def probe_keys(line: Column, length: Column, edits: int) -> Column:
 
 
 def signature(line: Column) -> Column:
-    bits = F.lit(0)
+    """Counts of a few letters, each modulo 1024."""
+    packed = F.lit(0).cast("bigint")
     for n, letter in enumerate(SIGNATURE_LETTERS):
-        count = F.length(line) - F.length(F.replace(line, F.lit(letter)))
-        bits = bits.bitwiseOR(F.shiftleft(count.bitwiseAND(1), n))
-    return bits
+        count = (F.length(line) - F.length(F.replace(line, F.lit(letter)))).cast("bigint")
+        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND((1 << COUNT_BITS) - 1), COUNT_BITS * n))
+    return packed
+
+
+def signature_distance(a: Column, b: Column) -> Column:
+    total = F.lit(0)
+    for n in range(len(SIGNATURE_LETTERS)):
+        gap = F.abs(F.shiftright(a, COUNT_BITS * n).bitwiseAND((1 << COUNT_BITS) - 1)
+                    - F.shiftright(b, COUNT_BITS * n).bitwiseAND((1 << COUNT_BITS) - 1))
+        total = total + F.least(gap, (1 << COUNT_BITS) - gap)
+    return total
 
 
 def document_lines(documents: DataFrame, min_length: int) -> DataFrame:
@@ -54,12 +65,12 @@ def document_lines(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``(id, other)`` of different lines within ``edits`` edits; ``lines`` has ``id`` and ``line``."""
-    sized = lines.select("id", "line", F.length("line").alias("length"), signature(F.col("line")).alias("sig"))
+    """Pairs ``(id, other)`` of different lines within ``edits`` edits; ``lines`` has ``id``, ``line`` and ``sig``."""
+    sized = lines.select("id", "line", F.length("line").alias("length"), "sig")
     index = sized.select("id", "sig", "length", F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("key"))
     probe = sized.select(F.col("id").alias("other"), F.col("sig").alias("other_sig"), F.col("length").alias("other_length"),
                          F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    alike = F.bit_count(F.col("sig").bitwiseXOR(F.col("other_sig"))) <= 2 * edits
+    alike = signature_distance(F.col("sig"), F.col("other_sig")) <= 2 * edits
     once = (F.col("length") < F.col("other_length")) | (F.col("id") < F.col("other"))
     pairs = index.join(probe, (index["key"] == probe["key"]) & (F.col("id") != F.col("other")) & once & alike)
     pairs = stored(pairs.select("id", "other").distinct(), "line-pairs")
@@ -83,7 +94,7 @@ def repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20, m
     lines = document_lines(documents, min_length)
     distinct = stored(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select(F.xxhash64("line").alias("id"), "line", "first", "copies"), "lines")
+        .select(F.xxhash64("line").alias("id"), "line", "first", "copies", signature(F.col("line")).alias("sig")), "lines")
     facts = distinct.select("id", "first", "copies")
     near = near_lines(distinct, edits)
     both = near.union(near.select("other", "id"))
