@@ -39,9 +39,9 @@ def root_type(text: Column) -> Column:
 
 
 def root_type_of_first(first: Column) -> Column:
-    """JSON type named by the first non-blank character of a well-formed text."""
+    """JSON type named by the first non-blank character of a well-formed text; null for none."""
     return (F.when(first == "{", "object").when(first == "[", "array").when(first == '"', "string")
-            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").otherwise("number"))
+            .when(first.isin("t", "f"), "boolean").when(first == "n", "null").when(first.isNotNull(), "number"))
 
 
 def kind_of_schema(schema: Column) -> Column:

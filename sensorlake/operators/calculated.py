@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions import climate as C
 from sensorlake.schemas import HOURLY_COLUMNS, MEASUREMENT_COLUMNS
-from sensorlake.session import bounded_broadcast
 
 LABEL_COLUMNS = ["device_id", "device_name", "gateway_id", "gateway_name"]
 VALUE_COLUMNS = MEASUREMENT_COLUMNS[3:]
@@ -50,10 +49,9 @@ def with_derived(measurements: DataFrame) -> DataFrame:
     return measurements.select(*MEASUREMENT_COLUMNS, *derived_metrics())
 
 
-def registry_labels(registry: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``(device_fk, labels)`` of the registry, broadcast when provably small."""
-    labels = registry.select(F.col("id").alias("device_fk"), *LABEL_COLUMNS)
-    return bounded_broadcast(labels) if max_rows is None else bounded_broadcast(labels, max_rows)
+def registry_labels(registry: DataFrame) -> DataFrame:
+    """``(device_fk, labels)`` of the registry."""
+    return registry.select(F.col("id").alias("device_fk"), *LABEL_COLUMNS)
 
 
 def measurements_calculated(measurements: DataFrame, registry: DataFrame) -> DataFrame:
@@ -77,7 +75,7 @@ def latest_measurements(calculated: DataFrame, measurements: DataFrame, registry
     latest = (device_latest_ts(measurements)
               .join(registry_labels(registry).select("device_fk", "device_id"), "device_fk", "inner")
               .select(F.upper("device_id").alias("_tag"), F.col("max_ts").alias("_ts")))
-    return (calculated.join(bounded_broadcast(latest, materialize=True),
+    return (calculated.join(latest,
                             (F.upper(F.col("device_id")) == F.col("_tag")) & (F.col("ts") == F.col("_ts")),
                             "inner")
             .select(*CALCULATED_COLUMNS))
@@ -86,7 +84,7 @@ def latest_measurements(calculated: DataFrame, measurements: DataFrame, registry
 def latest_per_device(calculated: DataFrame) -> DataFrame:
     """Rows at the newest timestamp of their own device key; ties all kept."""
     latest = (calculated.groupBy("device_fk").agg(F.max("ts").alias("_ts")))
-    return (calculated.join(bounded_broadcast(latest, materialize=True), "device_fk", "inner")
+    return (calculated.join(latest, "device_fk", "inner")
             .filter(F.col("ts") == F.col("_ts"))
             .select(*CALCULATED_COLUMNS))
 

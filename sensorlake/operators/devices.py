@@ -78,7 +78,7 @@ def device_registry(known: DataFrame, accepted: DataFrame) -> DataFrame:
 
 def device_keys(readings: DataFrame, registry: DataFrame) -> DataFrame:
     """Device key of every reading and whether the registry holds it."""
-    ids = registry.select(F.col("id").alias("device_fk"), F.lit(True).alias("_registered")).distinct()
+    ids = registry.select(F.col("id").alias("device_fk"), F.lit(True).alias("_registered"))
     return (readings.select("msg_id", device_key(F.col("device_id"), F.col("gateway_id")).alias("device_fk"))
             .join(ids, "device_fk", "left")
             .select("msg_id", "device_fk", F.coalesce("_registered", F.lit(False)).alias("registered")))

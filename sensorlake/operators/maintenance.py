@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators.rollup import (DEFAULT_AS_OF, hour_start, hourly_rollup, hourly_rollup_of,
                                          pending_rows)
 from sensorlake.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASUREMENT_COLUMNS
-from sensorlake.session import bounded_broadcast
+from sensorlake.session import shared_dir
 
 DEFAULT_RAW_RETENTION_DAYS = 730
 DEFAULT_HOURLY_RETENTION_DAYS = 1095
@@ -67,15 +67,18 @@ def _merge(hourly: DataFrame, fresh: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def affected_dates(fresh: DataFrame) -> DataFrame:
-    """UTC dates that a recomputed rollup touches; bounded by the span of the log."""
-    return bounded_broadcast(fresh.select(F.to_date("ts_hour").alias("ts_date")).distinct(), materialize=True)
+    """UTC dates that a recomputed rollup touches."""
+    return fresh.select(F.to_date("ts_hour").alias("ts_date")).distinct()
 
 
 def merge_affected(hourly: DataFrame, fresh: DataFrame, keep: list[str]) -> DataFrame:
     """Merged rows of only the dates the rollup touches, ready to replace those date partitions.
 
-    Hours on other dates are neither read into the join nor rewritten.
+    Hours on other dates are neither read into the join nor rewritten. The
+    rollup is computed once, into the shared folder.
     """
+    shared_dir(fresh.sparkSession)
+    fresh = fresh.checkpoint()
     dates = affected_dates(fresh)
     stored = hourly.withColumn("ts_date", F.to_date("ts_hour")).join(dates, "ts_date", "left_semi").drop("ts_date")
     return _merge(stored, fresh, keep)
@@ -91,10 +94,6 @@ def hourly_refresh_all(hourly: DataFrame, fresh: DataFrame) -> DataFrame:
     return _merge(hourly, fresh, [])
 
 
-def recomputed_rollup(measurements: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
-    return hourly_rollup(measurements, as_of)
-
-
 def raw_purge(measurements: DataFrame, hourly: DataFrame,
               as_of: dt.datetime | str | None = None) -> DataFrame:
     """Raw rows left after deleting those the incremental rollup counts.
@@ -113,11 +112,9 @@ def raw_purge_by_hour(measurements: DataFrame, hourly: DataFrame,
                       as_of: dt.datetime | str | None = None) -> DataFrame:
     """Raw rows left after deleting closed hours present in the hourly table for any device.
 
-    The set of stored hours is bounded by the table's time span (24 per day), so
-    it is broadcast behind a size check.
+    The stored hours are few, 24 for each day that the table spans.
     """
-    hours = bounded_broadcast(hourly.select("ts_hour").distinct().withColumn("_stored", F.lit(True)),
-                              materialize=True)
+    hours = hourly.select("ts_hour").distinct().withColumn("_stored", F.lit(True))
     rows = measurements.withColumn("ts_hour", F.date_trunc("hour", "ts"))
     kept = rows.join(hours, "ts_hour", "left").filter(
         (F.col("ts") >= hour_start(as_of)) | F.col("_stored").isNull())

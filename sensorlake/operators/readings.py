@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.mac import normalize_mac, reduce_topic_mac
 from sensorlake.operators.messages import with_event_time
-from sensorlake.session import bounded_broadcast
 
 # Constant provider label carried on every reading.
 PROVIDER_ID = "ruuvi-gateway"
@@ -41,14 +40,11 @@ def add_names(df: DataFrame, tag_names: DataFrame, gateway_names: DataFrame,
               normalized: bool = False) -> DataFrame:
     """Adds ``device_name`` and ``gateway_name``, falling back to the MAC itself.
 
-    The name maps are small dimension tables: they are broadcast when their size
-    is within the bound, so the hot tags never concentrate in one shuffle partition.
+    Spark broadcasts the name maps where their size allows it.
     """
     build = normalized_name_map if normalized else exact_name_map
-    tags = bounded_broadcast(build(tag_names).withColumnRenamed("mac", "_tag_key")
-                             .withColumnRenamed("name", "_tag_name"))
-    gws = bounded_broadcast(build(gateway_names).withColumnRenamed("mac", "_gw_key")
-                            .withColumnRenamed("name", "_gw_name"))
+    tags = build(tag_names).withColumnRenamed("mac", "_tag_key").withColumnRenamed("name", "_tag_name")
+    gws = build(gateway_names).withColumnRenamed("mac", "_gw_key").withColumnRenamed("name", "_gw_name")
     tag_key = normalize_mac(F.col("device_id")) if normalized else F.col("device_id")
     gw_key = normalize_mac(F.col("gateway_id")) if normalized else F.col("gateway_id")
     out = (df.withColumn("_tk", tag_key).withColumn("_gk", gw_key)

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.functions import climate as C
 from sensorlake.functions.mac import hourly_key
@@ -78,6 +79,8 @@ def rollup_inputs(measurements: DataFrame) -> DataFrame:
 def hourly_rollup_of(rows: DataFrame) -> DataFrame:
     """Aggregate rows that carry ``ts_hour`` into hourly rows (43 columns).
 
+    ``ts_hour`` is the hour's start or, for streams, its event-time window.
+
     One hash aggregate keyed by (device_fk, ts_hour), with map-side partial
     aggregation; every statistic is a sum, count, min or max, so hot devices are
     combined inside each task before the shuffle.
@@ -95,6 +98,8 @@ def hourly_rollup_of(rows: DataFrame) -> DataFrame:
         aggs += [F.avg(name).alias(f"_a_{name}"), F.min(name).alias(f"_lo_{name}"),
                  F.max(name).alias(f"_hi_{name}")]
     grouped = inputs.groupBy(*HOURLY_KEY).agg(*aggs)
+    if isinstance(rows.schema["ts_hour"].dataType, T.StructType):
+        grouped = grouped.withColumn("ts_hour", F.col("ts_hour.start"))
 
     out = {
         "id": hourly_key(F.col("device_fk"), F.col("ts_hour")),

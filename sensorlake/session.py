@@ -7,16 +7,20 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Dimension tables up to this many rows are broadcast; larger ones are joined by shuffle.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# A log of more splits than this is never dealt out anew.
+MOST_SPREAD_SPLITS = 16
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All event times are UTC; hour buckets and date partitions assume it."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Settings that results depend on.
+
+    All event times are UTC; hour buckets and date partitions assume it. A JSON
+    object that repeats a key is malformed.
+    """
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "false")):
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -49,36 +53,18 @@ def fresh_workspace(spark: SparkSession, label: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      materialize: bool = False) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unchanged and Spark plans a shuffle join (adaptive execution can
-    still switch to a broadcast once the real size is known). A frame derived
-    from a large input is checkpointed first (``materialize``) into the shared
-    checkpoint folder, so the check and the join share one computation.
-    """
-    if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a frame over all cores when it was read into fewer partitions.
+    """Round-robin a frame over all cores when it was read into only a few splits.
 
     A small log in one Parquet row group is read by a single task; parsing is
-    CPU-bound, so it is spread first. A large log already has far more splits
-    than cores and is left as it is, with no extra shuffle.
+    CPU-bound, so it is spread first. At most ``MOST_SPREAD_SPLITS`` splits are
+    moved, so a large log is never shuffled, however many cores there are.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         return df  # without RDD access the scan's own splits are used
-    if partitions < cores:
+    if partitions < min(cores, MOST_SPREAD_SPLITS + 1):
         return df.repartition(cores)
     return df

@@ -24,7 +24,7 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                file_pattern: str | None = None) -> DataFrame:
-    """The log as a stream. ``path`` is a folder, or one file inside a folder.
+    """The log as a stream. ``path`` is a folder, whatever its name, or one file inside a folder.
 
     New files in the folder become new micro-batches; ``max_files_per_trigger``
     bounds the size of one batch.
@@ -32,7 +32,7 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     use_utc(spark)
     reader = spark.readStream.schema(MESSAGES)
     folder = path
-    if path.endswith(".parquet"):
+    if _is_file(spark, path):
         folder, file_pattern = posixpath.dirname(path), posixpath.basename(path)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
@@ -41,6 +41,12 @@ def stream_log(spark: SparkSession, path: str, max_files_per_trigger: int | None
     return reader.parquet(folder)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path's own file system holds a single file there."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(location).isFile()
+
+
 def from_broker_frames(frames: DataFrame) -> DataFrame:
     """Maps frames of a Kafka-shaped feed to the log schema.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -68,29 +68,55 @@ def read_rates(spark: SparkSession, out_path: str) -> DataFrame:
                     (F.col("invalid") / 60.0).alias("invalid_per_second"))
 
 
+def _stored_rows(stream: DataFrame, tag_names: DataFrame, gateway_names: DataFrame) -> DataFrame:
+    """Measurement rows of the stream that pass every rule, with their arrival time."""
+    classified = messages.classify_messages(stream)
+    rows = rd.readings(classified, tag_names, gateway_names, processed_only=False, keep=("outcome",))
+    typed = fence(conform.measurement_row(conform.with_reasons(rows), keep=("outcome", "received_at")))
+    return typed.filter((F.col("outcome") == "processed") & (F.size("reasons") == 0))
+
+
+def _ahead(max_clock_ahead: str) -> Column:
+    return F.col("ts") > F.col("received_at") + F.expr(f"INTERVAL {max_clock_ahead}")
+
+
 def hourly_stream(stream: DataFrame, tag_names: DataFrame, gateway_names: DataFrame,
                   lateness: str = "0 seconds", max_clock_ahead: str = DEFAULT_MAX_CLOCK_AHEAD) -> DataFrame:
-    """Streaming hourly rollup: each device-hour is emitted once, when a later hour is seen.
+    """Streaming hourly rollup: each device-hour is emitted once, whole, after event time has left it.
 
-    The watermark is on the hour bucket, so an hour closes once event time has
-    moved past it (plus ``lateness``); rows arriving for a closed hour are
+    The watermark follows the newest reading, less ``lateness``, so an hour closes
+    when a reading of a later hour has come. Rows arriving for a closed hour are
     ignored here and left to the incremental batch rollup. Readings whose clock
     runs more than ``max_clock_ahead`` ahead of their arrival do not take part,
-    so one broken clock cannot close every device's hour.
+    so one broken clock cannot close every device's hour; ``clock_ahead_stream``
+    has them.
     """
-    classified = messages.classify_messages(stream)
-    rows = rd.readings(classified, tag_names, gateway_names, processed_only=False, keep=("outcome",))
-    typed = fence(conform.measurement_row(conform.with_reasons(rows), keep=("outcome", "received_at")))
-    accepted = typed.filter((F.col("outcome") == "processed") & (F.size("reasons") == 0)
-                            & (F.col("ts") <= F.col("received_at") + F.expr(f"INTERVAL {max_clock_ahead}")))
-    hours = (accepted.select(*MEASUREMENT_COLUMNS).withColumn("ts_hour", F.date_trunc("hour", "ts"))
-             .withWatermark("ts_hour", lateness))
+    accepted = _stored_rows(stream, tag_names, gateway_names).filter(~_ahead(max_clock_ahead))
+    hours = (accepted.select(*MEASUREMENT_COLUMNS).withWatermark("ts", lateness)
+             .withColumn("ts_hour", F.window("ts", "1 hour")))
     return hourly_rollup_of(hours)
 
 
+def clock_ahead_stream(stream: DataFrame, tag_names: DataFrame, gateway_names: DataFrame,
+                       max_clock_ahead: str = DEFAULT_MAX_CLOCK_AHEAD) -> DataFrame:
+    """Measurement rows that the streaming rollup sets aside, as their clock runs too far ahead of their arrival."""
+    return (_stored_rows(stream, tag_names, gateway_names).filter(_ahead(max_clock_ahead))
+            .select(*MEASUREMENT_COLUMNS, "received_at"))
+
+
 def start_hourly_stream(stream: DataFrame, tag_names: DataFrame, gateway_names: DataFrame, out_path: str,
                         checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Appends each closed device-hour to a Parquet table exactly once."""
-    w = (hourly_stream(stream, tag_names, gateway_names).writeStream.outputMode("append")
-         .format("parquet").option("path", out_path).option("checkpointLocation", checkpoint))
+    return _append(hourly_stream(stream, tag_names, gateway_names), out_path, checkpoint, available_now)
+
+
+def start_clock_ahead_stream(stream: DataFrame, tag_names: DataFrame, gateway_names: DataFrame, out_path: str,
+                             checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Appends the readings that the hourly stream sets aside to a Parquet table of their own."""
+    return _append(clock_ahead_stream(stream, tag_names, gateway_names), out_path, checkpoint, available_now)
+
+
+def _append(rows: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    w = (rows.writeStream.outputMode("append").format("parquet").option("path", out_path)
+         .option("checkpointLocation", checkpoint))
     return (w.trigger(availableNow=True) if available_now else w).start()

@@ -7,11 +7,12 @@ import datetime as dt
 import pytest
 
 from sensorlake.operators import messages as M
+from sensorlake.session import use_utc
 
 # Base payload of a well-formed reading; values are invented for the test.
-BASE = ('{"gw_mac":"F3:2D:EF:E7:2E:78","id":"DE:C2:77:0C:31:4D","ts":1774824210,"gwts":1774824214,'
-        '"rssi":-65,"temperature":21.5,"humidity":55.3,"pressure":101325,"accelX":0.016,"accelY":-0.016,'
-        '"accelZ":1.0,"voltage":2.862,"txPower":4,"movementCounter":15,"measurementSequenceNumber":28575,'
+BASE = ('{"gw_mac":"C0:11:5A:07:9B:E4","id":"A4:7E:20:D1:66:0F","ts":1749031207,"gwts":1749031209,'
+        '"rssi":-71,"temperature":18.25,"humidity":47.5,"pressure":99870,"accelX":0.104,"accelY":-0.332,'
+        '"accelZ":0.936,"voltage":2.945,"txPower":4,"movementCounter":203,"measurementSequenceNumber":4211,'
         '"dataFormat":5,"aoa":[],"coords":""}')
 
 CASES = [
@@ -19,12 +20,12 @@ CASES = [
     ('{"data":"AABBCC"}', "processed", []),
     ('{"aoa":[]}', "processed", []),
     ('{}', "processed", []),
-    (BASE.replace('"ts":1774824210', '"ts":"1774824210"'), "processed", []),
-    (BASE.replace('"gwts":1774824214', '"gwts":" 1.5e3 "'), "processed", []),
-    (BASE.replace('F3:2D:EF:E7:2E:78', 'not-a-mac'), "invalid_schema", ["gw_mac"]),
+    (BASE.replace('"ts":1749031207', '"ts":"1749031207"'), "processed", []),
+    (BASE.replace('"gwts":1749031209', '"gwts":" 1.5e3 "'), "processed", []),
+    (BASE.replace('C0:11:5A:07:9B:E4', 'no mac at all'), "invalid_schema", ["gw_mac"]),
     ('{"temperature":"21.5"}', "invalid_schema", ["temperature"]),
     ('{"temperature":null}', "invalid_schema", ["temperature"]),
-    ('{"ts":"abc"}', "invalid_schema", ["ts"]),
+    ('{"ts":"later"}', "invalid_schema", ["ts"]),
     ('{"ts":null,"gwts":true}', "invalid_schema", ["gwts"]),
     ('{"aoa":{}}', "invalid_schema", ["aoa"]),
     ('[]', "invalid_schema", ["$root"]),
@@ -112,3 +113,14 @@ def test_topic_filter_patterns(spark):
     assert kept("ruuvi/+") == ["ruuvi/a"]
     assert kept("ruuvi/+/b") == ["ruuvi/a/b"]
     assert kept("#") == sorted(topics)
+
+
+def test_malformed_payloads_have_no_root_type(spark):
+    """Also where the session allows repeated keys; the payloads are made up."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    use_utc(spark)
+    texts = ['{"a":1,"a":2}', "{bad", "", "[1]", "5", "{}"]
+    rows = [(i, "ruuvi/C0115A079BE4/A47E20D1660F", bytearray(t, "utf-8"), dt.datetime(2025, 6, 3)) for i, t in enumerate(texts)]
+    log = spark.createDataFrame(rows, "msg_id long, topic string, payload binary, received_at timestamp")
+    found = {r.msg_id: (r.malformed, r.root_type) for r in M.payload_parse(log).collect()}
+    assert found == {0: (True, None), 1: (True, None), 2: (True, None), 3: (False, "array"), 4: (False, "number"), 5: (False, "object")}

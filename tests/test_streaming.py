@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
+import json
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from sensorlake.plans import queries as Q
@@ -62,15 +65,35 @@ def test_stream_monitors_equal_batch(spark, small):
     assert _multiset(Q.stream_ingest_rates(spark, small)) == _multiset(Q.ingest_rates(spark, small))
 
 
-def test_stream_hourly_emits_closed_hours_once(spark, small):
-    log = _split_log(f"{small}/gateway_messages.parquet", 3)
-    out, ck = tempfile.mkdtemp(prefix="hourly-"), tempfile.mkdtemp(prefix="hourly-ck-")
-    stream = stream_log(spark, log, max_files_per_trigger=1)
-    q = monitors.start_hourly_stream(stream, read_table(spark, small, "tag_names"),
-                                     read_table(spark, small, "gateway_names"), f"{out}/h", ck, available_now=True)
-    q.awaitTermination()
-    rows = spark.read.parquet(f"{out}/h")
-    assert rows.groupBy("device_fk", "ts_hour").count().filter("count > 1").count() == 0
-    batch = {(r.device_fk, r.ts_hour): r.sample_count for r in Q.hourly_rollup(spark, small).collect()}
-    for r in rows.collect():
-        assert r.sample_count <= batch.get((r.device_fk, r.ts_hour), 0)
+def test_folder_named_like_a_file_streams_like_a_batch(spark, small):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in os.listdir(small):
+        os.symlink(f"{small}/{name}", f"{folder}/{name}")
+    os.unlink(f"{folder}/gateway_messages.parquet")
+    spark.read.parquet(f"{small}/gateway_messages.parquet").repartition(3).write.parquet(f"{folder}/gateway_messages.parquet")
+    assert _multiset(Q.stream_outcomes(spark, folder)) == _multiset(Q.ingest_outcomes(spark, small))
+    assert _multiset(Q.stream_ingest_rates(spark, folder)) == _multiset(Q.ingest_rates(spark, small))
+    assert Q.stream_ingest(spark, folder).count() == Q.stream_ingest(spark, small).count() > 0
+    assert Q.stream_hourly(spark, folder).count() > 0
+
+
+def test_stream_hourly_emits_whole_hours_once(spark, small):
+    """One hour over six files, then a reading of the next hour, one of a clock far ahead, and a late one."""
+    folder, out = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="hourly-")
+    start = dt.datetime(2025, 6, 3, 10, tzinfo=dt.timezone.utc)
+    minutes = [1, 11, 21, 31, 41, 59, 62, 6000, 5, 63]
+    for i, minute in enumerate(minutes):
+        ts = start + dt.timedelta(minutes=minute)
+        arrival = ts if minute != 6000 else start + dt.timedelta(minutes=62)
+        payload = json.dumps({"gw_mac": "C0:11:5A:07:9B:E4", "ts": int(ts.timestamp()), "gwts": int(ts.timestamp()), "temperature": 20 + i}).encode()
+        rows = pa.table({"msg_id": [i], "topic": ["ruuvi/C0:11:5A:07:9B:E4/A4:7E:20:D1:66:0F"], "payload": [payload],
+                         "received_at": pa.array([arrival], pa.timestamp("us", "UTC"))})
+        pq.write_table(rows, f"{folder}/part-{i}.parquet")
+        os.utime(f"{folder}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    names = [read_table(spark, small, t) for t in ("tag_names", "gateway_names")]
+    for start_stream, name in ((monitors.start_hourly_stream, "hours"), (monitors.start_clock_ahead_stream, "ahead")):
+        start_stream(stream_log(spark, folder, max_files_per_trigger=1), *names, f"{out}/{name}", f"{out}/{name}-ck",
+                     available_now=True).awaitTermination()
+    hours = spark.read.parquet(f"{out}/hours").collect()
+    assert [(r.ts_hour.hour, r.sample_count) for r in hours] == [(10, 6)]
+    assert spark.read.parquet(f"{out}/ahead").count() == 1
