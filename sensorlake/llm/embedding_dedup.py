@@ -53,25 +53,22 @@ class Buckets:
         return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
-def link_runs(key: np.ndarray, side: np.ndarray, whole: np.ndarray, vectors: np.ndarray, keys: np.ndarray,
-              table: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs with equal ``key`` whose cosine reaches the threshold.
+def link_runs(run: np.ndarray, side: np.ndarray, whole: np.ndarray, vectors: np.ndarray,
+              cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row pairs of one run whose cosine reaches the threshold; rows are sorted by ``run``.
 
-    Rows are sorted by key. A pair counts only in the first table that puts it in
-    one bucket; unless ``whole``, only if its rows come from different parts.
+    Unless ``whole``, only rows of different parts make a pair.
     """
-    first, second = [], []
-    for gap in range(1, len(key)):
-        i = np.flatnonzero(key[:-gap] == key[gap:])
+    first, second = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for gap in range(1, len(run)):
+        i = np.flatnonzero(run[:-gap] == run[gap:])
         if not len(i):
             break
         i = i[whole[i] | (side[i] != side[i + gap])]
         i = i[np.einsum("ij,ij->i", vectors[i], vectors[i + gap]) >= cosine]
-        i = i[(keys[i] == keys[i + gap]).argmax(1) == table[i]]
         first.append(i)
         second.append(i + gap)
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *first]), np.concatenate([none, *second])
+    return np.concatenate(first), np.concatenate(second)
 
 
 def link_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall: float = 0.999, block: int = 1000) -> DataFrame:
@@ -154,9 +151,15 @@ def _link_distinct(distinct: DataFrame, dimensions: int, cosine: float, recall:
     def count(rows: pa.Table, run: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, copies, side, table = (rows.column(c).to_numpy() for c in ("id", "copies", "part", "table"))
         vectors = unit(rows.column("v").combine_chunks())
-        keys = np.concatenate([shared.value.keys(vectors[i:i + 1000]) for i in range(0, len(vectors), 1000)])
         whole = rows.column("part_a").to_numpy() == rows.column("part_b").to_numpy()
-        i, j = link_runs(run, side, whole, vectors, keys, table, cosine)
+        i, j = link_runs(run, side, whole, vectors, cosine)
+        # A pair counts only in the first table that puts it in one bucket.
+        _, row, at = np.unique(np.concatenate([ids[i], ids[j]]), return_index=True, return_inverse=True)
+        keys = shared.value.keys(vectors[np.concatenate([i, j])[row]])
+        new = np.concatenate([np.zeros(0, bool), *(
+            (keys[at[:len(i)][k:k + 10_000]] == keys[at[len(i):][k:k + 10_000]]).argmax(1) == table[i[k:k + 10_000]]
+            for k in range(0, len(i), 10_000))])
+        i, j = i[new], j[new]
         links = np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))
         root = np.arange(len(ids))
         while len(i):
