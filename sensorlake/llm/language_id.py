@@ -53,7 +53,7 @@ class LanguageModel:
         return (features @ self.landmarks.T) @ self.weights
 
 
-def fit_languages(documents: DataFrame, per_language: int = 400, landmarks: int = 200,
+def fit_languages(documents: DataFrame, per_language: int = 250, landmarks: int = 200,
                   ridge: float = 1e-3) -> LanguageModel:
     """Learns from up to ``per_language`` texts of every non-null ``lang``, chosen by a hash of text and language.
 
