@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sensorlake.functions import climate as C
 from sensorlake.operators import calculated as calc
-from sensorlake.operators import conform, devices, fleet, frames, maintenance, messages, points, rollup
+from sensorlake.operators import conform, devices, fleet, frames, maintenance, messages, points, rollup, trends
 from sensorlake.operators import readings as readings_ops
 from sensorlake.plans import batch, catalog, sinks
 from sensorlake.plans import maintenance as maintenance_job
@@ -305,6 +305,16 @@ def frame_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     return frames.frame_backfill(run.readings())
 
 
+def battery_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Average battery voltage and charge per sensor and day, to plan battery replacements."""
+    return trends.battery_trend(_readings(spark, sf_dir))
+
+
+def clock_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distribution of event time minus arrival time per gateway, to find clocks that drift or count from boot."""
+    return trends.clock_skew_report(_readings(spark, sf_dir))
+
+
 # Points and sinks ----------------------------------------------------------------------
 
 def timeseries_points(spark: SparkSession, sf_dir: str) -> DataFrame:
