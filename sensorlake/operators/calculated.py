@@ -65,28 +65,26 @@ def device_latest_ts(measurements: DataFrame) -> DataFrame:
     return measurements.groupBy("device_fk").agg(F.max("ts").alias("max_ts"))
 
 
-def latest_measurements(calculated: DataFrame, measurements: DataFrame, registry: DataFrame) -> DataFrame:
-    """Rows at each device's newest timestamp, matched on the tag MAC as the stored view does.
+def latest_measurements(measurements: DataFrame, registry: DataFrame) -> DataFrame:
+    """Calculated rows at each device's newest timestamp, matched on the tag MAC as the stored view does.
 
     A tag heard by several gateways can therefore return another gateway's row,
     or one row several times. The newest-timestamp table has one row per device
     and is joined on (tag, ts), which spreads even the busiest tag across tasks.
+    Metrics are computed for the rows that remain.
     """
-    latest = (device_latest_ts(measurements)
-              .join(registry_labels(registry).select("device_fk", "device_id"), "device_fk", "inner")
-              .select(F.upper("device_id").alias("_tag"), F.col("max_ts").alias("_ts")))
-    return (calculated.join(latest,
-                            (F.upper(F.col("device_id")) == F.col("_tag")) & (F.col("ts") == F.col("_ts")),
-                            "inner")
-            .select(*CALCULATED_COLUMNS))
-
-
-def latest_per_device(calculated: DataFrame) -> DataFrame:
-    """Rows at the newest timestamp of their own device key; ties all kept."""
-    latest = (calculated.groupBy("device_fk").agg(F.max("ts").alias("_ts")))
-    return (calculated.join(latest, "device_fk", "inner")
-            .filter(F.col("ts") == F.col("_ts"))
-            .select(*CALCULATED_COLUMNS))
+    labels = registry_labels(registry)
+    latest = (device_latest_ts(measurements).join(labels.select("device_fk", "device_id"), "device_fk")
+              .select(F.upper("device_id").alias("_tag"), F.col("max_ts").alias("ts")))
+    keyed = measurements.join(labels, "device_fk").withColumn("_tag", F.upper("device_id"))
+    return keyed.join(latest, ["_tag", "ts"]).select(
+        "id", "ts", "device_fk", *LABEL_COLUMNS, *VALUE_COLUMNS, *derived_metrics())
+
+
+def latest_per_device(measurements: DataFrame, registry: DataFrame) -> DataFrame:
+    """Calculated rows at the newest timestamp of their own device key; ties all kept."""
+    latest = device_latest_ts(measurements).withColumnRenamed("max_ts", "ts")
+    return measurements_calculated(measurements.join(latest, ["device_fk", "ts"]), registry)
 
 
 def hourly_calculated(hourly: DataFrame, registry: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from sensorlake.operators.rollup import (DEFAULT_AS_OF, hour_start, hourly_rollup, hourly_rollup_of,
                                          pending_rows)
 from sensorlake.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASUREMENT_COLUMNS
-from sensorlake.session import shared_dir
 
 DEFAULT_RAW_RETENTION_DAYS = 730
 DEFAULT_HOURLY_RETENTION_DAYS = 1095
@@ -33,8 +32,12 @@ def _as_of(as_of: dt.datetime | str | None) -> dt.datetime:
     return as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc)
 
 
+def cutoff_time(as_of: dt.datetime | str | None, days: int) -> dt.datetime:
+    return _as_of(as_of).astimezone(dt.timezone.utc) - dt.timedelta(days=days)
+
+
 def cutoff(as_of: dt.datetime | str | None, days: int):
-    return F.lit(_as_of(as_of) - dt.timedelta(days=days)).cast("timestamp")
+    return F.lit(cutoff_time(as_of, days)).cast("timestamp")
 
 
 def hourly_incremental_rows(hourly: DataFrame, measurements: DataFrame,
@@ -74,11 +77,9 @@ def affected_dates(fresh: DataFrame) -> DataFrame:
 def merge_affected(hourly: DataFrame, fresh: DataFrame, keep: list[str]) -> DataFrame:
     """Merged rows of only the dates the rollup touches, ready to replace those date partitions.
 
-    Hours on other dates are neither read into the join nor rewritten. The
-    rollup is computed once, into the shared folder.
+    Hours on other dates are neither read into the join nor rewritten. ``fresh``
+    is used twice, so it should be a stored table.
     """
-    shared_dir(fresh.sparkSession)
-    fresh = fresh.checkpoint()
     dates = affected_dates(fresh)
     stored = hourly.withColumn("ts_date", F.to_date("ts_hour")).join(dates, "ts_date", "left_semi").drop("ts_date")
     return _merge(stored, fresh, keep)
@@ -94,18 +95,27 @@ def hourly_refresh_all(hourly: DataFrame, fresh: DataFrame) -> DataFrame:
     return _merge(hourly, fresh, [])
 
 
+def with_rollup_state(measurements: DataFrame, hourly: DataFrame,
+                      as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Adds ``ts_hour`` and ``state`` to raw rows.
+
+    ``open``: the hour still runs. ``late``: the hourly table held the device-hour
+    already, so no rollup counts the row. ``pending``: the next rollup counts it.
+    """
+    stored = hourly.select(*HOURLY_KEY).withColumn("_stored", F.lit(True))
+    rows = measurements.withColumn("ts_hour", F.date_trunc("hour", "ts")).join(stored, HOURLY_KEY, "left")
+    state = F.when(F.col("ts") >= hour_start(as_of), "open").when(F.col("_stored"), "late").otherwise("pending")
+    return rows.select(*MEASUREMENT_COLUMNS, "ts_hour", state.alias("state"))
+
+
 def raw_purge(measurements: DataFrame, hourly: DataFrame,
               as_of: dt.datetime | str | None = None) -> DataFrame:
     """Raw rows left after deleting those the incremental rollup counts.
 
     Late rows of device-hours that were already stored survive, because no
-    rollup has counted them. One left join on (device_fk, hour) decides both.
+    rollup has counted them.
     """
-    stored = hourly.select(*HOURLY_KEY).withColumn("_stored", F.lit(True))
-    rows = measurements.withColumn("ts_hour", F.date_trunc("hour", "ts"))
-    kept = rows.join(stored, HOURLY_KEY, "left").filter(
-        (F.col("ts") >= hour_start(as_of)) | F.col("_stored").isNotNull())
-    return kept.select(*MEASUREMENT_COLUMNS)
+    return with_rollup_state(measurements, hourly, as_of).filter("state <> 'pending'").select(*MEASUREMENT_COLUMNS)
 
 
 def raw_purge_by_hour(measurements: DataFrame, hourly: DataFrame,

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.json import kind_of_schema, root_type_of_first, strict_parse
@@ -49,10 +49,13 @@ TIMESTAMP_STRING = (f"^{SCRIPT_WHITESPACE}*([+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([e
 MAX_EPOCH_MS = 8_640_000_000_000_000
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    from sensorlake.sources.tables import read_table_path
-    from sensorlake.schemas import MESSAGES
-    return read_table_path(spark, path, MESSAGES)
+def fence(df: DataFrame) -> DataFrame:
+    """Re-emits the rows through a one-element generator.
+
+    Predicates on the result are evaluated here rather than pushed below, so
+    the optimizer never copies the payload parser into a filter.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
 def subscription_regex(pattern: str) -> str:
@@ -82,7 +85,9 @@ def guard_label(topic: Column, payload: Column) -> Column:
 
 def message_guard(messages: DataFrame) -> DataFrame:
     """Rows that pass the size and topic guard, unchanged."""
-    return messages.filter(guard_label(F.col("topic"), F.col("payload")).isNull())
+    topic = F.col("topic")
+    return messages.filter(topic.startswith(TOPIC_PREFIX) & ~topic.endswith(STATUS_SUFFIX)
+                           & (F.octet_length("payload") <= MAX_PAYLOAD_BYTES))
 
 
 def _kind_col(key: str) -> str:

@@ -57,21 +57,17 @@ def closed_hours(measurements: DataFrame, as_of: dt.datetime | str | None = None
 
 
 def rollup_inputs(measurements: DataFrame) -> DataFrame:
-    """Per-row inputs of the rollup: stored values, unscaled decimals and derived doubles."""
+    """Per-row inputs of the rollup: stored values and derived doubles."""
     t, h = F.col("temperature"), F.col("humidity")
     x, y, z = F.col("acceleration_x"), F.col("acceleration_y"), F.col("acceleration_z")
-    cols = [F.col("device_fk"), F.col("ts_hour")]
-    for name, scale, _, _ in DECIMAL_TRIPLES:
-        cols += [F.col(name), unscaled(F.col(name), scale).alias(f"_u_{name}")]
+    cols = [F.col(c) for c in ("device_fk", "ts_hour", "battery_voltage", "movement_counter", *[t[0] for t in DECIMAL_TRIPLES])]
     cols += [
-        unscaled(F.col("battery_voltage"), 3).alias("_u_battery_voltage"),
-        F.col("movement_counter"),
         C.acceleration_total(x, y, z).alias("acceleration_total"),
         C.absolute_humidity(t, h).alias("absolute_humidity"),
         C.dew_point(t, h).alias("dew_point"),
         C.frost_point(t, h).alias("frost_point"),
         C.vapor_pressure_deficit(t, h).alias("vapor_pressure_deficit"),
-        C.battery_percentage_unscaled(F.col("battery_voltage")).alias("_u_battery_percentage"),
+        C.battery_percentage_unscaled(F.col("battery_voltage")).cast("bigint").alias("_u_battery_percentage"),
     ]
     return measurements.select(*cols)
 
@@ -88,10 +84,10 @@ def hourly_rollup_of(rows: DataFrame) -> DataFrame:
     inputs = rollup_inputs(rows)
     aggs = [F.count(F.lit(1)).alias("sample_count")]
     for name, _, _, _ in DECIMAL_TRIPLES:
-        aggs += [F.sum(f"_u_{name}").alias(f"_s_{name}"), F.count(name).alias(f"_n_{name}"),
+        aggs += [F.sum(name).alias(f"_s_{name}"), F.count(name).alias(f"_n_{name}"),
                  F.min(name).alias(f"{name}_min"), F.max(name).alias(f"{name}_max")]
-    aggs += [F.sum("_u_battery_voltage").alias("_s_battery_voltage"),
-             F.count("_u_battery_voltage").alias("_n_battery_voltage"),
+    aggs += [F.sum("battery_voltage").alias("_s_battery_voltage"),
+             F.count("battery_voltage").alias("_n_battery_voltage"),
              (F.max("movement_counter") - F.min("movement_counter")).alias("movement_counter_delta"),
              F.sum("_u_battery_percentage").alias("_s_battery_percentage")]
     for name, _ in DOUBLE_TRIPLES:
@@ -108,14 +104,14 @@ def hourly_rollup_of(rows: DataFrame) -> DataFrame:
         "sample_count": F.col("sample_count"),
     }
     for name, in_scale, out_scale, dtype in DECIMAL_TRIPLES:
-        out[name] = exact_avg(F.col(f"_s_{name}"), F.col(f"_n_{name}"), in_scale, out_scale, dtype)
+        out[name] = exact_avg(unscaled(F.col(f"_s_{name}"), in_scale), F.col(f"_n_{name}"), in_scale, out_scale, dtype)
         out[f"{name}_min"] = F.col(f"{name}_min").cast(dtype)
         out[f"{name}_max"] = F.col(f"{name}_max").cast(dtype)
     for name, dtype in DOUBLE_TRIPLES:
         out[name] = round_decimal(F.col(f"_a_{name}"), 4, dtype)
         out[f"{name}_min"] = round_decimal(F.col(f"_lo_{name}"), 4, dtype)
         out[f"{name}_max"] = round_decimal(F.col(f"_hi_{name}"), 4, dtype)
-    out["battery_voltage"] = exact_avg(F.col("_s_battery_voltage"), F.col("_n_battery_voltage"), 3, 3,
+    out["battery_voltage"] = exact_avg(unscaled(F.col("_s_battery_voltage"), 3), F.col("_n_battery_voltage"), 3, 3,
                                        "decimal(5,3)")
     out["movement_counter_delta"] = F.col("movement_counter_delta").cast("int")
     # Average percentage rounded to 3 decimals, then stored at 2.

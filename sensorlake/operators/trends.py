@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions import climate as C
 from sensorlake.functions.mac import normalize_mac
+from sensorlake.functions.numeric import exact_avg, unscaled
 from sensorlake.operators import conform, frames
+from sensorlake.operators.readings import normalized_name_map
 
-CLOCK_NOT_SET = "7 days"  # a reading further than this from its arrival counts on the day it arrived
+CLOCK_NOT_SET = "7 days"  # a reading further than this from its arrival counts when it arrived
+WARM_LIMIT = 8.0  # °C that chilled food must not exceed
+
+
+def contact_time() -> Column:
+    """A reading's event time, or its arrival where the clock was not set."""
+    span = F.expr(f"INTERVAL {CLOCK_NOT_SET}")
+    near = F.col("ts").between(F.col("received_at") - span, F.col("received_at") + span)
+    return F.when(near, F.col("ts")).otherwise(F.col("received_at"))
 
 
 def battery_trend(readings: DataFrame) -> DataFrame:
@@ -22,11 +32,9 @@ def battery_trend(readings: DataFrame) -> DataFrame:
     filled = conform.with_reasons(frames.backfilled_readings(readings))
     rows = conform.measurement_row(filled, keep=("device_id", "received_at")).where(
         (F.size("reasons") == 0) & F.col("battery_voltage").isNotNull())
-    span = F.expr(f"INTERVAL {CLOCK_NOT_SET}")
-    near = F.col("ts").between(F.col("received_at") - span, F.col("received_at") + span)
     percentage = C.battery_percentage(F.col("battery_voltage")).cast("decimal(9,3)")
     return (rows.groupBy(normalize_mac(F.col("device_id")).alias("tag"),
-                         F.to_date(F.when(near, F.col("ts")).otherwise(F.col("received_at"))).alias("day"))
+                         F.to_date(contact_time()).alias("day"))
             .agg(F.count(F.lit(1)).alias("readings"), F.sum("battery_voltage").alias("_v"), F.sum(percentage).alias("_p"))
             .select("tag", "day", "readings", (F.col("_v").cast("double") / F.col("readings")).alias("battery_voltage"),
                     (F.col("_p").cast("double") / F.col("readings")).alias("battery_percentage")))
@@ -53,3 +61,45 @@ def clock_skew_report(readings: DataFrame) -> DataFrame:
         F.sum("n").alias("messages"), F.sum(F.when(F.col("skew").isNull(), F.col("n")).otherwise(0)).alias("untimed"),
         F.sum("boot").alias("from_boot"), F.min("skew").alias("skew_min"), percentile(5).alias("skew_p05"),
         percentile(50).alias("skew_median"), percentile(95).alias("skew_p95"), F.max("skew").alias("skew_max"))
+
+
+def cold_chain_report(hourly: DataFrame, registry: DataFrame, tag_names: DataFrame, limit: float = WARM_LIMIT) -> DataFrame:
+    """Per sensor and UTC day: temperature range and average, hours recorded, and hours warmer than ``limit``.
+
+    All gateways of a sensor count together. Hourly rows of devices outside the
+    registry, or without a temperature, are left out. The average is weighted by
+    the hours' sample counts, and null where those are all zero.
+    """
+    known = hourly.join(registry.select(F.col("id").alias("device_fk"), "device_id"), "device_fk").where(
+        F.col("temperature").isNotNull() & F.col("temperature_min").isNotNull() & F.col("temperature_max").isNotNull())
+    hours = known.groupBy(normalize_mac(F.col("device_id")).alias("tag"), "ts_hour").agg(
+        F.min("temperature_min").alias("low"), F.max("temperature_max").alias("high"),
+        F.sum(F.col("temperature") * F.col("sample_count")).alias("total"), F.sum("sample_count").alias("samples"))
+    days = hours.groupBy("tag", F.to_date("ts_hour").alias("day")).agg(
+        F.count(F.lit(1)).alias("hours_recorded"), F.count_if(F.col("high") > limit).alias("hours_above"),
+        F.sum("total").alias("total"), F.sum("samples").alias("samples"),
+        F.min("low").alias("temperature_min"), F.max("high").alias("temperature_max"))
+    names = normalized_name_map(tag_names).select(F.col("mac").alias("tag"), "name")
+    return days.join(names, "tag", "left").select(
+        "tag", "day", F.coalesce("name", "tag").alias("name"), "hours_recorded", "hours_above",
+        exact_avg(unscaled(F.col("total"), 4), F.col("samples"), 4, 4, "decimal(7,4)").alias("temperature"),
+        "temperature_min", "temperature_max")
+
+
+def sensor_timeline(readings: DataFrame) -> DataFrame:
+    """One row per measurement of a sensor, however many gateways heard it and however often it was delivered.
+
+    Readings with equal metrics and sequence number are copies of one measurement;
+    without a sequence number, their times must be equal too. Metrics missing in a
+    reading are filled from its raw frame first. Time, gateway and signal come from
+    the copy with the strongest signal, the one of smallest id among equals.
+    """
+    filled = conform.with_reasons(frames.backfilled_readings(readings))
+    rows = conform.measurement_row(filled, keep=("device_id", "gateway_id")).where(F.size("reasons") == 0)
+    gateway = normalize_mac(F.col("gateway_id"))
+    moment = F.when(F.col("measurement_sequence_number").isNull(), F.col("ts"))
+    merged = rows.groupBy(normalize_mac(F.col("device_id")).alias("tag"), moment.alias("moment"), *frames.METRICS).agg(
+        F.max_by(F.struct("id", "ts", gateway.alias("gateway"), "rssi"), F.struct("rssi", -F.col("id"))).alias("best"),
+        F.count_distinct(gateway).alias("gateways"), F.count(F.lit(1)).alias("copies"))
+    return merged.select(F.col("best.id").alias("msg_id"), "tag", "best.ts", "best.gateway", "best.rssi", "gateways", "copies",
+                         *frames.METRICS)

@@ -16,13 +16,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.operators import points as pts
-from sensorlake.operators.conform import measurement_row
 from sensorlake.plans.ingest import Ingest
-from sensorlake.plans.sinks import append_measurements, read_measurements, write_line_protocol
+from sensorlake.plans.sinks import append_measurements, by_date, read_measurements, write_line_protocol
 
 BACKENDS = ("both", "mariadb", "influxdb")
 
@@ -63,7 +62,7 @@ def run_batch_ingest(run: Ingest, out_dir: str, backend: str = "both", batch_id:
     out = BatchOutputs(out_dir)
     spark = run.spark
     if backend in ("both", "mariadb"):
-        (run.measurements().withColumn("ts_date", F.to_date("ts")).withColumn("batch_id", F.lit(batch_id))
+        (by_date(run.measurements().withColumn("batch_id", F.lit(batch_id)), "ts")
          .write.mode("overwrite").partitionBy("ts_date", "batch_id").parquet(out.measurements))
         run.registry().write.mode("overwrite").parquet(out.devices)
     run.rejects().write.mode("overwrite").parquet(out.rejects)
@@ -75,17 +74,11 @@ def run_batch_ingest(run: Ingest, out_dir: str, backend: str = "both", batch_id:
     return out
 
 
-def sink_counts(spark: SparkSession, out: BatchOutputs, backend: str = "both") -> DataFrame:
-    """Rows written per enabled sink."""
-    parts = []
-    if backend in ("both", "mariadb"):
-        parts.append(read_measurements(spark, out.measurements).select(F.lit("table").alias("sink")))
-    if backend in ("both", "influxdb"):
-        parts.append(spark.read.parquet(out.points).select(F.lit("points").alias("sink")))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("sink").agg(F.count(F.lit(1)).alias("rows"))
+def sink_counts(measurements: DataFrame | None, points: DataFrame | None) -> DataFrame:
+    """Rows written per enabled sink, 0 for one that got none; a disabled sink is None."""
+    tables = [(name, t) for name, t in (("table", measurements), ("points", points)) if t is not None]
+    counts = [t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("sink"), "rows") for name, t in tables]
+    return counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
 
 
 def measurements_in_batches(run: Ingest, table_path: str, retry_first: bool = True) -> DataFrame:
@@ -95,11 +88,9 @@ def measurements_in_batches(run: Ingest, table_path: str, retry_first: bool = Tr
     batch is then written again, as a retry would, which replaces rather than
     duplicates its rows. Returns the table read back.
     """
-    staged = run.staged().filter(F.col("outcome") == "processed")
-    rows = measurement_row(staged, keep=("received_at",))
-    accepted = rows.filter(F.size("reasons") == 0).withColumn(
-        "_batch", F.date_format("received_at", "yyyyMMdd")).drop("reasons", "received_at")
-    (accepted.withColumn("ts_date", F.to_date("ts")).withColumnRenamed("_batch", "batch_id")
+    accepted = run.measurements(keep=("received_at",)).withColumn(
+        "_batch", F.date_format("received_at", "yyyyMMdd")).drop("received_at")
+    (by_date(accepted.withColumnRenamed("_batch", "batch_id"), "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ts_date", "batch_id").parquet(table_path))
     if retry_first:

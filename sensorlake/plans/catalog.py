@@ -26,7 +26,7 @@ def register_views(spark: SparkSession, measurements: DataFrame, devices: DataFr
     m, d, h = spark.table("measurements"), spark.table("devices"), spark.table("measurements_hourly")
     calculated = calc.measurements_calculated(m, d)
     calculated.createOrReplaceTempView("measurements_calculated")
-    calc.latest_measurements(spark.table("measurements_calculated"), m, d) \
+    calc.latest_measurements(m, d) \
         .createOrReplaceTempView("latest_measurements")
     calc.hourly_calculated(h, d).createOrReplaceTempView("measurements_hourly_calculated")
     rows = [(name, kind, len(spark.table(name).columns)) for name, kind in RELATIONS]

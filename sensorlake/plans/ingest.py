@@ -1,10 +1,11 @@
 """The ingest job: one parse of the message log feeding every table.
 
-Parsing JSON is the expensive step, so the log is classified and turned into
-readings once, written as a staged table in the run's folder, and every output
-(measurements, registry, rejects, points, outcome counts) is read from that
-table. Writing it also cuts the lineage: a lost executor costs a re-read of the
-staged files, not a re-parse of the log.
+Parsing JSON is the expensive step. A run with several outputs (measurements,
+registry, rejects, points, outcome counts) therefore classifies the log once,
+writes the readings as a staged table in the run's folder, and reads every output
+from that table. Writing it also cuts the lineage: a lost executor costs a
+re-read of the staged files, not a re-parse of the log. A run with one output
+sets ``store`` to false and writes nothing.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from sensorlake.operators import conform, devices, messages, readings as rd
 from sensorlake.schemas import MEASUREMENT_COLUMNS
 from sensorlake.session import spread, use_utc
 
-STAGED_COLUMNS = rd.READING_COLUMNS + ["device_fk", "outcome", "errors", "reasons"]
-
 
 @dataclass
 class Ingest:
@@ -34,53 +33,57 @@ class Ingest:
     workdir: str
     offset_seconds: float = 0.0
     normalized_names: bool = False
+    store: bool = True
     _cache: dict = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         use_utc(self.spark)
 
-    # Lazy plans -------------------------------------------------------------
     def classified(self) -> DataFrame:
         return messages.classify_messages(spread(self.messages))
 
-    def readings_plan(self) -> DataFrame:
-        return rd.readings(self.classified(), self.tag_names, self.gateway_names,
-                           self.offset_seconds, self.normalized_names)
-
-    # Materialised stages ----------------------------------------------------
-    def staged(self) -> DataFrame:
+    def plan(self) -> DataFrame:
         """Every message with its outcome; processed ones with reading columns and reject reasons."""
+        # No filter sits above the parse: outcome-dependent columns use CASE instead,
+        # so the optimizer never copies the parse into a pushed-down predicate.
+        rows = rd.readings(self.classified(), self.tag_names, self.gateway_names,
+                           self.offset_seconds, self.normalized_names,
+                           processed_only=False, keep=("outcome", "errors"))
+        processed = F.col("outcome") == "processed"
+        return conform.with_reasons(rows).select(
+            *[F.when(processed, F.col(c)).alias(c) if c not in ("msg_id", "received_at") else F.col(c)
+              for c in rd.READING_COLUMNS],
+            F.when(processed, device_key(F.col("device_id"), F.col("gateway_id"))).alias("device_fk"),
+            "outcome", "errors", F.when(processed, F.col("reasons")).alias("reasons"))
+
+    def rows(self, *columns: str) -> DataFrame:
+        """The plan's ``columns``, from the staged table if the run stores one."""
+        if not self.store:
+            return messages.fence(self.plan().select(*columns))
         if "staged" not in self._cache:
-            # No filter sits above the parse: outcome-dependent columns use CASE instead,
-            # so the optimizer never copies the parse into a pushed-down predicate.
-            rows = rd.readings(self.classified(), self.tag_names, self.gateway_names,
-                               self.offset_seconds, self.normalized_names,
-                               processed_only=False, keep=("outcome", "errors"))
-            processed = F.col("outcome") == "processed"
-            staged = conform.with_reasons(rows).select(
-                *[F.when(processed, F.col(c)).alias(c) if c not in ("msg_id", "received_at") else F.col(c)
-                  for c in rd.READING_COLUMNS],
-                F.when(processed, device_key(F.col("device_id"), F.col("gateway_id"))).alias("device_fk"),
-                "outcome", "errors", F.when(processed, F.col("reasons")).alias("reasons"))
             path = f"{self.workdir}/staged"
-            staged.write.mode("overwrite").parquet(path)
+            self.plan().write.mode("overwrite").parquet(path)
             self._cache["staged"] = self.spark.read.parquet(path)
-        return self._cache["staged"]
+        return self._cache["staged"].select(*columns)
 
+    # Outputs ----------------------------------------------------------------
     def readings(self) -> DataFrame:
-        return self.staged().filter(F.col("outcome") == "processed").select(*rd.READING_COLUMNS)
+        return self.rows(*rd.READING_COLUMNS, "outcome").filter(F.col("outcome") == "processed").drop("outcome")
 
     def accepted(self) -> DataFrame:
         """Readings that were stored as measurements, with their device key."""
-        return (self.staged().filter((F.col("outcome") == "processed") & (F.size("reasons") == 0))
-                .select(*rd.READING_COLUMNS, "device_fk"))
+        return (self.rows(*rd.READING_COLUMNS, "device_fk", "outcome", "reasons")
+                .filter((F.col("outcome") == "processed") & (F.size("reasons") == 0)).drop("outcome", "reasons"))
 
-    def measurements(self) -> DataFrame:
-        rows = conform.measurement_row(self.staged().filter(F.col("outcome") == "processed"))
-        return rows.filter(F.size("reasons") == 0).select(*MEASUREMENT_COLUMNS)
+    def measurements(self, keep: tuple[str, ...] = ()) -> DataFrame:
+        """Measurement rows, with the reading columns ``keep`` added."""
+        rows = self.rows("msg_id", "ts", "device_fk", *conform.COLUMN_LIMITS, "outcome", "reasons", *keep)
+        accepted = rows.filter((F.col("outcome") == "processed") & (F.size("reasons") == 0))
+        return conform.measurement_row(accepted, keep=keep).select(*MEASUREMENT_COLUMNS, *keep)
 
     def outcome_rows(self) -> DataFrame:
-        return self.staged().select("msg_id", "received_at", "outcome", "errors")
+        columns = ("msg_id", "received_at", "outcome", "errors")
+        return self.rows(*columns) if self.store else messages.fence(self.classified().select(*columns))
 
     def registry(self) -> DataFrame:
         """Registry after the upsert, written once and read back."""
@@ -96,12 +99,11 @@ class Ingest:
         return self._cache["registry"]
 
     def rejects(self) -> DataFrame:
-        staged = self.staged()
-        schema_rejects = (staged.filter(F.col("outcome") == "invalid_schema")
-                          .select("msg_id", F.lit("schema").alias("stage"), F.col("errors").alias("reasons")))
-        storage_rejects = (staged.filter((F.col("outcome") == "processed") & (F.size("reasons") > 0))
-                           .select("msg_id", F.lit("storage").alias("stage"), "reasons"))
-        return schema_rejects.unionByName(storage_rejects)
+        invalid = F.col("outcome") == "invalid_schema"
+        return (self.rows("msg_id", "outcome", "errors", "reasons")
+                .filter(invalid | ((F.col("outcome") == "processed") & (F.size("reasons") > 0)))
+                .select("msg_id", F.when(invalid, "schema").otherwise("storage").alias("stage"),
+                        F.when(invalid, F.col("errors")).otherwise(F.col("reasons")).alias("reasons")))
 
     def outcomes(self) -> DataFrame:
         return messages.ingest_outcomes(self.outcome_rows())

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.operators import maintenance as M
-from sensorlake.operators.rollup import pending_rows
+from sensorlake.operators.rollup import hourly_rollup_of
+from sensorlake.plans.sinks import by_date
 from sensorlake.schemas import HOURLY_COLUMNS, MEASUREMENT_COLUMNS
 from sensorlake.sources.tables import read_written
 
 
 def write_dated(df: DataFrame, path: str, ts_col: str) -> DataFrame:
     """Writes a table partitioned by the UTC date of ``ts_col`` and reads it back."""
-    df.withColumn("ts_date", F.to_date(ts_col)).write.mode("overwrite").partitionBy("ts_date").parquet(path)
+    by_date(df, ts_col).write.mode("overwrite").partitionBy("ts_date").parquet(path)
     return read_written(df.sparkSession, path, df.schema, {"ts_date": T.DateType()}).drop("ts_date")
 
 
@@ -39,29 +40,54 @@ def maintenance_pass(spark: SparkSession, measurements: DataFrame, hourly: DataF
     """
     steps: list[tuple[str, int]] = []
     raw = measurements.select(*MEASUREMENT_COLUMNS)
-    stored_hourly = hourly.select(*HOURLY_COLUMNS)
-    hourly_now = stored_hourly
+    hourly_now = hourly.select(*HOURLY_COLUMNS)
+    purged = expired = F.lit(False)
     if downsample:
-        new_rows = write_dated(M.hourly_incremental_rows(stored_hourly, raw, as_of),
-                               f"{out_dir}/hourly_new", "ts_hour")
+        # The join with the hourly table happens once; every later step reads its outcome.
+        M.with_rollup_state(raw, hourly_now, as_of).write.mode("overwrite").parquet(f"{out_dir}/raw_states")
+        raw = spark.read.parquet(f"{out_dir}/raw_states")
+        pending = F.col("state") == "pending"
+        new_rows = write_dated(hourly_rollup_of(raw.filter(pending)), f"{out_dir}/hourly_new", "ts_hour")
         steps.append(("hourly_incremental", new_rows.count()))
-        hourly_now = stored_hourly.unionByName(new_rows)
+        hourly_now = hourly_now.unionByName(new_rows)
+        purged = pending if delete_raw else purged
+    if retention:
+        expired = F.col("ts") < M.cutoff(as_of, raw_days)
+    gone = raw.agg(F.count_if(purged), F.count_if(~purged & expired)).first()
     if downsample and delete_raw:
-        steps.append(("raw_purge", pending_rows(raw, stored_hourly, as_of).count()))
-        raw = M.raw_purge(raw, stored_hourly, as_of)
+        steps.append(("raw_purge", gone[0]))
     if retention:
-        steps.append(("raw_retention", raw.filter(F.col("ts") < M.cutoff(as_of, raw_days)).count()))
-        raw = M.raw_retention(raw, as_of, raw_days)
+        steps.append(("raw_retention", gone[1]))
     if retention and downsample and hourly_days > 0:
-        expired = hourly_now.filter(F.col("ts_hour") < M.cutoff(as_of, hourly_days)).count()
+        steps.append(("hourly_retention", hourly_now.filter(F.col("ts_hour") < M.cutoff(as_of, hourly_days)).count()))
         hourly_now = M.hourly_retention(hourly_now, as_of, hourly_days)
-        steps.append(("hourly_retention", expired))
-    write_dated(raw, f"{out_dir}/measurements", "ts")
+    write_dated(raw.filter(~purged & ~expired).select(*MEASUREMENT_COLUMNS), f"{out_dir}/measurements", "ts")
     write_dated(hourly_now, f"{out_dir}/measurements_hourly", "ts_hour")
     return spark.createDataFrame(steps, "step string, rows bigint")
 
 
-def apply_to_tables(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The raw and hourly tables a pass wrote."""
-    return (spark.read.parquet(f"{out_dir}/measurements").select(*MEASUREMENT_COLUMNS),
-            spark.read.parquet(f"{out_dir}/measurements_hourly").select(*HOURLY_COLUMNS))
+def create_dated_table(df: DataFrame, name: str, path: str, ts_col: str = "ts") -> None:
+    """Stores ``df`` under ``path``, partitioned by UTC date, as the external table ``name``."""
+    by_date(df, ts_col).write.format("parquet").option("path", path).partitionBy("ts_date").saveAsTable(name)
+
+
+def expire_dates(spark: SparkSession, name: str, as_of: dt.datetime | str | None = None,
+                 days: int = M.DEFAULT_RAW_RETENTION_DAYS, ts_col: str = "ts") -> None:
+    """Retention on a table made by ``create_dated_table``: rows older than ``days`` leave it.
+
+    Whole dates go by dropping their partitions, without reading them; the table
+    is external, so their files stay until the store's own clean-up. Only the
+    date that the cutoff falls on is rewritten.
+    """
+    edge = M.cutoff_time(as_of, days)
+    boundary = edge.date().isoformat()
+    dates = [r[0].removeprefix("ts_date=") for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    gone = [d for d in dates if d < boundary]
+    if boundary in dates:
+        left = spark.table(name).filter((F.col("ts_date") == F.lit(boundary).cast("date")) & (F.col(ts_col) >= M.cutoff(as_of, days)))
+        if left.isEmpty():
+            gone.append(boundary)
+        else:
+            left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+    if gone:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION (ts_date = DATE'{d}')" for d in gone))

@@ -9,13 +9,15 @@ under the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sensorlake.functions import climate as C
 from sensorlake.operators import calculated as calc
-from sensorlake.operators import conform, devices, fleet, frames, maintenance, messages, points, rollup, trends
+from sensorlake.operators import conform, contact, devices, fleet, frames, maintenance, messages, points, rollup, trends
 from sensorlake.operators import readings as readings_ops
 from sensorlake.plans import batch, catalog, sinks
 from sensorlake.plans import maintenance as maintenance_job
@@ -33,27 +35,24 @@ def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "gateway_messages")
 
 
-def _staged(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ingest_run(spark, sf_dir).staged()
-
-
 def _readings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ingest_run(spark, sf_dir).readings()
+    """Readings of the whole log, computed as they are read; nothing is stored."""
+    return ingest_run(spark, sf_dir, store=False).readings()
 
 
 def _measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measurement rows of the whole log, read from a staged ingest run."""
-    return ingest_run(spark, sf_dir).measurements()
+    """Measurement rows of the whole log, computed as they are read; nothing is stored."""
+    return ingest_run(spark, sf_dir, store=False).measurements()
 
 
-def ingest_run(spark: SparkSession, sf_dir: str, label: str = "ingest") -> Ingest:
-    """An ingest run over the folder's log, staged in a fresh workspace."""
+def ingest_run(spark: SparkSession, sf_dir: str, label: str = "ingest", store: bool = True) -> Ingest:
+    """An ingest run over the folder's log; with ``store`` it is staged in a fresh workspace."""
     use_utc(spark)
     return Ingest(spark=spark, messages=_log(spark, sf_dir),
                   tag_names=read_table(spark, sf_dir, "tag_names"),
                   gateway_names=read_table(spark, sf_dir, "gateway_names"),
                   known_devices=read_table(spark, sf_dir, "known_devices"),
-                  workdir=fresh_workspace(spark, label))
+                  workdir=fresh_workspace(spark, label) if store else "", store=store)
 
 
 # Derived metrics over measurement rows ----------------------------------------
@@ -159,7 +158,7 @@ def payload_parse(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def payload_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule violations of each well-formed payload."""
-    return messages.payload_validate(_staged(spark, sf_dir))
+    return messages.payload_validate(ingest_run(spark, sf_dir, store=False).outcome_rows())
 
 
 def topic_identity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -174,12 +173,12 @@ def event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Messages per ingest outcome."""
-    return ingest_run(spark, sf_dir).outcomes()
+    return ingest_run(spark, sf_dir, store=False).outcomes()
 
 
 def ingest_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Processed and invalid messages per minute of arrival."""
-    return messages.ingest_rates(ingest_run(spark, sf_dir).outcome_rows())
+    return messages.ingest_rates(ingest_run(spark, sf_dir, store=False).outcome_rows())
 
 
 # Readings and storage ----------------------------------------------------------
@@ -208,7 +207,7 @@ def storage_conform(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quarantined messages with their reasons."""
-    return ingest_run(spark, sf_dir).rejects()
+    return ingest_run(spark, sf_dir, store=False).rejects()
 
 
 # Devices -------------------------------------------------------------------------
@@ -226,7 +225,7 @@ def device_key(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def device_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Device pairs with measurements but no stored registry row."""
-    return devices.device_orphans(ingest_run(spark, sf_dir).accepted(),
+    return devices.device_orphans(ingest_run(spark, sf_dir, store=False).accepted(),
                                   read_table(spark, sf_dir, "known_devices"))
 
 
@@ -246,14 +245,13 @@ def measurements_calculated(spark: SparkSession, sf_dir: str) -> DataFrame:
 def latest_measurements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calculated rows at each device's newest time, matched on tag MAC."""
     run = ingest_run(spark, sf_dir, "latest")
-    meas, reg = run.measurements(), run.registry()
-    return calc.latest_measurements(calc.measurements_calculated(meas, reg), meas, reg)
+    return calc.latest_measurements(run.measurements(), run.registry())
 
 
 def latest_per_device(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calculated rows at the newest time of their own device key."""
     run = ingest_run(spark, sf_dir, "latest-device")
-    return calc.latest_per_device(calc.measurements_calculated(run.measurements(), run.registry()))
+    return calc.latest_per_device(run.measurements(), run.registry())
 
 
 def hourly_calculated(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -276,12 +274,12 @@ def movement_delta(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pending_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Closed-hour rows not yet rolled up in the stored hourly table."""
-    return rollup.pending_hours(_measurements(spark, sf_dir), read_table(spark, sf_dir, "hourly_archive"))
+    return rollup.pending_hours(ingest_run(spark, sf_dir).measurements(), read_table(spark, sf_dir, "hourly_archive"))
 
 
 def late_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Closed-hour rows whose device-hour is already stored, so never counted."""
-    return rollup.late_readings(_measurements(spark, sf_dir), read_table(spark, sf_dir, "hourly_archive"))
+    return rollup.late_readings(ingest_run(spark, sf_dir).measurements(), read_table(spark, sf_dir, "hourly_archive"))
 
 
 def hourly_dew_point_range(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -315,6 +313,28 @@ def clock_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.clock_skew_report(_readings(spark, sf_dir))
 
 
+def cold_chain_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily food-safety record of every sensor over the stored hours and the log's closed ones."""
+    run = ingest_run(spark, sf_dir, "cold-chain")
+    hourly_now = maintenance.hourly_incremental(_archive(spark, sf_dir), run.measurements())
+    return trends.cold_chain_report(hourly_now, run.registry(), read_table(spark, sf_dir, "tag_names"))
+
+
+def sensor_timeline(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One series per sensor, with what several gateways heard and what was delivered twice merged."""
+    return trends.sensor_timeline(_readings(spark, sf_dir))
+
+
+def gateway_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each gateway went offline and came back, from its status messages."""
+    return contact.gateway_outages(_log(spark, sf_dir))
+
+
+def device_silence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stretches of more than an hour in which no gateway heard a sensor."""
+    return contact.device_silence(_readings(spark, sf_dir), read_table(spark, sf_dir, "known_devices"))
+
+
 # Points and sinks ----------------------------------------------------------------------
 
 def timeseries_points(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -343,11 +363,11 @@ def measurements_append(spark: SparkSession, sf_dir: str) -> DataFrame:
     return batch.measurements_in_batches(run, f"{run.workdir}/measurements")
 
 
-def sink_fanout(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rows written to the table sink and to the point sink by one batch."""
-    run = ingest_run(spark, sf_dir, "fanout")
-    out = batch.run_batch_ingest(run, f"{run.workdir}/out", backend="both")
-    return batch.sink_counts(spark, out, "both")
+def sink_fanout(spark: SparkSession, sf_dir: str, backend: str = "both") -> DataFrame:
+    """Rows that the continuous ingest writes to each sink enabled by ``backend``."""
+    tables = _stream_tables(spark, sf_dir, "fanout", backend)
+    return batch.sink_counts(tables.measurements(spark) if backend != "influxdb" else None,
+                             tables.points(spark) if backend != "mariadb" else None)
 
 
 def batch_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -363,16 +383,22 @@ def _log_path(sf_dir: str) -> str:
     return table_path(sf_dir, "gateway_messages")
 
 
-def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Continuous ingest of the log run until it is consumed; returns the measurement table."""
+def _stream_tables(spark: SparkSession, sf_dir: str, label: str, backend: str = "both",
+                   max_files_per_trigger: int = 1000) -> stream_ingest_job.StreamTables:
+    """Tables of the continuous ingest after it has consumed the log."""
     use_utc(spark)
-    ws = fresh_workspace(spark, "stream-ingest")
-    q = stream_ingest_job.start_stream_ingest(
+    ws = fresh_workspace(spark, label)
+    stream_ingest_job.start_stream_ingest(
         spark, _log_path(sf_dir), read_table(spark, sf_dir, "tag_names"),
         read_table(spark, sf_dir, "gateway_names"), read_table(spark, sf_dir, "known_devices"),
-        f"{ws}/tables", f"{ws}/checkpoint", available_now=True, max_files_per_trigger=1)
-    q.awaitTermination()
-    return stream_ingest_job.StreamTables(f"{ws}/tables").measurements(spark)
+        f"{ws}/tables", f"{ws}/checkpoint", available_now=True, max_files_per_trigger=max_files_per_trigger,
+        backend=backend).awaitTermination()
+    return stream_ingest_job.StreamTables(f"{ws}/tables")
+
+
+def stream_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Continuous ingest of the log run until it is consumed; returns the measurement table."""
+    return _stream_tables(spark, sf_dir, "stream-ingest").measurements(spark)
 
 
 def stream_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -416,7 +442,7 @@ def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = f"{run.workdir}/measurements_hourly"
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
     new_rows = maintenance.hourly_incremental_rows(stored, run.measurements())
-    new_rows.withColumn("ts_date", F.to_date("ts_hour")).write.mode("append").partitionBy("ts_date").parquet(table)
+    sinks.by_date(new_rows, "ts_hour").write.mode("append").partitionBy("ts_date").parquet(table)
     return _read_hourly(spark, table)
 
 
@@ -424,13 +450,11 @@ def _refresh(spark: SparkSession, sf_dir: str, label: str, keep: list[str]) -> D
     run = ingest_run(spark, sf_dir, label)
     table = f"{run.workdir}/measurements_hourly"
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
-    fresh = rollup.hourly_rollup(run.measurements())
+    fresh = maintenance_job.write_dated(rollup.hourly_rollup(run.measurements()), f"{run.workdir}/rollup", "ts_hour")
     merged = maintenance.merge_affected(stored, fresh, keep)
-    # Survivors are staged before replacing partitions of the table they were read from.
-    staged = f"{run.workdir}/refresh_staged"
-    (merged.withColumn("ts_date", F.to_date("ts_hour"))
-     .write.mode("overwrite").partitionBy("ts_date").parquet(staged))
-    (_read_hourly(spark, staged).withColumn("ts_date", F.to_date("ts_hour")).write.mode("overwrite")
+    # Merged rows are staged before they replace partitions of the table that they were read from.
+    staged = maintenance_job.write_dated(merged, f"{run.workdir}/refresh_staged", "ts_hour")
+    (sinks.by_date(staged, "ts_hour").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(table))
     return _read_hourly(spark, table)
 
@@ -465,9 +489,12 @@ def raw_purge_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def raw_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw table without rows older than 730 days."""
-    run = ingest_run(spark, sf_dir, "raw-retention")
-    return _rewrite_raw(run, maintenance.raw_retention(run.measurements()), "measurements")
+    """Raw table after its dates older than 730 days were dropped and the boundary date rewritten."""
+    run = ingest_run(spark, sf_dir, "raw-retention", store=False)
+    name = f"measurements_{uuid.uuid4().hex}"
+    maintenance_job.create_dated_table(run.measurements(), name, f"{fresh_workspace(spark, 'raw-retention')}/measurements")
+    maintenance_job.expire_dates(spark, name)
+    return spark.table(name).drop("ts_date")
 
 
 def raw_retention_capped(spark: SparkSession, sf_dir: str) -> DataFrame:

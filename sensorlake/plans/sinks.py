@@ -15,6 +15,14 @@ JDBC_BATCH_ROWS = 100
 JDBC_CONNECTIONS = 5
 
 
+def by_date(df: DataFrame, ts_col: str) -> DataFrame:
+    """Adds ``ts_date``, the UTC date of ``ts_col``, and brings the rows of a date together for writing.
+
+    Without that, every task would write a file for every date. Large dates are split.
+    """
+    return df.withColumn("ts_date", F.to_date(ts_col)).hint("rebalance", F.col("ts_date"))
+
+
 def append_measurements(measurements: DataFrame, table_path: str, batch_id: Column | int | str) -> None:
     """Append one delivery batch to the fact table, partitioned by UTC date and batch.
 
@@ -23,7 +31,7 @@ def append_measurements(measurements: DataFrame, table_path: str, batch_id: Colu
     its rows instead of adding them. No natural key is enforced.
     """
     batch = batch_id if isinstance(batch_id, Column) else F.lit(str(batch_id))
-    (measurements.withColumn("ts_date", F.to_date("ts")).withColumn("batch_id", batch.cast("string"))
+    (by_date(measurements.withColumn("batch_id", batch.cast("string")), "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ts_date", "batch_id").parquet(table_path))
 

@@ -9,7 +9,9 @@ Each micro-batch runs the batch ingest on its own rows and writes:
 Every write replaces only the partitions of its own batch, so when a batch is
 replayed after a failure (Spark re-runs the last uncommitted batch from the
 checkpoint) it overwrites its earlier attempt: nothing is lost and nothing is
-written twice. Empty batches write nothing.
+written twice. Of the activity and the registry two versions exist at most: a
+batch reads the newest earlier one and overwrites the other. Empty batches write
+nothing.
 """
 
 from __future__ import annotations
@@ -23,8 +25,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import devices, points as pts
+from sensorlake.plans.batch import BACKENDS
 from sensorlake.plans.ingest import Ingest
-from sensorlake.plans.sinks import read_measurements, write_by_batch
+from sensorlake.plans.sinks import append_measurements, read_measurements, write_by_batch
 from sensorlake.schemas import DEVICES
 from sensorlake.sources.messages import stream_log
 from sensorlake.sources.tables import read_written
@@ -56,7 +59,8 @@ class StreamTables:
         return read_written(spark, self.path("points"), schema, {"batch_id": T.StringType()}).drop("batch_id")
 
     def registry(self, spark: SparkSession) -> DataFrame:
-        return latest_version(spark, self.path("devices"))
+        newest, _ = newest_version(spark, self.path("devices"))
+        return spark.createDataFrame([], DEVICES) if newest is None else newest
 
     def outcomes(self, spark: SparkSession) -> DataFrame:
         from sensorlake.operators.messages import OUTCOMES
@@ -68,60 +72,72 @@ class StreamTables:
                 .coalesce(1).sortWithinPartitions("_o").drop("_o"))
 
 
-def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest ``version`` partition (optionally older than ``before``), or None."""
-    try:
-        table = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        table = table.filter(F.col("version") < before)
-    newest = table.agg(F.max("version")).first()[0]
-    if newest is None:
-        return None
-    return table.filter(F.col("version") == newest).drop("version")
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> tuple[DataFrame | None, str]:
+    """The newest stored version (optionally older than ``before``) and the folder that the next one may overwrite."""
+    found = []
+    for slot in (0, 1):
+        try:
+            table = spark.read.parquet(f"{path}/{slot}")
+        except AnalysisException:
+            continue
+        version = table.agg(F.max("version")).first()[0]
+        if version is not None and (before is None or version < before):
+            found.append((version, slot, table))
+    if not found:
+        return None, f"{path}/0"
+    _, slot, table = max(found, key=lambda f: f[0])
+    return table.drop("version"), f"{path}/{1 - slot}"
 
 
-def _write_version(df: DataFrame, path: str, version: int) -> None:
-    (df.withColumn("version", F.lit(version)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(path))
+def _write_version(df: DataFrame, folder: str, version: int) -> DataFrame:
+    df.withColumn("version", F.lit(version)).write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.parquet(folder).drop("version")
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, tables: StreamTables,
-                  tag_names: DataFrame, gateway_names: DataFrame, known_devices: DataFrame) -> None:
-    """The ingest of one micro-batch; safe to run again for the same ``batch_id``."""
+                  tag_names: DataFrame, gateway_names: DataFrame, known_devices: DataFrame,
+                  backend: str = "both") -> None:
+    """The ingest of one micro-batch; safe to run again for the same ``batch_id``.
+
+    The batch is parsed once, into a staging folder that the next batch reuses,
+    and every enabled sink reads it from there.
+    """
     if batch.isEmpty():
         return
     run = Ingest(spark=spark, messages=batch, tag_names=tag_names, gateway_names=gateway_names,
-                 known_devices=known_devices, workdir=tables.path(f"_staged/batch={batch_id}"))
-    (run.measurements().withColumn("ts_date", F.to_date("ts")).withColumn("batch_id", F.lit(str(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ts_date", "batch_id").parquet(tables.path("measurements")))
+                 known_devices=known_devices, workdir=tables.path("_staged"))
     write_by_batch(run.rejects(), tables.path("rejects"), batch_id)
-    write_by_batch(pts.timeseries_points(run.readings()), tables.path("points"), batch_id)
     counts = run.outcome_rows().groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
     write_by_batch(counts, tables.path("outcomes"), batch_id)
-
+    if backend in ("both", "influxdb"):
+        write_by_batch(pts.timeseries_points(run.readings()), tables.path("points"), batch_id)
+    if backend not in ("both", "mariadb"):
+        return
+    append_measurements(run.measurements(), tables.path("measurements"), batch_id)
     activity = devices.pair_activity(devices.stored_readings(run.accepted()))
-    earlier = latest_version(spark, tables.path("activity"), before=batch_id)
+    earlier, free = newest_version(spark, tables.path("activity"), before=batch_id)
     if earlier is not None:
         activity = devices.merge_activity(earlier, activity)
-    _write_version(activity, tables.path("activity"), batch_id)
-    merged = latest_version(spark, tables.path("activity"))
-    if merged is None:
-        return
-    _write_version(devices.upsert_registry(known_devices, merged), tables.path("devices"), batch_id)
+    merged = _write_version(activity, free, batch_id)
+    _, free = newest_version(spark, tables.path("devices"), before=batch_id)
+    _write_version(devices.upsert_registry(known_devices, merged), free, batch_id)
 
 
 def start_stream_ingest(spark: SparkSession, log_path: str, tag_names: DataFrame, gateway_names: DataFrame,
                         known_devices: DataFrame | None, out_dir: str, checkpoint: str,
                         available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Starts the continuous ingest; with ``available_now`` it stops once the log is consumed."""
+                        max_files_per_trigger: int | None = None, backend: str = "both") -> StreamingQuery:
+    """Starts the continuous ingest; with ``available_now`` it stops once the log is consumed.
+
+    ``backend`` names the sinks: ``mariadb`` for the measurement table and the
+    registry, ``influxdb`` for the points, or ``both``.
+    """
+    if backend not in BACKENDS:
+        raise ValueError(f"backend must be one of {BACKENDS}")
     tables = StreamTables(out_dir)
     known = known_devices if known_devices is not None else spark.createDataFrame([], DEVICES)
     stream = stream_log(spark, log_path, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, bid: process_batch(spark, df, bid, tables, tag_names, gateway_names, known))
+        lambda df, bid: process_batch(spark, df, bid, tables, tag_names, gateway_names, known, backend))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorlake.operators import conform, messages, readings as rd
+from sensorlake.operators.messages import fence
 from sensorlake.operators.rollup import hourly_rollup_of
 from sensorlake.schemas import MEASUREMENT_COLUMNS
 
@@ -14,15 +15,6 @@ from sensorlake.schemas import MEASUREMENT_COLUMNS
 DEFAULT_MAX_CLOCK_AHEAD = "1 hour"
 
 
-def fence(df: DataFrame) -> DataFrame:
-    """Re-emits the rows through a one-element generator.
-
-    Predicates on the result are evaluated here rather than pushed below, so
-    the optimizer never copies the payload parser into a filter.
-    """
-    return df.select(F.inline(F.array(F.struct(*df.columns))))
-
-
 def _overwrite_sink(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)

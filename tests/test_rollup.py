@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import maintenance as M
 from sensorlake.operators import rollup as R
-from sensorlake.operators.calculated import latest_measurements, latest_per_device, measurements_calculated
+from sensorlake.operators.calculated import latest_measurements, latest_per_device
 from sensorlake.schemas import DEVICES, HOURLY, MEASUREMENTS
 
 UTC = dt.timezone.utc
@@ -64,9 +64,8 @@ def test_latest_views_reproduce_tag_join(spark):
             _m(4, _t(1, 0, 7), device=20), _m(5, _t(1, 0, 7), device=21)]
     meas = spark.createDataFrame(rows, MEASUREMENTS)
     reg = _tags(spark)
-    calc = measurements_calculated(meas, reg)
-    assert sorted(r.id for r in latest_measurements(calc, meas, reg).collect()) == [1, 2, 3, 4, 4, 5, 5]
-    assert sorted(r.id for r in latest_per_device(calc).collect()) == [2, 3, 4, 5]
+    assert sorted(r.id for r in latest_measurements(meas, reg).collect()) == [1, 2, 3, 4, 4, 5, 5]
+    assert sorted(r.id for r in latest_per_device(meas, reg).collect()) == [2, 3, 4, 5]
 
 
 def _hourly_row(spark, device, hour):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 import os
 
-from sensorlake.plans import batch
+from sensorlake.plans import batch, maintenance
 from sensorlake.plans import queries as Q
 from sensorlake.plans.sinks import read_measurements
 
@@ -18,7 +18,7 @@ def test_backend_selection(spark, small):
     run = Q.ingest_run(spark, small, "sink-test")
     points_only = batch.run_batch_ingest(run, f"{run.workdir}/points_only", backend="influxdb")
     assert not os.path.exists(points_only.measurements) and os.path.exists(points_only.points)
-    counts = {r.sink: r.rows for r in batch.sink_counts(spark, points_only, "influxdb").collect()}
+    counts = {r.sink: r.rows for r in batch.sink_counts(None, spark.read.parquet(points_only.points)).collect()}
     assert counts == {"points": Q.timeseries_points(spark, small).count()}
     table_only = batch.run_batch_ingest(run, f"{run.workdir}/table_only", backend="mariadb")
     assert os.path.exists(table_only.measurements) and not os.path.exists(table_only.points)
@@ -39,3 +39,36 @@ def test_rerun_leaves_tables_unchanged(spark, small):
 def test_retried_batch_replaces_its_rows(spark, small):
     appended = Q.measurements_append(spark, small)
     assert _rows(appended) == _rows(Q.storage_conform(spark, small))
+
+
+def test_queries_with_one_output_store_nothing(spark, small, tmp_path):
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
+    try:
+        for query in (Q.dew_point, Q.event_time, Q.payload_validate, Q.ingest_outcomes, Q.ingest_rates):
+            assert query(spark, small).count() > 0
+        assert not list(tmp_path.rglob("*.parquet"))
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
+
+
+def test_stream_writes_only_enabled_sinks(spark, small):
+    rows = {"table": Q.storage_conform(spark, small).count(), "points": Q.timeseries_points(spark, small).count()}
+    for backend, sinks in (("both", ("table", "points")), ("mariadb", ("table",)), ("influxdb", ("points",))):
+        assert {r.sink: r.rows for r in Q.sink_fanout(spark, small, backend).collect()} == {s: rows[s] for s in sinks}
+    empty = spark.createDataFrame([], "id int")
+    assert [tuple(r) for r in batch.sink_counts(empty, None).collect()] == [("table", 0)]
+
+
+def test_retention_drops_dates_and_rewrites_the_boundary(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "1970-01-02 00:00:00"), (2, "2023-06-09 12:00:00"), (3, "2023-06-10 11:59:59"),
+                                  (4, "2023-06-10 12:00:00"), (5, "2025-06-01 00:00:00")], "id int, t string")
+    name = f"retention_{os.getpid()}"
+    maintenance.create_dated_table(rows.selectExpr("id", "cast(t as timestamp) ts"), name, str(tmp_path / "raw"))
+    kept = next((tmp_path / "raw" / "ts_date=2025-06-01").glob("*.parquet"))
+    maintenance.expire_dates(spark, name, "2025-06-09 12:00:00", 730)
+    assert sorted(r.id for r in spark.table(name).collect()) == [2, 3, 4, 5]
+    maintenance.expire_dates(spark, name, "2025-06-09 12:00:00", 729)
+    assert sorted(r.id for r in spark.table(name).collect()) == [4, 5]
+    maintenance.expire_dates(spark, name, "2025-06-09 12:00:01", 729)
+    assert [r.id for r in spark.table(name).collect()] == [5] and kept.exists()

@@ -45,7 +45,7 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, small):
     out, ck = tempfile.mkdtemp(prefix="stream-out-"), tempfile.mkdtemp(prefix="stream-ck-")
     args = (spark, log, read_table(spark, small, "tag_names"), read_table(spark, small, "gateway_names"),
             read_table(spark, small, "known_devices"), out, ck)
-    first = S.start_stream_ingest(*args, available_now=True, max_files_per_trigger=2)
+    first = S.start_stream_ingest(*args, available_now=True, max_files_per_trigger=1)
     first.awaitTermination()
     tables = S.StreamTables(out)
     assert _multiset(tables.measurements(spark)) == _multiset(Q.storage_conform(spark, small))
@@ -56,10 +56,22 @@ def test_stream_ingest_equals_batch_and_survives_restart(spark, small):
     cols = ["id", "device_id", "device_name", "gateway_id", "gateway_name", "first_seen", "last_seen"]
     assert _multiset(tables.registry(spark).select(*cols)) == _multiset(Q.device_registry(spark, small).select(*cols))
     assert _multiset(tables.rejects(spark)) == _multiset(Q.ingest_rejects(spark, small))
+    assert sorted(os.listdir(tables.path("devices"))) == sorted(os.listdir(tables.path("activity"))) == ["0", "1"]
     assert _multiset(tables.outcomes(spark)) == _multiset(Q.ingest_outcomes(spark, small))
     assert _multiset(tables.points(spark).select("msg_id")) == _multiset(Q.timeseries_points(spark, small).select("msg_id"))
 
 
+def test_repeated_batch_leaves_the_same_registry(spark, small):
+    """A batch that ran before a failure runs again, also when its version of the registry was already written."""
+    tables = S.StreamTables(tempfile.mkdtemp(prefix="stream-out-"))
+    log = read_table(spark, small, "gateway_messages")
+    names = [read_table(spark, small, t) for t in ("tag_names", "gateway_names", "known_devices")]
+    for batch_id in (0, 1, 1, 2, 2):
+        S.process_batch(spark, log.where(f"pmod(msg_id, 3) = {batch_id}"), batch_id, tables, *names)
+    assert _multiset(tables.registry(spark)) == _multiset(Q.device_registry(spark, small).select(*tables.registry(spark).columns))
+    assert _multiset(tables.measurements(spark)) == _multiset(Q.storage_conform(spark, small))
+
+
 def test_stream_monitors_equal_batch(spark, small):
     assert _multiset(Q.stream_outcomes(spark, small)) == _multiset(Q.ingest_outcomes(spark, small))
     assert _multiset(Q.stream_ingest_rates(spark, small)) == _multiset(Q.ingest_rates(spark, small))
