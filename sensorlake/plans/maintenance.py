@@ -17,6 +17,7 @@ from sensorlake.operators import maintenance as M
 from sensorlake.operators.rollup import hourly_rollup_of
 from sensorlake.plans.sinks import by_date
 from sensorlake.schemas import HOURLY_COLUMNS, MEASUREMENT_COLUMNS
+from sensorlake.session import fresh_workspace
 from sensorlake.sources.tables import read_written
 
 
@@ -88,6 +89,10 @@ def expire_dates(spark: SparkSession, name: str, as_of: dt.datetime | str | None
         if left.isEmpty():
             gone.append(boundary)
         else:
-            left.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(name)
+            # Stored first, as a table cannot be overwritten with rows that are still read from it.
+            staged = f"{fresh_workspace(spark, 'boundary')}/rows"
+            left.drop("ts_date").write.parquet(staged)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (ts_date = DATE'{boundary}') SELECT * FROM {{rows}}",
+                      rows=spark.read.parquet(staged))
     if gone:
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS " + ", ".join(f"PARTITION (ts_date = DATE'{d}')" for d in gone))

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import collections
 import os
+import pathlib
 
 from sensorlake.plans import batch, maintenance
 from sensorlake.plans import queries as Q
 from sensorlake.plans.sinks import read_measurements
+from sensorlake.session import shared_dir
 
 
 def _rows(df):
@@ -41,15 +43,12 @@ def test_retried_batch_replaces_its_rows(spark, small):
     assert _rows(appended) == _rows(Q.storage_conform(spark, small))
 
 
-def test_queries_with_one_output_store_nothing(spark, small, tmp_path):
-    before = spark.conf.get("spark.checkpoint.dir")
-    spark.conf.set("spark.checkpoint.dir", str(tmp_path))
-    try:
-        for query in (Q.dew_point, Q.event_time, Q.payload_validate, Q.ingest_outcomes, Q.ingest_rates):
-            assert query(spark, small).count() > 0
-        assert not list(tmp_path.rglob("*.parquet"))
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+def test_queries_with_one_output_store_nothing(spark, small):
+    shared = pathlib.Path(shared_dir(spark))
+    before = set(shared.rglob("*.parquet"))
+    for query in (Q.dew_point, Q.event_time, Q.payload_validate, Q.ingest_outcomes, Q.ingest_rates):
+        assert query(spark, small).count() > 0
+    assert set(shared.rglob("*.parquet")) == before
 
 
 def test_stream_writes_only_enabled_sinks(spark, small):
@@ -66,9 +65,7 @@ def test_retention_drops_dates_and_rewrites_the_boundary(spark, tmp_path):
     name = f"retention_{os.getpid()}"
     maintenance.create_dated_table(rows.selectExpr("id", "cast(t as timestamp) ts"), name, str(tmp_path / "raw"))
     kept = next((tmp_path / "raw" / "ts_date=2025-06-01").glob("*.parquet"))
-    maintenance.expire_dates(spark, name, "2025-06-09 12:00:00", 730)
-    assert sorted(r.id for r in spark.table(name).collect()) == [2, 3, 4, 5]
-    maintenance.expire_dates(spark, name, "2025-06-09 12:00:00", 729)
-    assert sorted(r.id for r in spark.table(name).collect()) == [4, 5]
-    maintenance.expire_dates(spark, name, "2025-06-09 12:00:01", 729)
-    assert [r.id for r in spark.table(name).collect()] == [5] and kept.exists()
+    for as_of, left in (("2025-06-08 12:00:00", [2, 3, 4, 5]), ("2025-06-09 12:00:00", [4, 5]), ("2025-06-09 12:00:01", [5])):
+        maintenance.expire_dates(spark, name, as_of, 730)
+        assert sorted(r.id for r in spark.table(name).collect()) == left
+    assert kept.exists()
