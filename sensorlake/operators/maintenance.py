@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.rollup import (DEFAULT_AS_OF, hour_start, hourly_rollup, hourly_rollup_of,
-                                         pending_rows)
+from sensorlake.operators.rollup import DEFAULT_AS_OF, hour_start, hourly_rollup_of, pending_rows
 from sensorlake.schemas import HOURLY_COLUMNS, HOURLY_KEY, MEASUREMENT_COLUMNS
 
 DEFAULT_RAW_RETENTION_DAYS = 730
