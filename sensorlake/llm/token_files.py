@@ -22,14 +22,22 @@ BLOCK_IDS = 1 << 20
 BLOCKS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: printable bytes for themselves, then from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    hidden = [b for b in range(256) if b not in shown]
+    return {b: chr(256 + n) for n, b in enumerate(hidden)}
+
+
 class CachedEncoder:
-    """Encodes texts as ``Tokenizer.encode`` does, calling it once for each distinct word.
+    """Encodes texts as ``Tokenizer.encode`` does, merging each distinct word once.
 
     The byte-level split starts a pre-token at every single space before a
     visible character, and ends one after every run of letters. Texts are cut at
     those spaces, and new pieces after their leading letters; the parts encode
-    independently. Caches start anew beyond ``limit`` pieces. Texts that spell
-    out a special token are encoded whole.
+    independently, and words of letters go straight to the merge step. Caches
+    start anew beyond ``limit`` pieces. Texts that spell out a special token are
+    encoded whole.
     """
 
     LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
@@ -39,55 +47,48 @@ class CachedEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
         self.limit = limit
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.size = max(vocabulary.values()) + 1
-        self.starts = np.zeros(self.size, bool)
-        self.starts[[i for t, i in vocabulary.items() if t.startswith("Ġ")]] = True
+        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
+        self.codes = [i.to_bytes(4, "little") for i in range(self.size)]
+        self.letters = byte_letters()
         self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def learn(self, pieces: list[str]) -> None:
-        """Encodes pieces that follow a space.
-
-        Their new words go to the tokenizer many at a time. There, each word starts at
-        an id whose token starts with a space; where the count of such ids is not the
-        count of words, they are encoded one by one.
-        """
-        cut = [self.LETTERS.match(p).end() for p in pieces]
-        heads = [p[:n] for p, n in zip(pieces, cut)]
-        new = list({h for h in heads if h and h not in self.words})
-        for low in range(0, len(new), 1000):
-            some = new[low:low + 1000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
-            at = np.flatnonzero(self.starts[ids])
-            if len(at) == len(some) and at[0] == 0:
-                data, ends = ids.tobytes(), [*(4 * at[1:]).tolist(), 4 * len(ids)]
-                self.words.update(zip(some, map(data.__getitem__, map(slice, [0, *ends], ends))))
-            else:
-                self.words.update((w, self.whole(" " + w)) for w in some)
-        for piece, head, n in zip(pieces, heads, cut):
-            rest = piece[n:]
-            if not head:
+        return b"".join(map(self.codes.__getitem__, self.tokenizer.encode(text, add_special_tokens=False).ids))
+
+    def word(self, letters: str) -> bytes:
+        """Ids of a run of letters after a space."""
+        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
+        return b"".join([self.codes[t.id] for t in self.merges.tokenize(self.letters[0x20] + spelt)])
+
+    def learn(self, pieces: set[str]) -> None:
+        """Encodes pieces that follow a space."""
+        parts = self.parts
+        for piece in pieces:
+            head = piece if piece.isalpha() else self.LETTERS.match(piece)[0]
+            if not head.isalpha():
                 self.pieces[piece] = self.whole(" " + piece)
-            elif not rest:
-                self.pieces[piece] = self.words[head]
-            else:
-                tail = self.words.get("\0" + rest)
+                continue
+            ids = parts.get(head)
+            if ids is None:
+                ids = parts[head] = self.word(head)
+            rest = piece[len(head):]
+            if rest:
+                tail = parts.get(rest)
                 if tail is None:
-                    tail = self.words["\0" + rest] = self.whole(rest)
-                self.pieces[piece] = self.words[head] + tail
+                    tail = parts[rest] = self.whole(rest)
+                ids += tail
+            self.pieces[piece] = ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > self.limit:
-            self.pieces, self.words = {}, {}
+            self.pieces, self.parts = {}, {}
         split = [self.split(t) for t in texts]
-        self.learn(list(set().union(*(rest for _, rest in split)).difference(self.pieces)))
+        self.learn(set().union(*(rest for _, rest in split)).difference(self.pieces))
         return [self.whole(first) + b"".join(map(self.pieces.__getitem__, rest)) for first, rest in split]
 
     def split(self, text: str) -> tuple[str, list[str]]:

@@ -19,7 +19,8 @@ from sensorlake.llm.token_files import read_documents, write_and_read_tokens, wr
 # Made-up texts with unusual spaces, marks, cases and special tokens.
 ODD = [None, "", " ", "  a", "a ", "a  b", "a\n b", " \n b", "a\n\n  b\tc", "x<|startoftext|>y <|endoftext|>", "ΑΣ ΟΔΟΣ Σ", "é é ñ",
        "12 3,4 5.6", "全角 テスト 日本", "\x1c a\x1db", "\x85 b", "İstanbul", "don't I'll 's", "a" * 700, "ab " * 50, "🎉🎉 x🎉",
-       "&&& #### ---- ...", "\r\n a \r\n", "ǅ ß ŉ", "a b", "a b"]
+       "&&& #### ---- ...", "\r\n a \r\n", "ǅ ß ŉ", "x a²3 a²b ½5 Ⅷa aⅷ5 ٣a", "a \xad b\x00c \x7f",
+       "a b", "a b"]
 
 
 def file(name: str) -> str:
