@@ -13,8 +13,8 @@ import zlib
 import numpy as np
 
 HEADER = struct.Struct("<4sIQIII")
-MAGIC = b"TID1"
-BASE = 1 << 22  # weight of the order-0 distribution
+MAGIC = b"TID2"
+BASE = 1 << 20  # weight of the order-0 distribution; vocabularies are smaller
 WORD = np.uint64(32)  # bits written at once
 EDGE = np.uint64(1 << 32)
 SLOTS = 1 << 18
@@ -42,16 +42,23 @@ class Model:
         self.refresh()
 
     def refresh(self) -> None:
-        for ids in self.waiting:
-            self.counts += np.bincount(ids, minlength=len(self.counts))
+        if self.waiting:
+            self.counts += np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
         self.waiting = []
         steps = np.concatenate([[0.0], np.cumsum(self.counts)])
         n = len(self.counts)
         self.edges = (steps * ((BASE - n) / steps[-1])).astype(np.int64) + np.arange(n + 1)
         self.edges[-1] = BASE
+        self.owners = None
         self.odds = np.minimum(BASE * self.hits / self.misses, BASE * 64).astype(np.int64)
         self.due = self.seen + max(self.seen // 4, 4 * len(self.before[0]))
 
+    def owner(self, points: np.ndarray) -> np.ndarray:
+        """The ids whose shares of the order-0 distribution hold ``points``."""
+        if self.owners is None:
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.edges))
+        return self.owners[points]
+
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For every lane, the ids guessed by orders 1 and 2 and their weights."""
         if self.seen >= self.due:
@@ -150,7 +157,7 @@ def decode_ids(block: bytes) -> np.ndarray:
         is_two = (t < end_two) & (t >= model.edges[two] + a * (two > one))
         x = np.where(is_one, one, two)
         rest = np.flatnonzero(~(is_one | is_two))
-        x[rest] = np.searchsorted(model.edges, plain[rest], "right") - 1
+        x[rest] = model.owner(plain[rest])
         start = model.edges[x] + a * (x > one) + b * (x > two)
         share = model.edges[x + 1] - model.edges[x] + a * (x == one) + b * (x == two)
         low += unit * start.astype(U)

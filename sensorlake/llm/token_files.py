@@ -54,7 +54,7 @@ class CachedEncoder:
         self.codes = [i.to_bytes(4, "little") for i in range(self.size)]
         self.letters = byte_letters()
         self.pieces: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
         return b"".join(map(self.codes.__getitem__, self.tokenizer.encode(text, add_special_tokens=False).ids))
@@ -66,27 +66,26 @@ class CachedEncoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Encodes pieces that follow a space."""
-        parts = self.parts
+        known, tails = self.pieces, self.tails
         for piece in pieces:
             head = piece if piece.isalpha() else self.LETTERS.match(piece)[0]
             if not head.isalpha():
-                self.pieces[piece] = self.whole(" " + piece)
+                known[piece] = self.whole(" " + piece)
                 continue
-            ids = parts.get(head)
+            ids = known.get(head)
             if ids is None:
-                ids = parts[head] = self.word(head)
-            rest = piece[len(head):]
-            if rest:
-                tail = parts.get(rest)
+                ids = known[head] = self.word(head)
+            if len(head) < len(piece):
+                rest = piece[len(head):]
+                tail = tails.get(rest)
                 if tail is None:
-                    tail = parts[rest] = self.whole(rest)
-                ids += tail
-            self.pieces[piece] = ids
+                    tail = tails[rest] = self.whole(rest)
+                known[piece] = ids + tail
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) > self.limit:
-            self.pieces, self.parts = {}, {}
+            self.pieces, self.tails = {}, {}
         split = [self.split(t) for t in texts]
         self.learn(set().union(*(rest for _, rest in split)).difference(self.pieces))
         return [self.whole(first) + b"".join(map(self.pieces.__getitem__, rest)) for first, rest in split]
