@@ -58,10 +58,10 @@ def signature_distance(a: Column, b: Column) -> Column:
     return total
 
 
-def document_lines(documents: DataFrame, min_length: int) -> DataFrame:
-    """Every line of at least ``min_length`` characters, with its document and position."""
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its document and position."""
     return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .where(F.length("line") >= min_length))
+            .where(F.col("line").rlike(r"\S")))
 
 
 def near_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -89,14 +89,15 @@ def repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20, m
     than ``min_copies`` times, near copies counted together with the lines that
     they resemble, stay.
 
-    Lines under ``min_length`` characters stay. Null texts have no lines.
+    Lines under ``min_length`` characters repeat only equal ones, as few edits
+    make one short line of another. Blank lines stay. Null texts have no lines.
     """
-    lines = document_lines(documents, min_length)
+    lines = document_lines(documents)
     distinct = stored(lines.groupBy("line").agg(
         F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
         .select(F.xxhash64("line").alias("id"), "line", "first", "copies", signature(F.col("line")).alias("sig")), "lines")
     facts = distinct.select("id", "first", "copies")
-    near = near_lines(distinct, edits)
+    near = near_lines(distinct.where(F.length("line") >= min_length), edits)
     both = near.union(near.select("other", "id"))
     around = (both.join(facts.select("id", F.col("first").alias("mine")), "id")
               .join(facts.select(F.col("id").alias("other"), "first", F.col("copies").alias("more")), "other")

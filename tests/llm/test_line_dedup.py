@@ -36,14 +36,12 @@ def test_matches_pairwise_distances(texts, edits):
     documents = ["\n".join(lines[i:i + 3]) for i in range(0, 90, 3)]
     seen, gone, firsts = {}, set(), []
     for i, line in enumerate(lines):
-        if len(line) < 20:
-            continue
         if line in seen:
             gone.add((i // 3, i % 3))
             continue
         seen[line] = i
         firsts.append(line)
-    late = {b for n, b in enumerate(firsts) if any(distance(a, b) <= edits for a in firsts[:n])}
+    late = {b for n, b in enumerate(firsts) if len(b) >= 20 and any(len(a) >= 20 and distance(a, b) <= edits for a in firsts[:n])}
     gone |= {(i // 3, i % 3) for i, line in enumerate(lines) if line in late}
     found = {tuple(r) for r in repeated_lines(texts(*documents), edits).collect()}
     assert found == gone
@@ -53,9 +51,14 @@ def test_first_copy_stays_and_emptied_documents_go(texts):
     line, other = "a line that is long enough to count", "something else that is long enough"
     documents = texts(f"{line}\n{other}", line, None, "", f"short\n{line}", "short\nshort")
     kept = {r.doc_id: (r.text, r.n_chars) for r in drop_repeated_lines(documents).collect()}
-    assert kept == {0: (f"{line}\n{other}", 70), 2: (None, 0), 3: ("", 0), 4: ("short", 5), 5: ("short\nshort", 11)}
+    assert kept == {0: (f"{line}\n{other}", 70), 2: (None, 0), 3: ("", 0), 4: ("short", 5)}
     assert {r.doc_id: (r.n_lines, r.removed) for r in count_repeated_lines(documents).collect()} == {
-        0: (2, []), 1: (1, [0]), 2: (0, []), 3: (1, []), 4: (2, [1]), 5: (2, [])}
+        0: (2, []), 1: (1, [0]), 2: (0, []), 3: (1, []), 4: (2, [1]), 5: (2, [0, 1])}
+
+
+def test_short_lines_repeat_only_equal_ones(texts):
+    documents = texts("Read on.\n\n \t\nan unrelated line of some length", "Read on.\n\n \t\nRead in.")
+    assert {tuple(r) for r in repeated_lines(documents).collect()} == {(1, 0)}
 
 
 def test_rare_repeats_can_stay(texts):
