@@ -8,10 +8,27 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import bind, stored, words
 
 # Units that may follow a number, lower case.
-UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "ft", "mile", "miles", "g", "kg", "mg", "lb", "lbs", "pounds",
-         "s", "sec", "seconds", "min", "minutes", "h", "hours", "days", "weeks", "months", "years", "l", "ml", "liters",
-         "litres", "dollars", "euros", "cents", "percent", "degrees", "kmh", "mph", "w", "kw", "v", "hz"]
+UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "ft", "yard", "yards", "mile", "miles", "g", "kg", "mg",
+         "lb", "lbs", "pound", "pounds", "ounce", "ounces", "oz", "s", "sec", "second", "seconds", "min", "minute", "minutes",
+         "h", "hr", "hrs", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years", "l", "ml",
+         "liter", "liters", "litre", "litres", "gallon", "gallons", "dollar", "dollars", "euro", "euros", "cent", "cents",
+         "percent", "degree", "degrees", "kmh", "mph", "w", "kw", "v", "hz", "watt", "watts", "kilowatt", "kilowatts",
+         "volt", "volts", "hertz", "ton", "tons", "tonne", "tonnes",
+         *[f"{size}{unit}{end}" for size in ("milli", "centi", "kilo") for unit in ("meter", "metre", "gram", "liter", "litre")
+           for end in ("", "s")], "meter", "meters", "metre", "metres", "gram", "grams"]
 WINDOW = 8
+# A run of capitalised words, a run of numbers, or a word.
+TOKENS = r"\p{Lu}\p{L}*(?:[\s'’-]+\p{Lu}\p{L}*)*|\p{N}+(?:[\s.,:/-]\p{N}+)*|\p{L}+"
+
+
+def tokens_of(text: Column) -> Column:
+    """Words of a text, with neighbouring capitalised words, and neighbouring numbers, as one token."""
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(TOKENS), F.lit(0))
+
+
+def readings(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, ``reading`` and ``tokens`` of every text as written."""
+    return texts.select(key, F.posexplode(F.array(tokens_of(F.col("text")))).alias("reading", "tokens"))
 
 
 def template(tokens: Column) -> Column:
@@ -20,8 +37,8 @@ def template(tokens: Column) -> Column:
         def one(t: Column, i: Column) -> Column:
             first, before = F.substring(t, 1, 1), F.substring(F.get(all_tokens, i - 1), 1, 1)
             return (F.when(first.between("0", "9"), F.lit("<number>"))
-                    .when(F.lower(first) != first, F.lit("<name>"))
                     .when((i > 0) & before.between("0", "9") & F.lower(t).isin(UNITS), F.lit("<unit>"))
+                    .when(F.lower(first) != first, F.lit("<name>"))
                     .otherwise(t))
         return F.transform(all_tokens, one)
     return bind(tokens, typed)
@@ -41,57 +58,77 @@ def template_windows(tokens: Column) -> Column:
     return bind(hashes, lambda a: F.slice(a, F.lit(1), F.greatest(F.size(a) - WINDOW + 1, F.lit(0))))
 
 
+def slots(item: Column, doc: Column, hits: Column, main: Column) -> Column:
+    """Placeholders of an item that lie in a window found, with their values in both texts.
+
+    Where windows found at several offsets hold a placeholder, the one nearest to the offset ``main`` counts.
+    """
+    def plain(value: Column) -> Column:
+        return F.regexp_replace(value, r"[\s'’-]+", " ")
+
+    def slot(kind: Column, j: Column) -> Column:
+        around = F.filter(hits, lambda h: (h["at"] <= j) & (j < h["at"] + WINDOW))
+        offset = F.array_min(F.transform(around, lambda h: F.struct(F.abs(h["offset"] - main), h["offset"].alias("offset"))))["offset"]
+        return F.when(kind.isin("<number>", "<name>", "<unit>"), F.struct(
+            kind.alias("kind"), ((j == 0) | (j == F.size(item) - 1)).alias("edge"),
+            plain(F.get(item, j)).alias("a"), plain(F.get(doc, j + offset)).alias("b")))
+
+    return F.filter(F.transform(template(item), slot), lambda x: x["b"].isNotNull())
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
-    Both texts become templates. Windows of 8 template tokens are joined by
-    hash; an item counts as found where at least ``min_share`` of its windows
-    occur in the document at one offset, and where its slots are filled
-    consistently there: equal values of the item stand for equal values in the
-    document, and different ones for different ones.
+    Both texts become templates, in which a run of names or of numbers is one
+    token. Windows of 8 template tokens are joined by hash; an item counts as
+    found where the windows found in one stretch of the document cover at least
+    ``min_share`` of its tokens, so words may be added or left out between them,
+    and where names and numbers are filled in consistently there: equal values of
+    the item stand for equal values in the document, and different ones for
+    different ones. The item's first and last token are not held to that, as
+    they may run on into names beside the item.
 
-    Items of fewer than 8 words and null or empty texts match nothing. Repeated
+    Items of fewer than 8 tokens and null or empty texts match nothing. Repeated
     items are compared once for each ``item_id``. Columns: ``doc_id``,
     ``item_id``, ``first_word`` (where the item starts in the document),
-    ``share`` (of its windows found) and ``changed`` (a slot value differs).
+    ``share`` (of its tokens found) and ``changed`` (a slot value differs).
 
     The windows of the benchmark are stored first, so Spark broadcasts them
     only when their real size is under its threshold.
     """
-    items = stored(benchmark.select("item_id", words(F.col("text")).alias("item_words")).where(
-        F.size("item_words") >= WINDOW).distinct(), "benchmark-items")
-    windows = stored(items.select("item_id", F.posexplode(template_windows(F.col("item_words"))).alias("at", "hash")),
-                     "benchmark-windows")
-    known = stored(windows.select("hash").distinct(), "benchmark-hashes")
-    hits = (documents.select("doc_id", F.posexplode(template_windows(words(F.col("text")))).alias("pos", "hash"))
-            .join(known, "hash", "left_semi"))
-    places = (hits.join(windows, "hash").groupBy("doc_id", "item_id", (F.col("pos") - F.col("at")).alias("first_word"))
-              .agg(F.count(F.lit(1)).alias("found")))
-    sizes = items.select("item_id", "item_words", (F.size("item_words") - WINDOW + 1).alias("n_windows"))
-    likely = (places.join(sizes.select("item_id", "n_windows"), "item_id")
-              .withColumn("share", F.col("found") / F.col("n_windows"))
-              .where(F.col("share") >= min_share).drop("found", "n_windows").distinct())
-    likely = stored(likely, "benchmark-places")
-    placed = (likely.join(documents.select("doc_id", "text"), "doc_id").join(items, "item_id")
-              .withColumn("doc_words", words(F.col("text"))))
-
-    def slots(item: Column, doc: Column, start: Column) -> Column:
-        """Pairs (value in the item, value in the document) where both templates hold the same placeholder."""
-        there = F.transform(item, lambda _, i: F.when(start + i >= 0, F.get(doc, start + i)))
-        both = F.arrays_zip(item.alias("a"), there.alias("b"), template(item).alias("t"), template(there).alias("u"))
-        return F.transform(
-            F.filter(both, lambda x: (x["u"] == x["t"]) & x["t"].isin("<number>", "<name>", "<unit>")),
-            lambda x: F.struct(x["a"], x["b"]))
-
-    def positional(item: Column, doc: Column, start: Column) -> Column:
-        return bind(F.struct(item.alias("i"), doc.alias("d")), lambda s: slots(s["i"], s["d"], start))
-
-    pairs = F.array_distinct(F.col("slots"))
-    consistent = ((F.size(pairs) == F.size(F.array_distinct(F.transform("slots", lambda x: x["a"]))))
-                  & (F.size(pairs) == F.size(F.array_distinct(F.transform("slots", lambda x: x["b"])))))
-    return (placed.withColumn("slots", positional(F.col("item_words"), F.col("doc_words"), F.col("first_word")))
-            .where(consistent)
-            .withColumn("changed", F.exists("slots", lambda x: x["a"] != x["b"]))
+    items = stored(readings(benchmark, "item_id").withColumnRenamed("tokens", "item").where(
+        F.size("item") >= WINDOW).distinct(), "benchmark-items")
+    windows = stored(items.select("item_id", "reading", F.size("item").alias("size"), F.posexplode(
+        template_windows(F.col("item"))).alias("at", "hash")), "benchmark-windows")
+    known = stored(windows.select("reading", "hash").distinct(), "benchmark-hashes")
+    found = (readings(documents, "doc_id")
+             .select("doc_id", "reading", F.posexplode(template_windows(F.col("tokens"))).alias("pos", "hash"))
+             .join(known, ["reading", "hash"], "left_semi").join(windows, ["reading", "hash"])
+             .withColumn("offset", F.col("pos") - F.col("at")))
+    # Stretches overlap by half, so offsets up to an item's length apart always share one.
+    stretch = F.floor(F.col("offset") / F.col("size"))
+    covered = F.array_distinct(F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + WINDOW - 1))))
+    likely = (found.withColumn("stretch", F.explode(F.array(stretch, stretch - 1)))
+              .groupBy("doc_id", "item_id", "reading", "size", "stretch")
+              .agg(F.collect_set(F.struct("at", "offset")).alias("hits"), F.mode("offset", True).alias("main"))
+              .withColumn("share", F.size(covered) / F.col("size")).where(F.col("share") >= min_share))
+    likely = stored(likely.drop("size", "stretch"), "benchmark-places")
+    text = F.when(F.col("reading") == 0, F.col("text")).otherwise(F.lower("text"))
+    placed = (likely.join(documents.select("doc_id", "text"), "doc_id").join(items, ["item_id", "reading"])
+              .withColumn("doc", tokens_of(text)))
+
+    def distinct(field: str) -> Column:
+        return F.size(F.array_distinct(F.transform("held", lambda x: x[field])))
+
+    pairs = F.size(F.array_distinct(F.transform("held", lambda x: F.struct(x["a"], x["b"]))))
+    start = F.greatest(F.array_min("hits")["offset"], F.lit(0))
+    filled = bind(F.struct("item", "doc", "hits", "main"), lambda s: slots(s["item"], s["doc"], s["hits"], s["main"]))
+    return (placed.withColumn("slots", filled)
+            .withColumn("held", F.filter("slots", lambda x: ~x["edge"] & (x["kind"] != "<unit>")))
+            .where((pairs == distinct("a")) & (pairs == distinct("b")))
+            .withColumn("changed", F.exists("slots", lambda x: F.when(x["edge"], ~F.contains(x["b"], x["a"]))
+                                            .otherwise(x["a"] != x["b"])))
+            .withColumn("first_word", F.size(words(F.concat_ws(" ", F.slice("doc", F.lit(1), start)))))
             .groupBy("doc_id", "item_id")
             .agg(F.min("first_word").alias("first_word"), F.max("share").alias("share"),
                  F.min("changed").alias("changed")))

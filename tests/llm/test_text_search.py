@@ -27,6 +27,16 @@ def test_finds_items_with_other_numbers_and_names(spark, texts):
     assert {r.doc_id for r in without_benchmark_items(documents, benchmark).collect()} == {2, 3, 4, 5, 6}
 
 
+def test_finds_items_with_added_words_and_other_units(spark, texts):
+    timed = "The old pump runs for 1 hour and then rests for 2 days before anyone dares to open the heavy door again."
+    benchmark = spark.createDataFrame([(7, ITEM), (8, timed)], "item_id bigint, text string")
+    added = ITEM.replace("pears", "ripe pears").replace("long", "very long")
+    longer = ITEM.replace("Bert", "Maria Garcia Lopez").replace("Anna", "New Neighbour")
+    units = timed.replace("1 hour", "2 hours").replace("2 days", "1 day")
+    found = {(r.doc_id, r.item_id) for r in find_benchmark_items(texts(added, longer, units), benchmark).collect()}
+    assert found == {(0, 7), (1, 7), (2, 8)}
+
+
 def test_every_notice_is_found_at_any_offset(texts):
     rng = random.Random(2)
     rows = [f"{filler(rng, lead)} {text.upper() if lead % 2 else text} {filler(rng, 40)}"
