@@ -27,8 +27,12 @@ def tokens_of(text: Column) -> Column:
 
 
 def readings(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, ``reading`` and ``tokens`` of every text as written."""
-    return texts.select(key, F.posexplode(F.array(tokens_of(F.col("text")))).alias("reading", "tokens"))
+    """``key``, ``reading`` and ``tokens`` of every text: as written (0), and in lower case (1), which has no names.
+
+    The second reading finds passages copied in other letter case.
+    """
+    return texts.select(key, F.posexplode(F.array(
+        tokens_of(F.col("text")), tokens_of(F.lower("text")))).alias("reading", "tokens"))
 
 
 def template(tokens: Column) -> Column:
@@ -79,7 +83,7 @@ def slots(item: Column, doc: Column, hits: Column, main: Column) -> Column:
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
-    Both texts become templates, in which a run of names or of numbers is one
+    Both texts, as written and in lower case, become templates, in which a run of names or of numbers is one
     token. Windows of 8 template tokens are joined by hash; an item counts as
     found where the windows found in one stretch of the document cover at least
     ``min_share`` of its tokens, so words may be added or left out between them,

@@ -37,6 +37,12 @@ def test_finds_items_with_added_words_and_other_units(spark, texts):
     assert found == {(0, 7), (1, 7), (2, 8)}
 
 
+def test_letter_case_hides_no_item(spark, texts):
+    benchmark = spark.createDataFrame([(7, ITEM)], "item_id bigint, text string")
+    found = find_benchmark_items(texts(ITEM.upper(), ITEM.lower(), ITEM.title()), benchmark)
+    assert {r.doc_id for r in found.collect()} == {0, 1, 2}
+
+
 def test_every_notice_is_found_at_any_offset(texts):
     rng = random.Random(2)
     rows = [f"{filler(rng, lead)} {text.upper() if lead % 2 else text} {filler(rng, 40)}"
