@@ -5,11 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.llm.common import bind, stored, word_windows, words
 
+CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
 # Wording of common licence notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -28,11 +31,31 @@ NOTICES = [
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-                     "License."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    *[(name, f"This work is licensed under the GNU {title} General Public License, version {version}.".replace("  ", " "))
+      for name, title, version in [("GPL-2.0", "", "2"), ("AGPL-3.0", "Affero", "3"), ("LGPL-2.1", "Lesser", "2.1"),
+                                   ("LGPL-3.0", "Lesser", "3")]],
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                "or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                 "License, or (at your option) any later version."),
+    *[(name, "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+             f"General Public License as published by the Free Software Foundation; either version {version} of the "
+             "License, or (at your option) any later version.") for name, version in [("LGPL-2.1", "2.1"), ("LGPL-3.0", "3")]],
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, the author has dedicated all copyright and related and neighboring "
+                "rights to this software to the public domain worldwide."),
+    ("CC0-1.0", "To the extent possible under law, the person who associated CC0 with this work has waived all copyright "
+                "and related or neighboring rights to this work."),
+    ("CC0-1.0", "This work is licensed under CC0 1.0 Universal."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(f"CC-{kind}-{version}", text) for kind, title in CC_KINDS.items()
+      for version, area in [("4.0", "International"), ("3.0", "Unported")]
+      for text in (f"Licensed under CC {kind} {version}.",
+                   f"This work is licensed under a Creative Commons {title} {version} {area} License.")],
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 SHINGLE = 5
 WINDOW, STRIDE = 4, 2
@@ -77,7 +100,9 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     bands: a window that holds a whole notice of one shingle collides with
     probability 1 - (3/4)^24 = 0.999, and one inside a longer notice always.
     A match counts where at least ``containment`` of the notice's distinct
-    shingles stand close to the window.
+    shingles stand close to the window. Where notices of several licences match
+    one window, as versions of a licence do, the best contained one counts.
+    Notices of fewer than five words are looked up as they are.
 
     Only windows with one of ``marker_words`` are hashed; a text without any of
     them cannot reach ``containment``. Null and empty texts hold no notice.
@@ -85,6 +110,9 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     ``first_word`` (of the first matching window).
     """
     spark = documents.sparkSession
+    low = F.lower("text")
+    phrases = [(n, re.findall(r"\w+", t.lower())) for n, t in notices if len(re.findall(r"\w+", t)) < SHINGLE]
+    notices = [(n, t) for n, t in notices if len(re.findall(r"\w+", t)) >= SHINGLE]
     markers = marker_words(notices, containment)
     table = spark.createDataFrame([(i, n, t) for i, (n, t) in enumerate(notices)], "notice int, license string, text string")
     table = stored(table.select("notice", "license", F.array_distinct(
@@ -93,7 +121,6 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
                    .select("notice", F.explode(band_keys(F.col("w.grams"))).alias("key")).distinct(), "license-bands")
     reach = max(len(re.findall(r"\w+", t)) for _, t in notices)
 
-    low = F.lower("text")
     has_marker = low.contains(markers[0])
     for m in markers[1:]:
         has_marker = has_marker | low.contains(m)
@@ -114,5 +141,11 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
              .join(bands, "key").dropDuplicates(["doc_id", "at", "notice"])
              .join(table, "notice")
              .withColumn("share", F.size(F.array_intersect("wanted", "around")) / F.size("wanted"))
-             .where(F.col("share") >= containment))
+             .where(F.col("share") >= containment)
+             .withColumn("best", F.max("share").over(Window.partitionBy("doc_id", "at"))).where("share = best")
+             .select("doc_id", "license", "share", "at"))
+    for name, phrase in phrases:
+        around = F.split(low, r"(?<![\p{L}\p{N}])" + r"[^\p{L}\p{N}]+".join(phrase) + r"(?![\p{L}\p{N}])", 2)
+        found = found.union(documents.where(low.contains(max(phrase, key=len))).where(F.size(around) > 1).select(
+            "doc_id", F.lit(name), F.lit(1.0), F.size(words(around[0]))))
     return found.groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.min("at").alias("first_word"))

@@ -56,3 +56,12 @@ def test_part_of_a_notice_is_not_enough(texts):
     mit = NOTICES[1][1].split()
     documents = texts(" ".join(mit[:len(mit) // 2]), " ".join(mit[:int(len(mit) * 0.9)]))
     assert [r.doc_id for r in scan_licenses(documents).collect()] == [1]
+
+
+def test_versions_of_a_licence_are_told_apart(texts):
+    rng = random.Random(3)
+    notices = [(n, t) for n, t in NOTICES if "General Public" in t or "Creative Commons" in t or "reserved" in t]
+    documents = texts(*[f"{filler(rng, 20)} {text} {filler(rng, 20)}" for _, text in notices], "some rights are reserved")
+    assert {"GPL-2.0", "AGPL-3.0", "LGPL-2.1", "CC-BY-3.0", "LicenseRef-All-Rights-Reserved"} <= {n for n, _ in notices}
+    found = {(r.doc_id, r.license) for r in scan_licenses(documents).collect()}
+    assert found == {(i, n) for i, (n, _) in enumerate(notices)}
