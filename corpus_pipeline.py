@@ -25,7 +25,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def no_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that occur 20 times or more, but for the first.
 
-    Rarer repeats stay, so that near copies of whole documents are still alike in the next stage.
+    Rarer repeats stay until near copies of whole documents and benchmark items are found, which takes whole texts.
     """
     return drop_repeated_lines(docs, min_copies=20)
 
@@ -40,13 +40,18 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return without_benchmark_items(docs, load(spark, sf_dir, "benchmark"))
 
 
+def no_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that repeat an earlier one, however rare."""
+    return drop_repeated_lines(docs)
+
+
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with checksums of the ids and of the text decoded from them."""
     return encode_documents(docs, tokenizer_file("word_bpe_49k.json"), ids=True)
 
 
 STAGES = [("languages", known_languages), ("boilerplate", no_boilerplate), ("near copies", no_near_copies),
-          ("benchmarks", no_benchmarks), ("tokens", encoded)]
+          ("benchmarks", no_benchmarks), ("repeated lines", no_repeated_lines), ("tokens", encoded)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
