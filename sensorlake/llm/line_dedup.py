@@ -79,7 +79,7 @@ def near_lines(lines: DataFrame, edits: int) -> DataFrame:
             .where(F.levenshtein("line", "other_line", edits) >= 0).select("id", "other"))
 
 
-def repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20, min_copies: int = 2) -> DataFrame:
+def repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20, min_copies: int = 2) -> DataFrame:
     """``(doc_id, pos)`` of every line that repeats an earlier one; positions count from 0.
 
     Earlier means in a document of smaller ``doc_id``, or higher up in the same
@@ -112,7 +112,7 @@ def repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20, m
             .select("doc_id", "pos"))
 
 
-def count_repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20) -> DataFrame:
+def count_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20) -> DataFrame:
     """Per document: ``n_lines``, ``n_removed`` and ``removed``, the positions of the lines to remove."""
     gone = repeated_lines(documents, edits, min_length).groupBy("doc_id").agg(
         F.sort_array(F.collect_set("pos")).alias("removed"))
@@ -122,7 +122,7 @@ def count_repeated_lines(documents: DataFrame, edits: int = 1, min_length: int =
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def drop_repeated_lines(documents: DataFrame, edits: int = 1, min_length: int = 20, min_copies: int = 2) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20, min_copies: int = 2) -> DataFrame:
     """The documents without their repeated lines; one that loses all its text goes, as earlier ones hold it.
 
     All columns stay; ``n_chars``, where present, is brought up to date.

@@ -61,6 +61,12 @@ def test_short_lines_repeat_only_equal_ones(texts):
     assert {tuple(r) for r in repeated_lines(documents).collect()} == {(1, 0)}
 
 
+def test_lines_with_another_number_or_short_word_are_near_copies(texts):
+    line = "Page 12 of the report was last changed in May"
+    documents = texts(line, line.replace("12", "47"), line.replace("May", "Jul"), line.replace("report", "minutes"))
+    assert {tuple(r) for r in repeated_lines(documents).collect()} == {(1, 0), (2, 0)}
+
+
 def test_rare_repeats_can_stay(texts):
     line = "a line that is long enough to count"
     assert repeated_lines(texts(line, line, line), min_copies=4).count() == 0
