@@ -53,25 +53,19 @@ def device_silence(readings: DataFrame, known_devices: DataFrame, interval: str
                    as_of: dt.datetime = DEFAULT_SILENCE_AS_OF) -> DataFrame:
     """Stretches longer than ``interval`` in which no gateway heard a sensor.
 
-    ``silent_until`` is null for a stretch that lasts until ``as_of``. Contacts are
-    compared within each day first; only a day's first and last contacts and its
-    long gaps are then ordered over a sensor's whole history.
+    ``silent_until`` is null for a stretch that lasts until ``as_of``. Time is cut
+    into slots as long as ``interval``. No silence fits between two contacts of one
+    slot, so each slot is first reduced to its first and last contact, and only
+    those are ordered over a sensor's whole history.
     """
     contacts = readings.select(normalize_mac(F.col("device_id")).alias("tag"), contact_time().alias("t")).union(
         known_devices.select(normalize_mac(F.col("device_id")), "last_seen"))
-    day = Window.partitionBy("tag", F.to_date("t")).orderBy("t")
-    long = F.col("t") > F.col("before") + F.expr(f"INTERVAL {interval}")
-    edges = (contacts.withColumns({"before": F.lag("t").over(day), "after": F.lead("t").over(day)})
-             .where(F.col("before").isNull() | F.col("after").isNull() | long))
-    # Of equal times, the one that opens its day comes first.
-    whole = Window.partitionBy("tag").orderBy("t", F.col("before").asc_nulls_first())
-    ordered = edges.select("tag", "t", F.coalesce("before", F.lag("t").over(whole)).alias("before"),
-                           F.lead("t").over(whole).alias("after"))
-    end = F.lit(as_of).cast("timestamp")
-    stretches = F.array(
-        F.struct(F.col("before").alias("silent_from"), F.col("t").alias("silent_until"), F.col("t").alias("end")),
-        F.struct(F.when(F.col("after").isNull(), F.col("t")).alias("silent_from"),
-                 F.lit(None).cast("timestamp").alias("silent_until"), end.alias("end")))
-    return (ordered.select("tag", F.inline(stretches))
-            .where(F.col("end") > F.col("silent_from") + F.expr(f"INTERVAL {interval}"))
-            .select("tag", "silent_from", "silent_until", seconds_between(F.col("silent_from"), F.col("end")).alias("seconds")))
+    length = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {interval}"))
+    moment = F.unix_micros("t")
+    slots = contacts.groupBy("tag", (moment - F.pmod(moment, length)).alias("slot")).agg(
+        F.min("t").alias("first"), F.max("t").alias("silent_from"))
+    then = F.lead("first").over(Window.partitionBy("tag").orderBy("slot"))
+    end = F.coalesce("silent_until", F.lit(as_of).cast("timestamp"))
+    return (slots.withColumn("silent_until", then)
+            .where(end > F.col("silent_from") + F.expr(f"INTERVAL {interval}"))
+            .select("tag", "silent_from", "silent_until", seconds_between(F.col("silent_from"), end).alias("seconds")))

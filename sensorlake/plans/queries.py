@@ -9,8 +9,6 @@ under the session's shared checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,8 +20,8 @@ from sensorlake.operators import readings as readings_ops
 from sensorlake.plans import batch, catalog, sinks
 from sensorlake.plans import maintenance as maintenance_job
 from sensorlake.plans.ingest import Ingest
-from sensorlake.schemas import HOURLY, HOURLY_COLUMNS
-from sensorlake.session import fresh_workspace, use_utc
+from sensorlake.schemas import HOURLY, HOURLY_COLUMNS, HOURLY_KEY
+from sensorlake.session import fresh_workspace, use_utc, with_repeated_keys
 from sensorlake.sources.messages import stream_log
 from sensorlake.sources.tables import read_table, read_written, table_path
 from sensorlake.streaming import ingest as stream_ingest_job
@@ -474,9 +472,12 @@ def _rewrite_raw(run: Ingest, result: DataFrame, label: str) -> DataFrame:
 
 
 def raw_purge(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Raw table without the rows this run rolls up; late rows are kept."""
-    run = ingest_run(spark, sf_dir, "raw-purge")
-    return _rewrite_raw(run, maintenance.raw_purge(run.measurements(), _archive(spark, sf_dir)), "measurements")
+    """Raw table after the dates with rows that this run rolls up were rewritten; late rows are kept."""
+    with maintenance_job.dated_table(_measurements(spark, sf_dir), "measurements") as raw:
+        path = f"{fresh_workspace(spark, 'raw-purge')}/hours"
+        rollup.pending_rows(spark.table(raw), _archive(spark, sf_dir)).select(*HOURLY_KEY).distinct().write.parquet(path)
+        maintenance_job.delete_hours(spark, raw, spark.read.parquet(path))
+        return maintenance_job.rows_of(spark, raw)
 
 
 def raw_purge_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -490,11 +491,9 @@ def raw_purge_by_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def raw_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Raw table after its dates older than 730 days were dropped and the boundary date rewritten."""
-    run = ingest_run(spark, sf_dir, "raw-retention", store=False)
-    name = f"measurements_{uuid.uuid4().hex}"
-    maintenance_job.create_dated_table(run.measurements(), name, f"{fresh_workspace(spark, 'raw-retention')}/measurements")
-    maintenance_job.expire_dates(spark, name)
-    return spark.table(name).drop("ts_date")
+    with maintenance_job.dated_table(_measurements(spark, sf_dir), "measurements") as raw:
+        maintenance_job.expire_dates(spark, raw)
+        return maintenance_job.rows_of(spark, raw)
 
 
 def raw_retention_capped(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -507,15 +506,16 @@ def hourly_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Hourly table (after the incremental rollup) without rows older than 1,095 days."""
     run = ingest_run(spark, sf_dir, "hourly-retention")
     hourly_now = maintenance.hourly_incremental(_archive(spark, sf_dir), run.measurements())
-    return maintenance_job.write_dated(maintenance.hourly_retention(hourly_now),
-                                       f"{run.workdir}/measurements_hourly", "ts_hour")
+    with maintenance_job.dated_table(hourly_now, "measurements_hourly", "ts_hour") as hourly:
+        maintenance_job.expire_dates(spark, hourly, days=maintenance.DEFAULT_HOURLY_RETENTION_DAYS, ts_col="ts_hour")
+        return maintenance_job.rows_of(spark, hourly)
 
 
 def maintenance_pass(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One maintenance pass with every step enabled; rows affected per step."""
-    run = ingest_run(spark, sf_dir, "maintenance")
-    return maintenance_job.maintenance_pass(spark, run.measurements(), _archive(spark, sf_dir),
-                                            f"{run.workdir}/pass")
+    with (maintenance_job.dated_table(_measurements(spark, sf_dir), "measurements") as raw,
+          maintenance_job.dated_table(_archive(spark, sf_dir), "measurements_hourly", "ts_hour") as hourly):
+        return maintenance_job.maintenance_pass(spark, raw, hourly)
 
 
 def sql_views(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -529,27 +529,30 @@ def sql_views(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Gateway configuration ---------------------------------------------------------------------
 
 def _configs(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "gateway_configs")
+    """Scanned configuration documents, parsed once and stored; of a repeated key the last value counts."""
+    path = f"{fresh_workspace(spark, 'configs')}/scanned"
+    fleet.config_scan(read_table(with_repeated_keys(spark), sf_dir, "gateway_configs")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def config_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every configuration document with its name and whether it is usable JSON."""
-    return fleet.config_scan(_configs(spark, sf_dir)).drop("document")
+    return _configs(spark, sf_dir).drop("document")
 
 
 def config_validate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rule violations of every usable configuration document."""
-    return fleet.config_validate(fleet.config_scan(_configs(spark, sf_dir)))
+    return fleet.config_validate(_configs(spark, sf_dir))
 
 
 def config_defaults(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Typed effective settings of every valid document with all defaults applied."""
-    return fleet.config_defaults(fleet.config_scan(_configs(spark, sf_dir)))
+    return fleet.config_defaults(_configs(spark, sf_dir))
 
 
 def fleet_effective_config(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Effective connectivity and update settings of every valid document."""
-    return fleet.fleet_effective_config(fleet.config_scan(_configs(spark, sf_dir)))
+    return fleet.fleet_effective_config(_configs(spark, sf_dir))
 
 
 def config_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,17 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 MOST_SPREAD_SPLITS = 16
 
 
+REPEATED_KEYS = "sensorlake.json.repeatedKeys"
+
+
 def use_utc(spark: SparkSession) -> None:
     """Settings that results depend on.
 
     All event times are UTC; hour buckets and date partitions assume it. A JSON
-    object that repeats a key is malformed.
+    object that repeats a key is malformed, but for sessions of ``with_repeated_keys``.
     """
-    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", "false")):
+    repeated = spark.conf.get(REPEATED_KEYS, "false")
+    for key, value in (("spark.sql.session.timeZone", "UTC"), ("spark.sql.variant.allowDuplicateKeys", repeated)):
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
 
+def with_repeated_keys(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` whose JSON parser keeps the last value of a repeated key.
+
+    Spark has this as a setting of a whole session. Message payloads must not
+    repeat a key, configuration documents may.
+    """
+    other = spark.newSession()
+    other.conf.set(REPEATED_KEYS, "true")
+    use_utc(other)
+    return other
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

@@ -83,23 +83,23 @@ def test_guard_order_and_size(spark):
 
 def test_event_time_rules(spark):
     payloads = [
-        ('{"ts":1776174885,"gwts":1776174890}', 0, 1776174885000),
-        ('{"gwts":1776174890}', 0, 1776174890000),
-        ('{"ts":1776174885}', 7200, 1776182085000),
-        ('{"ts":1776174885}', -3600, 1776171285000),
-        ('{"ts":1000}', 0, 1000000),
-        ('{"ts":null,"gwts":5}', 0, 0),
-        ('{"ts":"","gwts":5}', 0, 0),
-        ('{"ts":"1.0015"}', 0, 1001),
-        ('{"rssi":-50}', 0, None),
+        ('{"gwts":1748927754,"ts":1748927751}', 0, 1748927751000),
+        ('{"gwts":1748927754}', 0, 1748927754000),
+        ('{"ts":1748927751}', 90, 1748927841000),
+        ('{"ts":1748927751}', -0.25, 1748927750750),
+        ('{"ts":37}', 0, 37000),
+        ('{"ts":null,"gwts":1748927754}', 0, 0),
+        ('{"ts":" ","gwts":1748927754}', 60, 60000),
+        ('{"ts":"2.0479"}', 0, 2047),
+        ('{"voltage":2.9}', 0, None),
     ]
-    for payload, offset, expected in payloads:
-        df = spark.createDataFrame([(1, "ruuvi/a/b", bytearray(payload.encode()), None)],
-                                   "msg_id long, topic string, payload binary, received_at timestamp")
-        ts = M.event_times(M.classify_messages(df), offset).first().ts
-        epoch = dt.datetime(1970, 1, 1)
-        got = None if ts is None else (ts - epoch) // dt.timedelta(milliseconds=1)
-        assert got == expected, payload
+    epoch = dt.datetime(1970, 1, 1)
+    for offset in sorted({o for _, o, _ in payloads}):
+        own = [(i, "ruuvi/a/b", bytearray(p.encode()), None) for i, (p, o, _) in enumerate(payloads) if o == offset]
+        df = spark.createDataFrame(own, "msg_id long, topic string, payload binary, received_at timestamp")
+        for r in M.event_times(M.classify_messages(df), offset).collect():
+            got = None if r.ts is None else (r.ts - epoch) // dt.timedelta(milliseconds=1)
+            assert got == payloads[r.msg_id][2], payloads[r.msg_id][0]
 
 
 def test_topic_filter_patterns(spark):
