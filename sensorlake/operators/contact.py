@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.json import strict_parse
 from sensorlake.functions.mac import normalize_mac
+from sensorlake.operators import conform
 from sensorlake.operators.messages import fence, guard_label
+from sensorlake.operators.readings import normalized_name_map
 from sensorlake.operators.trends import contact_time
 
 DEFAULT_SILENCE = "1 hour"
@@ -69,3 +71,29 @@ def device_silence(readings: DataFrame, known_devices: DataFrame, interval: str
     return (slots.withColumn("silent_until", then)
             .where(end > F.col("silent_from") + F.expr(f"INTERVAL {interval}"))
             .select("tag", "silent_from", "silent_until", seconds_between(F.col("silent_from"), end).alias("seconds")))
+
+
+def sensor_locations(readings: DataFrame, gateway_names: DataFrame, slot: str = "15 minutes") -> DataFrame:
+    """Stays of each sensor near a gateway, to follow sensors that travel with goods.
+
+    In each ``slot`` of time a sensor is at the gateway that hears it loudest, the
+    alphabetically first among equals. A stay lasts until another gateway takes
+    over; slots without readings don't end it.
+    """
+    accepted = conform.measurement_row(conform.with_reasons(readings), keep=("device_id", "gateway_id", "received_at")).where(
+        (F.size("reasons") == 0) & F.col("rssi").isNotNull())
+    length = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {slot}"))
+    moment, gateway = F.unix_micros(contact_time()), normalize_mac(F.col("gateway_id"))
+    # One row per sensor and slot, so that a history is ordered by slots and not by readings.
+    places = accepted.groupBy(normalize_mac(F.col("device_id")).alias("tag"), (moment - F.pmod(moment, length)).alias("slot")).agg(
+        F.min_by(gateway, F.struct(-F.col("rssi"), gateway)).alias("gateway"))
+    history = Window.partitionBy("tag").orderBy("slot")
+    moves = (places.withColumns({"came_from": F.lag("gateway").over(history), "left": F.lag("slot").over(history),
+                                 "latest": F.max("slot").over(Window.partitionBy("tag"))})
+             .where(F.col("came_from").isNull() | (F.col("came_from") != F.col("gateway"))))
+    stays = moves.select("tag", "gateway", F.timestamp_micros("slot").alias("arrived_at"),
+                         F.timestamp_micros(F.coalesce(F.lead("left").over(history), "latest")).alias("last_at"),
+                         F.timestamp_micros(F.lead("slot").over(history)).alias("moved_at"))
+    names = normalized_name_map(gateway_names).select(F.col("mac").alias("gateway"), "name")
+    return stays.join(names, "gateway", "left").select(
+        "tag", "arrived_at", "last_at", "moved_at", "gateway", F.coalesce("name", "gateway").alias("gateway_name"))

@@ -13,6 +13,9 @@ from sensorlake.operators.readings import normalized_name_map
 
 CLOCK_NOT_SET = "7 days"  # a reading further than this from its arrival counts when it arrived
 WARM_LIMIT = 8.0  # °C that chilled food must not exceed
+NEW_BATTERY_RISE = 0.2  # volts from one day to the next
+EMPTY_BATTERY = 2.0  # volts
+LEAST_SLOPE = 1e-7  # volts a day
 
 
 def contact_time() -> Column:
@@ -40,6 +43,29 @@ def battery_trend(readings: DataFrame) -> DataFrame:
                     (F.col("_p").cast("double") / F.col("readings")).alias("battery_percentage")))
 
 
+def battery_forecast(trend: DataFrame) -> DataFrame:
+    """When each sensor's battery will be empty, by a straight line through its days since the last new battery.
+
+    ``trend`` comes from ``battery_trend``. ``days_left`` is null where the voltage
+    does not fall, and ``volts_per_day`` with a single day.
+    """
+    days = Window.partitionBy("tag").orderBy("day")
+    rise = F.round(F.col("battery_voltage") - F.lag("battery_voltage").over(days), 6)
+    marked = trend.select("tag", "day", "battery_voltage", F.when(rise > NEW_BATTERY_RISE, F.col("day")).alias("changed"))
+    sensor = Window.partitionBy("tag")
+    own = marked.withColumns({"changed": F.max("changed").over(sensor), "last_day": F.max("day").over(sensor)}).where(
+        F.col("changed").isNull() | (F.col("day") >= F.col("changed")))
+    x = F.datediff("day", "last_day")
+    line = own.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("days"), F.max("last_day").alias("last_day"), F.regr_slope("battery_voltage", x).alias("slope"),
+        F.coalesce(F.regr_intercept("battery_voltage", x), F.max("battery_voltage")).alias("battery_voltage"))
+    slope = F.when(F.abs("slope") < LEAST_SLOPE, 0.0).otherwise(F.col("slope"))
+    left = F.when(F.col("battery_voltage") <= EMPTY_BATTERY, 0.0).when(
+        F.col("volts_per_day") < 0, (F.col("battery_voltage") - EMPTY_BATTERY) / -F.col("volts_per_day"))
+    return line.withColumn("volts_per_day", slope).select(
+        "tag", "days", "last_day", "battery_voltage", "volts_per_day", left.alias("days_left"))
+
+
 def clock_skew_report(readings: DataFrame) -> DataFrame:
     """Per gateway, how far event times lie from arrival times, in whole seconds.
 

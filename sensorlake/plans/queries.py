@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from sensorlake.functions import climate as C
 from sensorlake.operators import calculated as calc
-from sensorlake.operators import conform, contact, devices, fleet, frames, maintenance, messages, points, rollup, trends
+from sensorlake.operators import conform, contact, devices, fleet, frames, maintenance, messages, points, rollup, series, trends
 from sensorlake.operators import readings as readings_ops
 from sensorlake.plans import batch, catalog, sinks
 from sensorlake.plans import maintenance as maintenance_job
@@ -25,7 +25,7 @@ from sensorlake.session import fresh_workspace, use_utc, with_repeated_keys
 from sensorlake.sources.messages import stream_log
 from sensorlake.sources.tables import read_table, read_written, table_path
 from sensorlake.streaming import ingest as stream_ingest_job
-from sensorlake.streaming import monitors
+from sensorlake.streaming import alarms, monitors
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -306,6 +306,31 @@ def battery_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return trends.battery_trend(_readings(spark, sf_dir))
 
 
+def battery_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each sensor's battery will be empty, from the trend since the last new battery."""
+    return trends.battery_forecast(battery_trend(spark, sf_dir))
+
+
+def greenhouse_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each day the air at every sensor was too humid, ideal or too dry for plants."""
+    return series.greenhouse_report(_readings(spark, sf_dir))
+
+
+def regular_series(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sensor's temperature, humidity and pressure at each full five minutes."""
+    return series.regular_series(_readings(spark, sf_dir))
+
+
+def sensor_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Readings that can't be true, judged by what the sensor measured just before and after."""
+    return series.sensor_outliers(_readings(spark, sf_dir))
+
+
+def sensor_locations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stay of a sensor near a gateway, by the strongest signal."""
+    return contact.sensor_locations(_readings(spark, sf_dir), read_table(spark, sf_dir, "gateway_names"))
+
+
 def clock_skew_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distribution of event time minus arrival time per gateway, to find clocks that drift or count from boot."""
     return trends.clock_skew_report(_readings(spark, sf_dir))
@@ -424,6 +449,15 @@ def stream_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.schema(HOURLY).parquet(f"{ws}/hourly")
 
 
+def stream_temperature_alarms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stretches in which a sensor was warmer than 8 °C, kept up to date over the message stream."""
+    ws = fresh_workspace(spark, "alarms")
+    alarms.start_temperature_alarms(stream_log(spark, _log_path(sf_dir)), read_table(spark, sf_dir, "tag_names"),
+                                    read_table(spark, sf_dir, "gateway_names"), f"{ws}/tables", f"{ws}/checkpoint",
+                                    available_now=True).awaitTermination()
+    return alarms.read_alarms(spark, f"{ws}/tables")
+
+
 # Maintenance ------------------------------------------------------------------------------
 
 def _archive(spark: SparkSession, sf_dir: str) -> DataFrame:
