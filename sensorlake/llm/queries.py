@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.llm.bpe import encode_documents
+from sensorlake.llm.collocations import collocations
 from sensorlake.llm.common import load
 from sensorlake.llm.decontaminate import find_benchmark_items
 from sensorlake.llm.embedding_dedup import link_embeddings
@@ -14,9 +15,11 @@ from sensorlake.llm.language_id import hold_out_languages
 from sensorlake.llm.licenses import scan_licenses
 from sensorlake.llm.line_dedup import count_repeated_lines
 from sensorlake.llm.ngram_join import link_documents
+from sensorlake.llm.packing import pack_documents
 from sensorlake.llm.substring_dedup import remove_repeats
 from sensorlake.llm.token_counts import count_tokens
 from sensorlake.llm.token_files import write_and_read_tokens
+from sensorlake.llm.variants import spelling_variants
 
 
 def tokenizer_file(name: str) -> str:
@@ -72,3 +75,18 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Ids and decoded text of each document under the word-end vocabulary."""
     return encode_documents(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The firmest phrases of each language."""
+    return collocations(load(spark, folder, "documents"))
+
+
+def variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the corpus, each with the more frequent word that it is a spelling variant of."""
+    return spelling_variants(load(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' places in training sequences of 4,096 tokens."""
+    return pack_documents(load(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
