@@ -25,7 +25,7 @@ BYTES = np.arange(256, dtype=np.uint8)
 BYTES[0x41:0x5B] += 0x20
 BYTES[[0x0A, 0x0B, 0x0C, 0x0D, *b".,;:!?"]] = PIECE_END
 BYTES[0x09] = WORD_END
-PART_BYTES = 16 << 20
+PART_BYTES = 3 << 20
 # Bits of the filters that hold frequent parts. A full filter only lets more through; counts stay exact.
 FILTER_BITS = 26
 FILTER_SEED = 42  # of Spark's own hash function
@@ -44,7 +44,8 @@ def tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     last = np.flatnonzero(inside & (edge[1:] | ~np.concatenate([inside[1:], [False]]))) + 1
     offsets = np.concatenate([[0], np.cumsum(last - first)])
     words = pa.Array.from_buffers(pa.large_string(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data[inside])])
-    ends = np.cumsum(np.concatenate([[0], (data == PIECE_END)]) + edge)
+    edge[1:] |= data == PIECE_END
+    ends = np.cumsum(edge, dtype=np.int32)
     follows = ends[first[1:]] == ends[first[:-1]] if len(first) else np.zeros(0, bool)
     return words.dictionary_encode(), np.append(follows, False)[:len(first)]
 
