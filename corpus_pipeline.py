@@ -22,12 +22,13 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return keep_known_languages(docs)
 
 
-def no_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that occur 20 times or more, but for the first.
+def no_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without lines that repeat an earlier one.
 
-    Rarer repeats stay until near copies of whole documents and benchmark items are found, which takes whole texts.
+    Documents that would lose over half of their text stay whole: near copies of
+    whole documents are left to the next stage, which compares whole texts.
     """
-    return drop_repeated_lines(docs, min_copies=20)
+    return drop_repeated_lines(docs, most=0.5)
 
 
 def no_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,18 +41,13 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return without_benchmark_items(docs, load(spark, sf_dir, "benchmark"))
 
 
-def no_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one, however rare."""
-    return drop_repeated_lines(docs)
-
-
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with checksums of the ids and of the text decoded from them."""
     return encode_documents(docs, tokenizer_file("word_bpe_49k.json"), ids=True)
 
 
-STAGES = [("languages", known_languages), ("boilerplate", no_boilerplate), ("near copies", no_near_copies),
-          ("benchmarks", no_benchmarks), ("repeated lines", no_repeated_lines), ("tokens", encoded)]
+STAGES = [("languages", known_languages), ("repeated lines", no_repeated_lines), ("near copies", no_near_copies),
+          ("benchmarks", no_benchmarks), ("tokens", encoded)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,39 +5,76 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import stored
+from sensorlake.llm.common import stored, unused
 
+PLACE = ["doc_id", "pos"]
 # Letters whose counts form a line's signature; one edit changes two counts by one at most.
 SIGNATURE_LETTERS = "etaoin"
 COUNT_BITS = 10
+LENGTH_BIN = 16
 
 
-def segment(line: Column, length: Column, edits: int, i: int, shift: int = 0) -> Column:
-    """Key of the substring that lies where segment ``i`` of a line of ``length`` characters lies, moved by ``shift``.
+def document_lines(documents: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its document and position."""
+    return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+            .where(F.col("line").rlike(r"\S")))
 
-    Lines are cut into ``edits + 1`` segments of even size, the longer ones last.
-    """
-    k = edits + 1
-    base, longer = F.floor(length / k).cast("int"), (length % k).cast("int")
-    start = base * i + F.greatest(F.lit(0), longer - (k - i))
-    size = base + F.when(F.lit(i) >= k - longer, 1).otherwise(0)
-    return F.xxhash64(length, F.lit(i), F.substring(line, start + 1 + shift, size))
 
+def equal_lines(lines: DataFrame) -> DataFrame:
+    """``(doc_id, pos)`` of every line that equals an earlier one; lines travel as 128 bits of hashes."""
+    hashed = lines.select(*PLACE, F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
+    groups = hashed.groupBy("a", "b").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return hashed.join(groups, ["a", "b"]).where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
 
-def index_keys(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*[segment(line, length, edits, i) for i in range(edits + 1)])
 
+def size_class(length: Column) -> Column:
+    """The length rounded down to a multiple of half its highest power of two, so 32, 48, 64, 96 and so on."""
+    step = F.lit(1) * F.pow(F.lit(2), F.length(F.bin(length)) - 2).cast("int")
+    return (length - length % step).cast("int")
 
-def probe_keys(line: Column, length: Column, edits: int) -> Column:
-    """Substrings to look up among the segments of lines that are up to ``edits`` characters shorter.
 
-    If two lines are within ``edits`` edits, one segment of the shorter occurs in
-    the longer, displaced by no more than the edits before and after it allow.
+def segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """``(doc_id, pos, key, own)``: hashes of the segments of each line, and of what lies where they may have moved to.
+
+    A line is cut into ``edits + 1`` segments, one half of them counted from its
+    start and the other from its end. If two lines are within ``edits`` edits, then
+    in one of the halves there is a segment ``i`` without an edit and with no more than
+    ``i`` edits between it and the line's end, so it has moved by ``i`` characters at
+    most. Segments are sized by length class; a line that is little longer than its
+    class's least length belongs to the class below, too. ``own`` marks segments in place.
+    """
+    size = F.char_length("line")
+    classed = lines.select(*PLACE, "line", size.alias("size"), F.explode(
+        F.array_distinct(F.array(size_class(size), size_class(size - edits)))).alias("class"))
+    width = F.floor(F.col("class") / (edits + 1)).cast("int")
+    keys = []
+    for n in range(edits + 1):
+        front = n <= edits // 2
+        i = n if front else edits - n
+        start = width * i if front else F.col("size") - width * (i + 1)
+        keys += [F.struct(F.xxhash64("class", F.lit(n), F.substring("line", start + shift + 1, width)).alias("key"),
+                          F.lit(shift == 0).alias("own")) for shift in range(-i, i + 1)]
+    return classed.select(*PLACE, F.inline(F.array(*keys)))
+
+
+def shared_segments(lines: DataFrame, equal: DataFrame, edits: int) -> DataFrame:
+    """The lines that share a segment with another, with those segments, but for lines that equal an earlier one.
+
+    Only hashes and places travel here. Most lines share nothing and are done.
     """
-    keys = [segment(line, length - d, edits, i, shift)
-            for d in range(edits + 1) for i in range(edits + 1)
-            for shift in range(max(-i, d - (edits - i)), min(i, d + (edits - i)) + 1)]
-    return F.array_distinct(F.array(*keys))
+    keys = segment_keys(lines, edits)
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bool_or("own").alias("own")).where("n > 1 AND own")
+    return (keys.join(shared.select("key"), "key", "left_semi").groupBy(*PLACE)
+            .agg(F.collect_list(F.struct("key", "own")).alias("keys")).join(equal, PLACE, "left_anti"))
+
+
+def lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
+    """``place``, ``line``, ``size`` and ``sig`` of the lines at ``(doc_id, pos)``, read from their documents again."""
+    wanted = stored(places.groupBy("doc_id").agg(F.collect_set("pos").alias("wanted")), "places")
+    found = documents.select("doc_id", "text").join(wanted, "doc_id")
+    lines = (found.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+             .where(F.array_contains("wanted", F.col("pos"))))
+    return lines.select(F.struct(*PLACE).alias("place"), "line", F.char_length("line").alias("size"), signature(F.col("line")).alias("sig"))
 
 
 def signature(line: Column) -> Column:
@@ -58,58 +95,57 @@ def signature_distance(a: Column, b: Column) -> Column:
     return total
 
 
-def document_lines(documents: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its document and position."""
-    return (documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-            .where(F.col("line").rlike(r"\S")))
+def late_lines(lines: DataFrame, segments: DataFrame, edits: int) -> DataFrame:
+    """``(doc_id, pos)`` of the lines within ``edits`` edits of an earlier one; no two lines are equal.
 
-
-def near_lines(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``(id, other)`` of different lines within ``edits`` edits; ``lines`` has ``id``, ``line`` and ``sig``."""
-    sized = lines.select("id", "line", F.length("line").alias("length"), "sig")
-    index = sized.select("id", "sig", "length", F.explode(index_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    probe = sized.select(F.col("id").alias("other"), F.col("sig").alias("other_sig"), F.col("length").alias("other_length"),
-                         F.explode(probe_keys(F.col("line"), F.col("length"), edits)).alias("key"))
-    alike = signature_distance(F.col("sig"), F.col("other_sig")) <= 2 * edits
-    once = (F.col("length") < F.col("other_length")) | (F.col("id") < F.col("other"))
-    pairs = index.join(probe, (index["key"] == probe["key"]) & (F.col("id") != F.col("other")) & once & alike)
-    pairs = stored(pairs.select("id", "other").distinct(), "line-pairs")
-    text = lines.select("id", "line")
-    return (pairs.join(text, "id").join(text.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
-            .where(F.levenshtein("line", "other_line", edits) >= 0).select("id", "other"))
-
-
-def repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20, min_copies: int = 2) -> DataFrame:
+    Each line is first compared with the earliest line of each segment that it has.
+    Near copies of one line mostly end there, so their pairs don't multiply. Only
+    lines that match none of those are compared with all others of about their
+    length that share a segment. Texts are compared only where lengths and counts of
+    a few letters allow a match.
+    """
+    facts = lines.select("place", F.struct("place", "size", "sig").alias("line"))
+    keys = stored(segments.select(F.struct(*PLACE).alias("place"), "keys").join(facts, "place").select("line", F.inline("keys")), "segments")
+    index = keys.where("own").select("key", F.col("line").alias("other"))
+    likely = ((F.col("other.place") < F.col("line.place")) & (F.abs(F.col("other.size") - F.col("line.size")) <= edits)
+              & (signature_distance(F.col("other.sig"), F.col("line.sig")) <= 2 * edits))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """Places of lines that are near another; each pair fetches its two texts in one join."""
+        pairs = stored(pairs.select(F.col("line.place").alias("late"), F.col("other.place").alias("early")).distinct(), "line-pairs")
+        sides = pairs.select("late", "early", F.explode(F.array("late", "early")).alias("place"))
+        both = sides.join(lines.select("place", "line"), "place").groupBy("late", "early").agg(
+            F.min("line").alias("a"), F.max("line").alias("b"))
+        return both.where(F.levenshtein("a", "b", edits) >= 0).select(F.col("late").alias("place")).distinct()
+
+    earliest = index.groupBy("key").agg(F.min("other").alias("other"))
+    matched = stored(near(keys.join(earliest, "key").where(likely)), "near-lines")
+    # Lines of nearly equal length share one of two neighbouring bins.
+    bins = F.array_distinct(F.array(*[F.floor((F.col("line.size") + d) / LENGTH_BIN) for d in (-edits, edits)]))
+    rest = (keys.join(matched, F.col("line.place") == F.col("place"), "left_anti").join(earliest.select("key", F.col("other").alias("first")), "key")
+            .where(F.col("first.place") < F.col("line.place")).select("key", "line", "first", F.explode(bins).alias("bin")))
+    binned = index.withColumn("bin", F.floor(F.col("other.size") / LENGTH_BIN))
+    others = near(rest.join(binned, ["key", "bin"]).where(likely & (F.col("other.place") != F.col("first.place"))))
+    return matched.union(others).select("place.*")
+
+
+def repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20) -> DataFrame:
     """``(doc_id, pos)`` of every line that repeats an earlier one; positions count from 0.
 
     Earlier means in a document of smaller ``doc_id``, or higher up in the same
     one. A line repeats another if the two differ by at most ``edits`` inserted,
-    deleted or replaced characters. Of equal lines the first stays, unless it is
-    itself a near copy of a line first seen before it. Lines that occur fewer
-    than ``min_copies`` times, near copies counted together with the lines that
-    they resemble, stay.
+    deleted or replaced characters.
 
     Lines under ``min_length`` characters repeat only equal ones, as few edits
     make one short line of another. Blank lines stay. Null texts have no lines.
     """
+    if min_length < 4 * (edits + 1) or 2 * edits >= LENGTH_BIN:
+        raise ValueError("too many edits, or lines of under 4 characters for each segment")
     lines = document_lines(documents)
-    distinct = stored(lines.groupBy("line").agg(
-        F.min(F.struct("doc_id", "pos")).alias("first"), F.count(F.lit(1)).alias("copies"))
-        .select(F.xxhash64("line").alias("id"), "line", "first", "copies", signature(F.col("line")).alias("sig")), "lines")
-    facts = distinct.select("id", "first", "copies")
-    near = near_lines(distinct.where(F.length("line") >= min_length), edits)
-    both = near.union(near.select("other", "id"))
-    around = (both.join(facts.select("id", F.col("first").alias("mine")), "id")
-              .join(facts.select(F.col("id").alias("other"), "first", F.col("copies").alias("more")), "other")
-              .groupBy("id").agg(F.max(F.col("first") < F.col("mine")).alias("late"), F.sum("more").alias("more")))
-    repeated = (facts.join(around, "id", "left")
-                .withColumn("late", F.coalesce("late", F.lit(False)))
-                .where(((F.col("copies") > 1) | F.col("late"))
-                       & (F.col("copies") + F.coalesce("more", F.lit(0)) >= min_copies))
-                .select("id", "first", "late"))
-    return (lines.select("doc_id", "pos", F.xxhash64("line").alias("id")).join(stored(repeated, "repeated-lines"), "id")
-            .where(F.col("late") | (F.struct("doc_id", "pos") != F.col("first")))
-            .select("doc_id", "pos"))
+    equal = stored(equal_lines(lines), "equal-lines")
+    segments = stored(shared_segments(lines.where(F.char_length("line") >= min_length), equal, edits), "shared-segments")
+    met = stored(lines_at(documents, segments), "lines")
+    return equal.union(late_lines(met, segments, edits))
 
 
 def count_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20) -> DataFrame:
@@ -122,18 +158,20 @@ def count_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int =
                     F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def drop_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20, min_copies: int = 2) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, edits: int = 3, min_length: int = 20, most: float = 1.0) -> DataFrame:
     """The documents without their repeated lines; one that loses all its text goes, as earlier ones hold it.
 
-    All columns stay; ``n_chars``, where present, is brought up to date.
+    A document of whose text more than the share ``most`` repeats stays as it is:
+    it may be a near copy of a whole document, which takes whole texts to find. All
+    columns stay; ``n_chars``, where present, is brought up to date.
     """
-    gone = repeated_lines(documents, edits, min_length, min_copies).groupBy("doc_id").agg(
-        F.collect_set("pos").alias("_gone"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    cleaned = (documents.join(stored(gone, "lines-to-remove"), "doc_id", "left")
-               .withColumn("text", F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept))
-               .where(F.col("_gone").isNull() | (F.trim("text") != "")))
+    gone = unused(documents, "gone")
+    places = repeated_lines(documents, edits, min_length).groupBy("doc_id").agg(F.collect_set("pos").alias(gone))
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i)), "\n")
+    cut = F.col(gone).isNotNull() & (F.char_length(kept) >= F.char_length("text") * (1 - most))
+    cleaned = (documents.join(stored(places, "lines-to-remove"), "doc_id", "left")
+               .withColumn(gone, F.when(cut, kept)).where(F.col(gone).isNull() | (F.trim(gone) != "")))
+    changed = {"text": F.coalesce(gone, "text")}
     if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("_gone").isNull(), F.col("n_chars"))
-                                     .otherwise(F.length("text")).cast(documents.schema["n_chars"].dataType))
-    return cleaned.select(documents.columns)
+        changed["n_chars"] = F.coalesce(F.char_length(gone), "n_chars").cast(documents.schema["n_chars"].dataType)
+    return cleaned.withColumns(changed).select(documents.columns)

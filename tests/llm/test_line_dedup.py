@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlake.llm.line_dedup import count_repeated_lines, drop_repeated_lines, repeated_lines
 
@@ -67,10 +68,18 @@ def test_lines_with_another_number_or_short_word_are_near_copies(texts):
     assert {tuple(r) for r in repeated_lines(documents).collect()} == {(1, 0), (2, 0)}
 
 
-def test_rare_repeats_can_stay(texts):
-    line = "a line that is long enough to count"
-    assert repeated_lines(texts(line, line, line), min_copies=4).count() == 0
-    assert repeated_lines(texts(line, line, line), min_copies=3).count() == 2
+def test_mostly_repeated_documents_can_stay_whole(texts):
+    line, own = "a line that is long enough to count", "words of its own that fill most of this other document"
+    documents = texts(line, f"{line}\n{own}", f"{line}\nand more", line).withColumn("gone", F.lit(1))
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(documents, most=0.5).collect()}
+    assert kept == {0: line, 1: own, 2: f"{line}\nand more", 3: line}
+
+
+def test_large_groups_of_near_copies(texts):
+    """Hundreds of lines that differ in a number, some of which match only each other."""
+    rows = [f"Sensor {i:03d} reports every hour, day and night" for i in range(300)]
+    rows += [f"Sensor 1{i} reports every hour, but not at night at all" for i in range(10, 40)]
+    assert {tuple(r) for r in repeated_lines(texts(*rows)).collect()} == {(i, 0) for i in range(len(rows)) if i not in (0, 300)}
 
 
 def test_empty_table(texts, spark):
