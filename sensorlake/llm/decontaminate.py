@@ -88,8 +88,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_share:
     found where the windows found in one stretch of the document cover at least
     ``min_share`` of its tokens, so words may be added or left out between them,
     and where names and numbers are filled in consistently there: equal values of
-    the item stand for equal values in the document, and different ones for
-    different ones. The item's first and last token are not held to that, as
+    the item stand for equal values in the document; different ones may become
+    equal. The item's first and last token are not held to that, as
     they may run on into names beside the item.
 
     Items of fewer than 8 tokens and null or empty texts match nothing. Repeated
@@ -118,18 +118,19 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, min_share:
               .withColumn("share", F.size(covered) / F.col("size")).where(F.col("share") >= min_share))
     likely = stored(likely.drop("size", "stretch"), "benchmark-places")
     text = F.when(F.col("reading") == 0, F.col("text")).otherwise(F.lower("text"))
-    placed = (likely.join(documents.select("doc_id", "text"), "doc_id").join(items, ["item_id", "reading"])
+    # Few documents are read again. Their ids alone are a small table, which Spark can send to the texts.
+    ids = stored(likely.select("doc_id").distinct(), "benchmark-documents")
+    texts = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    placed = (likely.join(texts, "doc_id").join(items, ["item_id", "reading"])
               .withColumn("doc", tokens_of(text)))
 
-    def distinct(field: str) -> Column:
-        return F.size(F.array_distinct(F.transform("held", lambda x: x[field])))
-
+    values = F.size(F.array_distinct(F.transform("held", lambda x: x["a"])))
     pairs = F.size(F.array_distinct(F.transform("held", lambda x: F.struct(x["a"], x["b"]))))
     start = F.greatest(F.array_min("hits")["offset"], F.lit(0))
     filled = bind(F.struct("item", "doc", "hits", "main"), lambda s: slots(s["item"], s["doc"], s["hits"], s["main"]))
     return (placed.withColumn("slots", filled)
             .withColumn("held", F.filter("slots", lambda x: ~x["edge"] & (x["kind"] != "<unit>")))
-            .where((pairs == distinct("a")) & (pairs == distinct("b")))
+            .where(pairs == values)
             .withColumn("changed", F.exists("slots", lambda x: F.when(x["edge"], ~F.contains(x["b"], x["a"]))
                                             .otherwise(x["a"] != x["b"])))
             .withColumn("first_word", F.size(words(F.concat_ws(" ", F.slice("doc", F.lit(1), start)))))

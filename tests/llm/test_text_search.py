@@ -37,6 +37,16 @@ def test_finds_items_with_added_words_and_other_units(spark, texts):
     assert found == {(0, 7), (1, 7), (2, 8)}
 
 
+def test_changed_values_may_coincide(spark, texts):
+    """Every filling of a template that keeps equal values equal is found, whatever else coincides, and no other."""
+    item = "In the old shop {0} red apples and {1} green pears cost as much as {2} plums or {0} loaves of dark bread do today."
+    benchmark = spark.createDataFrame([(7, item.format(12, 3, 5))], "item_id bigint, text string")
+    fillings = [(a, b, c, d) for a in (4, 12) for b in (4, 3) for c in (4, 7) for d in (4, 12)]
+    documents = texts(*[item.replace("{0} loaves", f"{d} loaves").format(a, b, c) for a, b, c, d in fillings])
+    found = {r.doc_id for r in find_benchmark_items(documents, benchmark).collect()}
+    assert found == {i for i, (a, _, _, d) in enumerate(fillings) if a == d}
+
+
 def test_letter_case_hides_no_item(spark, texts):
     benchmark = spark.createDataFrame([(7, ITEM)], "item_id bigint, text string")
     found = find_benchmark_items(texts(ITEM.upper(), ITEM.lower(), ITEM.title()), benchmark)
