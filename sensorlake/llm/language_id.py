@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.common import row_slices, text_buffer
+from sensorlake.llm.common import row_slices, text_buffer, unused
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -55,7 +55,7 @@ class LanguageModel:
 
 def fit_languages(documents: DataFrame, per_language: int = 250, landmarks: int = 200,
                   ridge: float = 1e-3) -> LanguageModel:
-    """Learns from up to ``per_language`` texts of every non-null ``lang``, chosen by a hash of text and language.
+    """Learns from up to ``per_language`` different texts of every non-null ``lang``, chosen by a hash of text and language.
 
     The kernel of two texts is the share of n-grams that they have in common.
     ``landmarks`` of the texts span the space (Nyström); one-versus-rest ridge
@@ -63,11 +63,11 @@ def fit_languages(documents: DataFrame, per_language: int = 250, landmarks: int
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     share = F.lit(0.0)
-    for row in labelled.groupBy("lang").count().collect():
-        share = F.when(F.col("lang") == row["lang"], min(1.0, (2.0 * per_language + 20) / row["count"])).otherwise(share)
     order = F.xxhash64("lang", "text")
+    for row in labelled.groupBy("lang").agg(F.approx_count_distinct(order).alias("texts")).collect():
+        share = F.when(F.col("lang") == row["lang"], min(1.0, (2.0 * per_language + 20) / row["texts"])).otherwise(share)
     near = labelled.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30)).select("lang", "text", order.alias("o"))
-    ranked = near.groupBy("lang").agg(F.slice(F.sort_array(F.collect_list(F.struct("o", "text"))), 1, per_language).alias("s"))
+    ranked = near.groupBy("lang").agg(F.slice(F.sort_array(F.collect_set(F.struct("o", "text"))), 1, per_language).alias("s"))
     sample = ranked.select("lang", F.explode("s.text").alias("text")).toPandas().sort_values(["lang", "text"])
     languages = sorted(sample["lang"].unique())
     if not languages:
@@ -90,17 +90,18 @@ def add_languages(documents: DataFrame, model: LanguageModel, keep: list[str] |
     two names are replaced.
     """
     keep = [c for c in (documents.columns if keep is None else keep) if c not in ("lang_pred", "score")]
+    text, letter = unused(documents, "whole_text"), unused(documents, "has_letter")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
         for batch in batches:
-            buffer, starts = text_buffer(batch.column("_text"))
+            buffer, starts = text_buffer(batch.column(text))
             for low, high in row_slices(starts, 1 << 20):
                 for a in range(low, high, 256):
                     b = min(a + 256, high)
-                    letters = np.asarray(batch.column("_letters")[a:b].to_numpy(zero_copy_only=False), bool)
+                    letters = np.asarray(batch.column(letter)[a:b].to_numpy(zero_copy_only=False), bool)
                     best, score = np.full(b - a, len(names) - 1), np.zeros(b - a)
                     if known.languages:
                         values = known.scores(presence(buffer[starts[a]:starts[b]], starts[a:b + 1] - starts[a]))
@@ -114,8 +115,8 @@ def add_languages(documents: DataFrame, model: LanguageModel, keep: list[str] |
     fields = [documents.schema[c] for c in keep]
     schema = T.StructType(fields).add("lang_pred", T.StringType()).add("score", T.DoubleType())
     return documents.select(
-        *keep, F.coalesce("text", F.lit("")).cast("binary").alias("_text"),
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters")).mapInArrow(run, schema)
+        *keep, F.coalesce("text", F.lit("")).cast("binary").alias(text),
+        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter)).mapInArrow(run, schema)
 
 
 def fold(doc_id: Column, folds: int = 4) -> Column:
