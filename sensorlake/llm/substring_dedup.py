@@ -140,8 +140,12 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
     The first pass deals suffixes to buckets and keeps only buckets that hold more
     than one. The next digits are hashes of bytes 1 to 100 and 101 to 200 of each
     suffix; what is equal in them is a repeat. Buckets travel as one piece of text
-    for each run of neighbouring suffixes. A bucket of more than ``bucket_rows``
-    runs is first split by a part of its next digit, so no task holds it whole.
+    for each run of neighbouring suffixes.
+
+    A bucket of more than ``bucket_rows`` runs, as the copies of a frequent passage
+    make, is split at random, so no task holds it whole. Each part sorts its own
+    suffixes and finds nearly all repeats. Suffixes that are alone in their part are
+    then looked up by their digits among those of the other parts.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
@@ -156,11 +160,11 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
                     names=["doc_id", "begin", "size", "bucket", "twice"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text of each run; in a split bucket, a row for each part with its suffixes and their digits."""
+        """The text of each run."""
         def rows(out: list[tuple]) -> pa.RecordBatch:
-            kinds = [pa.int64()] * 4 + [pa.binary()] * 2
+            kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
-                                              names=["bucket", "part", "doc_id", "begin", "data", "offsets"])
+                                              names=["bucket", "part", "split", "doc_id", "begin", "data"])
 
         codec = zstandard.ZstdDecompressor()
         out: list[tuple] = []
@@ -168,17 +172,8 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
             for row in range(batch.num_rows):
                 text, doc = codec.decompress(batch.column("frame")[row].as_buffer()), batch.column("doc_id")[row].as_py()
                 found = pa.RecordBatch.from_struct_array(batch.column("runs")[row].values)
-                hashes = None
-                for b, a, n, p in zip(*(found.column(c).to_pylist() for c in ("bucket", "begin", "size", "parts"))):
-                    if p == 1:
-                        out.append((b, 0, doc, a, text[a:a + n - 1 + DEPTH], None))
-                    else:
-                        hashes = hashes or Hashes(np.frombuffer(text, np.uint8))
-                        at = np.arange(a, a + n)
-                        one, two = hashes.at(at, DEPTH // 2), hashes.at(at + DEPTH // 2, DEPTH // 2)
-                        part = one % np.uint64(p)
-                        out += [(b, int(k), doc, a, np.stack([one[part == k], two[part == k]]).tobytes(),
-                                 (at - a)[part == k].astype(np.int32).tobytes()) for k in np.unique(part)]
+                for b, a, n, part, split in zip(*(found.column(c).to_pylist() for c in ("bucket", "begin", "size", "part", "split"))):
+                    out.append((b, part, split, doc, a, text[a:a + n - 1 + DEPTH]))
                     if len(out) >= 5000:
                         yield rows(out)
                         out = []
@@ -186,7 +181,7 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
             yield rows(out)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sorts whole buckets, many at a time."""
+        """Sorts whole buckets, or whole parts of them, many at a time."""
         rest: list[pa.RecordBatch] = []
         for batch in (b.slice(low, 2000) for b in batches for low in range(0, b.num_rows, 2000)):
             bucket, part = batch.column("bucket").to_numpy(), batch.column("part").to_numpy()
@@ -203,46 +198,47 @@ def repeated_passages(documents: DataFrame, bucket_rows: int = 20_000) -> DataFr
             yield from sort(pa.Table.from_batches(rest))
 
     def sort(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        plain = rows.column("offsets").is_null().to_numpy()
+        """Passages that repeat among ``rows``, and each different suffix of split buckets with its digits."""
+        def found(row: np.ndarray, begin: np.ndarray, end: np.ndarray, *digits: np.ndarray) -> pa.RecordBatch:
+            one, two = (pa.array(d.view(np.int64)) for d in digits) if digits else [pa.nulls(len(row), pa.int64())] * 2
+            start = rows.column("begin").to_numpy()[row]
+            return pa.RecordBatch.from_arrays([pa.array(rows.column("doc_id").to_numpy()[row]), pa.array(start + begin),
+                                               pa.array(start + end), one, two], names=["doc_id", "begin", "end", "one", "two"])
+
         data, starts = text_buffer(rows.column("data").combine_chunks())
-        length = np.diff(starts)
-        row, at, one, two = [], [], [], []
-        some = np.flatnonzero(plain)
-        if len(some):
-            hashes = Hashes(data)
-            size = length[some] - DEPTH + 1
-            row.append(np.repeat(some, size))
-            at.append(np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size))
-            first = starts[row[0]] + at[0]
-            one.append(hashes.at(first, DEPTH // 2))
-            two.append(hashes.at(first + DEPTH // 2, DEPTH // 2))
-        for r in np.flatnonzero(~plain):
-            digits = np.frombuffer(data[starts[r]:starts[r + 1]].tobytes(), np.uint64).reshape(2, -1)
-            at.append(np.frombuffer(rows.column("offsets")[r].as_py(), np.int32).astype(np.int64))
-            row.append(np.full(len(at[-1]), r))
-            one.append(digits[0])
-            two.append(digits[1])
-        marks = equal_groups([np.concatenate(one), np.concatenate(two)])
-        row, at = np.concatenate(row)[marks], np.concatenate(at)[marks]
-        if not len(row):
-            return
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (at[1:] - at[:-1] > DEPTH)
-        head = np.flatnonzero(new)
-        tail = np.append(head[1:], len(row)) - 1
-        begin = rows.column("begin").to_numpy()[row[head]]
-        yield pa.RecordBatch.from_arrays([pa.array(rows.column("doc_id").to_numpy()[row[head]]), pa.array(begin + at[head]),
-                                          pa.array(begin + at[tail] + DEPTH)], names=["doc_id", "begin", "end"])
+        size = np.diff(starts) - DEPTH + 1
+        row = np.repeat(np.arange(rows.num_rows), size)
+        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        hashes = Hashes(data)
+        one, two = hashes.at(starts[row] + at, DEPTH // 2), hashes.at(starts[row] + at + DEPTH // 2, DEPTH // 2)
+        marks = equal_groups([one, two])
+        open_ends = np.flatnonzero(rows.column("split").to_numpy()[row])
+        if len(open_ends):
+            order = open_ends[np.lexsort((two[open_ends], one[open_ends]))]
+            new = np.append(True, (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]]))
+            each = order[new]
+            # A suffix that is known to repeat needs no place of its own, so its row covers nothing.
+            yield found(row[each], at[each], at[each] + np.where(marks[each], 0, DEPTH), one[each], two[each])
+        row, at = row[marks], at[marks]
+        if len(row):
+            head = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] - at[:-1] > DEPTH)))
+            tail = np.append(head[1:], len(row)) - 1
+            yield found(row[head], at[head], at[tail] + DEPTH)
 
     found = stored(texts.mapInArrow(runs, "doc_id bigint, begin bigint, size int, bucket bigint, twice boolean"), "suffix-runs")
     full = found.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.max("twice").alias("twice")).where("n > 1 or twice")
-    parts = F.ceil(F.col("n") / bucket_rows).cast("bigint").alias("parts")
+    part = F.pmod(F.xxhash64("doc_id", "begin"), F.ceil(F.col("n") / bucket_rows)).cast("bigint").alias("part")
     by_text = found.drop("twice").join(full, "bucket").groupBy("doc_id").agg(
-        F.collect_list(F.struct("begin", "size", "bucket", parts)).alias("runs"))
+        F.collect_list(F.struct("begin", "size", "bucket", part, (F.col("n") > bucket_rows).alias("split"))).alias("runs"))
     dealt = packed_texts(documents).join(by_text, "doc_id").mapInArrow(
-        pieces, "bucket bigint, part bigint, doc_id bigint, begin bigint, data binary, offsets binary")
+        pieces, "bucket bigint, part bigint, split boolean, doc_id bigint, begin bigint, data binary")
     dealt = dealt.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return dealt.mapInArrow(repeats, "doc_id bigint, begin bigint, end bigint")
+    passages = stored(dealt.mapInArrow(repeats, "doc_id bigint, begin bigint, end bigint, one bigint, two bigint"), "passages")
+    # One row for each part at most, so even the digits of a very frequent passage make a small group.
+    across = (passages.where("one is not null").groupBy("one", "two")
+              .agg(F.count(F.lit(1)).alias("n"), F.collect_list(F.when(F.col("end") > F.col("begin"), F.struct("doc_id", "begin", "end"))).alias("alone"))
+              .where("n > 1").select(F.inline("alone")))
+    return passages.where("one is null").select("doc_id", "begin", "end").union(across)
 
 
 def remove_repeats(documents: DataFrame, texts: bool = False) -> DataFrame:
