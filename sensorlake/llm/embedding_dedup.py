@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,12 @@ class Buckets:
         return ((keys ^ (keys >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
 
 
+@lru_cache(maxsize=1)
+def drawn_buckets(dimensions: int, projections: int, tables: int) -> Buckets:
+    """The same tables in every worker, drawn there once instead of being sent."""
+    return Buckets(dimensions, projections, tables)
+
+
 def link_runs(run: np.ndarray, side: np.ndarray, whole: np.ndarray, vectors: np.ndarray,
               cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Row pairs of one run whose cosine reaches the threshold; rows are sorted by ``run``.
@@ -110,8 +117,6 @@ def link_embeddings(embeddings: DataFrame, cosine: float = 0.9, recall: float =
 def _link_distinct(distinct: DataFrame, dimensions: int, cosine: float, recall: float, block: int) -> DataFrame:
     """``id``, ``links`` (to copies of other vectors) and ``root`` (a linked vector, or itself), maybe several rows an id."""
     projections, tables = table_plan(distinct.count(), cosine, recall)
-    buckets = Buckets(dimensions, projections, tables)
-    shared = distinct.sparkSession.sparkContext.broadcast(buckets)
 
     def unit(column: pa.Array) -> np.ndarray:
         v = column.flatten().to_numpy().reshape(-1, dimensions)
@@ -122,7 +127,7 @@ def _link_distinct(distinct: DataFrame, dimensions: int, cosine: float, recall:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                keys = shared.value.keys(unit(part.column("v")))
+                keys = drawn_buckets(dimensions, projections, tables).keys(unit(part.column("v")))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.repeat(part.column("id").to_numpy(), tables)),
                      pa.array(np.tile(np.arange(tables, dtype=np.int32), part.num_rows)), pa.array(keys.reshape(-1))],
@@ -155,7 +160,7 @@ def _link_distinct(distinct: DataFrame, dimensions: int, cosine: float, recall:
         i, j = link_runs(run, side, whole, vectors, cosine)
         # A pair counts only in the first table that puts it in one bucket.
         _, row, at = np.unique(np.concatenate([ids[i], ids[j]]), return_index=True, return_inverse=True)
-        keys = shared.value.keys(vectors[np.concatenate([i, j])[row]])
+        keys = drawn_buckets(dimensions, projections, tables).keys(vectors[np.concatenate([i, j])[row]])
         new = np.concatenate([np.zeros(0, bool), *(
             (keys[at[:len(i)][k:k + 10_000]] == keys[at[len(i):][k:k + 10_000]]).argmax(1) == table[i[k:k + 10_000]]
             for k in range(0, len(i), 10_000))])
