@@ -13,6 +13,7 @@ from sensorlake.llm.common import bind, stored, word_windows, words
 CC_KINDS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+EITHER_BSD = "BSD-2-Clause OR BSD-3-Clause"
 # Wording of common licence notices, by SPDX identifier.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -28,8 +29,11 @@ NOTICES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    (EITHER_BSD, "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                 "provided that the following conditions are met"),
+    # The two licences differ in what follows the second condition.
+    ("BSD-2-Clause", "with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     *[(name, f"This work is licensed under the GNU {title} General Public License, version {version}.".replace("  ", " "))
       for name, title, version in [("GPL-2.0", "", "2"), ("AGPL-3.0", "Affero", "3"), ("LGPL-2.1", "Lesser", "2.1"),
@@ -102,7 +106,8 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
     A match counts where at least ``containment`` of the notice's distinct
     shingles stand close to the window. Where notices of several licences match
     one window, as versions of a licence do, the best contained one counts.
-    Notices of fewer than five words are looked up as they are.
+    Notices of fewer than five words are looked up as they are. The sentence that
+    two BSD licences share counts as either, unless the document holds more of one.
 
     Only windows with one of ``marker_words`` are hashed; a text without any of
     them cannot reach ``containment``. Null and empty texts hold no notice.
@@ -148,4 +153,6 @@ def scan_licenses(documents: DataFrame, notices: list[tuple[str, str]] = NOTICES
         around = F.split(low, r"(?<![\p{L}\p{N}])" + r"[^\p{L}\p{N}]+".join(phrase) + r"(?![\p{L}\p{N}])", 2)
         found = found.union(documents.where(low.contains(max(phrase, key=len))).where(F.size(around) > 1).select(
             "doc_id", F.lit(name), F.lit(1.0), F.size(words(around[0]))))
-    return found.groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.min("at").alias("first_word"))
+    best = found.groupBy("doc_id", "license").agg(F.max("share").alias("containment"), F.min("at").alias("first_word"))
+    exact = F.max(F.col("license").isin("BSD-2-Clause", "BSD-3-Clause")).over(Window.partitionBy("doc_id"))
+    return best.withColumn("exact", exact).where(~F.col("exact") | (F.col("license") != EITHER_BSD)).drop("exact")

@@ -75,3 +75,20 @@ def test_versions_of_a_licence_are_told_apart(texts):
     assert {"GPL-2.0", "AGPL-3.0", "LGPL-2.1", "CC-BY-3.0", "LicenseRef-All-Rights-Reserved"} <= {n for n, _ in notices}
     found = {(r.doc_id, r.license) for r in scan_licenses(documents).collect()}
     assert found == {(i, n) for i, (n, _) in enumerate(notices)}
+
+
+def test_bsd_licences_are_told_apart(texts):
+    shared = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+              "following conditions are met: ")
+    second = ("2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+              "following disclaimer in the documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+             "products derived from this software without specific prior written permission. ")
+    end = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS".'
+    documents = texts(shared + second + end, shared + second + third + end, shared)
+    assert sorted((r.doc_id, r.license) for r in scan_licenses(documents).collect()) == [
+        (0, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause OR BSD-3-Clause")]
+
+
+def test_no_documents_hold_no_notice(texts):
+    assert scan_licenses(texts("x").limit(0)).count() == 0
