@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
+SHARED = 200  # characters of a word that the trie keeps
 
 
 def piece_scores(path: str) -> dict[str, float]:
@@ -52,22 +53,31 @@ class PrefixTrie:
         self.terminal: dict[str, int] = {}
 
     def count(self, word: str) -> int:
-        """Tokens of a word with its word-start mark; kept in ``terminal``."""
-        node, path, marked = 0, [0], SPACE + word
+        """Tokens of a word with its word-start mark; kept in ``terminal``.
+
+        Prefixes of over ``SHARED`` characters are hardly ever shared; they are scored but not kept.
+        """
+        node, marked, scores = 0, SPACE + word, [self.best[0]]
         for end, char in enumerate(marked, 1):
+            if end > SHARED:
+                if len(scores) > 4 * self.longest:
+                    del scores[:-self.longest]
+                scores.append(self.forward(marked, end, scores))
+                continue
             after = self.children[node].get(char)
             if after is None:
                 after = len(self.best)
                 self.children[node][char] = after
                 self.children.append({})
-                self.best.append(self.forward(marked, end, path))
-            path.append(after)
+                self.best.append(self.forward(marked, end, scores))
+            scores.append(self.best[after])
             node = after
-        self.terminal[word] = tokens = -self.best[node][1]
+        self.terminal[word] = tokens = -scores[-1][1]
         return tokens
 
-    def forward(self, word: str, end: int, path: list[int]) -> tuple[float, int]:
-        score, fewer = self.best[path[end - 1]]
+    def forward(self, word: str, end: int, scores: list[tuple[float, int]]) -> tuple[float, int]:
+        """Best segmentation of the first ``end`` characters; ``scores`` ends with that of the prefix before."""
+        score, fewer = scores[-1]
         size = len(word[end - 1].encode("utf-8", "replace"))
         found = (score + size * self.byte, fewer - size)
         for length in self.endings.get(word[end - 1], ()):
@@ -75,7 +85,7 @@ class PrefixTrie:
                 break
             piece = self.scores.get(word[end - length:end])
             if piece is not None:
-                score, fewer = self.best[path[end - length]]
+                score, fewer = scores[-length]
                 found = max(found, (score + piece, fewer - 1))
         return found
 
@@ -91,20 +101,24 @@ def count_tokens(documents: DataFrame, model: str, limit: int = 1_000_000) -> Da
 
     Pre-tokens are the runs of visible characters, each with a word-start mark
     before it. Null and empty texts have none. A trie serves the texts of a worker
-    and starts anew beyond ``limit`` nodes; counts do not depend on that.
+    and starts anew beyond ``limit`` nodes, also within a long text; counts do not
+    depend on that.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = shared_trie(model)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column("text").to_pylist():
-                pieces = text.split()
-                if len(trie.best) > limit:
-                    trie.clear()
-                for word in set(pieces).difference(trie.terminal):
-                    trie.count(word)
+                pieces, total = text.split(), 0
+                for low in range(0, len(pieces), 10_000):
+                    part = pieces[low:low + 10_000]
+                    if len(trie.best) > limit:
+                        trie.clear()
+                    for word in set(part).difference(trie.terminal):
+                        trie.count(word)
+                    total += sum(map(trie.terminal.__getitem__, part))
                 words.append(len(pieces))
-                tokens.append(sum(map(trie.terminal.__getitem__, pieces)))
+                tokens.append(total)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())],
                                              names=["doc_id", "n_words", "n_tokens"])
 

@@ -84,3 +84,15 @@ def test_unigram_counts_match_a_search_of_all_segmentations(texts):
     assert [trie.count(w) for w in words] == [-best(SPACE + w)[1] for w in words]
     rows = count_tokens(texts(" ".join(words), None, "  "), file("piece_bpe_32k.model")).collect()
     assert [(r.n_words, r.n_tokens) for r in rows] == [(60, sum(map(trie.count, words))), (0, 0), (0, 0)]
+
+
+def test_very_long_words_and_texts_keep_the_trie_small(texts):
+    path = file("piece_bpe_32k.model")
+    rng = random.Random(6)
+    trie, whole = PrefixTrie(piece_scores(path)), "".join(rng.choice("aeinrst") for _ in range(50_000))
+    tokens = trie.count(whole)
+    assert len(trie.best) < 1000
+    wide = PrefixTrie(trie.scores)
+    parts = [whole[i:i + 7] for i in range(0, len(whole), 7)] * 3
+    rows = count_tokens(texts(whole, " ".join(parts)), path, limit=100).collect()
+    assert [(r.n_words, r.n_tokens) for r in rows] == [(1, tokens), (len(parts), sum(map(wide.count, parts)))]
