@@ -6,14 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import components, pair_blocks, row_slices, stored, text_buffer
+from sensorlake.llm.common import components, row_slices, stored, text_buffer
 
 WORDS = 5
 TREES = 16
-LONGEST_PREFIX = 8
+LEVELS = 8  # min-hashes in a label, 16 bits each
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -23,14 +23,22 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def prefix_length(similarity: float, recall: float) -> int:
-    """How many min-hashes two labels must share in one of the trees.
+def shortest_prefix(similarity: float, recall: float) -> int:
+    """Min-hashes that two labels may share at most if a pair of exactly ``similarity`` must meet in a trie with probability ``recall``."""
+    length = LEVELS
+    while length > 1 and 1 - (1 - similarity ** length) ** TREES < recall:
+        length -= 1
+    return length
+
+
+def adapted_prefix(shared: dict[int, int], shortest: int, recall: float) -> int:
+    """The longest prefix that keeps ``recall`` of the pairs that meet at the ``shortest`` one.
 
-    Starts at the longest prefix and shortens it until a pair of exactly
-    ``similarity`` shares one with probability ``recall``.
+    ``shared`` counts those pairs by the longest prefix that they share in any trie.
+    Starts at whole labels and gives up one level at a time.
     """
-    length = LONGEST_PREFIX
-    while length > 1 and 1 - (1 - similarity ** length) ** TREES < recall:
+    length = LEVELS
+    while length > shortest and sum(n for s, n in shared.items() if s >= length) < recall * sum(shared.values()):
         length -= 1
     return length
 
@@ -68,22 +76,21 @@ def shingles(buffer: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return grams[new], np.concatenate([[0], np.cumsum(np.bincount(row[new], minlength=rows))])
 
 
-def label_keys(grams: np.ndarray, starts: np.ndarray, prefix: int) -> np.ndarray:
-    """For every text with shingles and every tree, a hash of its label's first ``prefix`` min-hashes."""
-    seeds = np.random.default_rng(5).integers(1, 2**32, TREES * LONGEST_PREFIX, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+def labels(grams: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For every text with shingles and every tree, a label of eight min-hashes in two 64-bit numbers."""
+    seeds = np.random.default_rng(5).integers(1, 2**32, TREES * LEVELS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
     short = (grams >> np.uint64(32)).astype(np.uint32)
-    keys = np.zeros((len(starts) - 1, TREES), np.uint64)
-    for tree in range(TREES):
-        for level in range(prefix):
-            seed = seeds[tree * LONGEST_PREFIX + level]
-            x = (short ^ seed) * seed
-            low = np.minimum.reduceat((x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D), starts[:-1])
-            keys[:, tree] = mixed(keys[:, tree] * MULTIPLIER + low + np.uint64(tree + 1))
-    return keys
-
-
-def sketch(documents: DataFrame, prefix: int) -> DataFrame:
-    """``doc_id``, two hashes of the whole shingle set, and the trees' keys, for every text with a word."""
+    out = np.zeros((len(starts) - 1, TREES * 2), np.uint64)
+    for n, seed in enumerate(seeds):
+        x = (short ^ seed) * seed
+        low = np.minimum.reduceat((x ^ (x >> np.uint32(15))) * np.uint32(0x2C1B3C6D), starts[:-1])
+        half = n // (LEVELS // 2)
+        out[:, half] = (out[:, half] << np.uint64(16)) | (mixed(low * MULTIPLIER) >> np.uint64(48))
+    return out
+
+
+def sketch(documents: DataFrame) -> DataFrame:
+    """``doc_id``, two hashes of the whole shingle set, and its labels in all trees, for every text with a word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buffer, starts = text_buffer(batch.column("text"))
@@ -94,14 +101,14 @@ def sketch(documents: DataFrame, prefix: int) -> DataFrame:
                 if not len(some):
                     continue
                 begin = ends[:-1][some]
-                keys = label_keys(grams, np.append(begin, len(grams)), prefix)
+                found = labels(grams, np.append(begin, len(grams)))
                 both = [np.add.reduceat(mixed(grams * m), begin).view(np.int64) for m in (np.uint64(1), MULTIPLIER)]
-                trees = pa.ListArray.from_arrays(pa.array(np.arange(0, keys.size + 1, TREES, dtype=np.int32)),
-                                                 pa.array(keys.reshape(-1).view(np.int64)))
+                trees = pa.ListArray.from_arrays(pa.array(np.arange(0, found.size + 1, TREES * 2, dtype=np.int32)),
+                                                 pa.array(found.reshape(-1).view(np.int64)))
                 yield pa.RecordBatch.from_arrays([pa.array(ids[low:high][some]), *map(pa.array, both), trees],
-                                                 names=["doc_id", "set_a", "set_b", "keys"])
+                                                 names=["doc_id", "set_a", "set_b", "labels"])
 
-    return _texts(documents).mapInArrow(run, "doc_id bigint, set_a bigint, set_b bigint, keys array<bigint>")
+    return _texts(documents).mapInArrow(run, "doc_id bigint, set_a bigint, set_b bigint, labels array<bigint>")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
@@ -124,30 +131,77 @@ def overlaps(grams: np.ndarray, starts: np.ndarray, cells: int = 1 << 22) -> np.
     return common
 
 
+def trie_node(length: int) -> Column:
+    """The node that a label's first ``length`` min-hashes lead to, from ``tree``, ``head`` and ``tail``."""
+    half = LEVELS // 2
+    head = F.shiftrightunsigned("head", 16 * max(half - length, 0))
+    return F.xxhash64("tree", head, F.shiftrightunsigned("tail", 16 * (LEVELS - length)) if length > half else F.lit(0))
+
+
+def shared_levels(a: Column, b: Column) -> Column:
+    """How many min-hashes two labels share from their start."""
+    def lanes(field: str) -> Column:
+        gap = a[field].bitwiseXOR(b[field])
+        return sum((F.shiftrightunsigned(gap, 16 * k) == 0).cast("int") for k in range(LEVELS // 2))
+    return F.when(a["head"] == b["head"], lanes("tail") + LEVELS // 2).otherwise(lanes("head"))
+
+
+def prefix_tries(sets: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """``id`` and ``node`` of every set that shares a trie node with another, at the depth that the data need.
+
+    All sets first descend to the depth that finds any pair at the threshold. How deep
+    they stay together with the first set of their node tells how long a prefix may be.
+    """
+    shortest = shortest_prefix(similarity, recall)
+    halves = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(
+        t.alias("tree"), F.get("labels", t * 2).alias("head"), F.get("labels", t * 2 + 1).alias("tail")))
+    rows = sets.select("id", F.inline(halves)).withColumn("node", trie_node(shortest))
+    first = rows.groupBy("node").agg(F.min(F.struct("id", "head", "tail")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    tries = stored(rows.join(first.drop("n"), "node").select(
+        "id", "tree", "head", "tail", F.col("first.id").alias("first"),
+        shared_levels(F.struct("head", "tail"), F.col("first")).alias("levels")), "ngram-tries")
+    pairs = tries.where("id <> first").groupBy("id", "first").agg(F.max("levels").alias("levels"))
+    length = adapted_prefix({r.levels: r.n for r in pairs.groupBy("levels").agg(F.count(F.lit(1)).alias("n")).collect()}, shortest, recall)
+    return tries.select("id", trie_node(length).alias("node"))
+
+
+def deal_candidates(nodes: DataFrame, block: int) -> DataFrame:
+    """``id``, ``part``, ``part_a`` and ``part_b``: tasks in which every two sets of a node meet once.
+
+    A set's home is the largest node that it is in, or a random part of about ``block`` sets of that
+    node. The sets of a home meet in one task. Sets of different homes meet in a task of the two homes, which
+    gets only those that share a node with the other home. Sets without a common node hardly ever meet.
+    """
+    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sized = stored(nodes.join(sizes, "node"), "ngram-nodes")
+    largest = sized.groupBy("id").agg(F.max(F.struct("n", "node")).alias("home"))
+    homes = largest.select("id", F.xxhash64("home.node", F.pmod(F.xxhash64("id"), F.ceil(F.col("home.n") / block))).alias("part"))
+    placed = stored(sized.select("id", "node").join(homes, "id"), "ngram-homes")
+    there = placed.select("node", F.col("part").alias("other")).distinct()
+    return (placed.join(there, "node").select("id", "part", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"))
+            .distinct())
+
+
 def link_documents(documents: DataFrame, similarity: float = 0.8, recall: float = 0.999, block: int = 256) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``n_links`` and ``kept``.
 
     Two documents are linked if the Jaccard similarity of their sets of five-word
     shingles, in lower case, is at least ``similarity``. Each set gets a label of
-    min-hashes in every tree of a forest; sets that share a trie node at the
-    depth of ``prefix_length`` are candidates. Sets that candidates connect are
-    then compared exactly, each with each, in blocks of about ``block`` texts.
+    eight min-hashes in every trie of a forest. Sets whose labels share a prefix in
+    a trie are compared exactly. The prefix is shortened from the whole label until
+    at least ``recall`` of the likely pairs meet, however the corpus's copies differ.
 
     Documents with equal sets are compared once and counted in full. ``class_id``
     is the smallest ``doc_id`` reachable by links, and ``kept`` marks that
-    document. Null texts and those without a word link with nothing.
+    document. Null texts and those without a word link with nothing. Texts of any
+    length are compared whole.
     """
-    sketched = stored(sketch(documents, prefix_length(similarity, recall)), "ngram-sketches")
+    sketched = stored(sketch(documents), "ngram-sketches")
     sets = sketched.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("keys").alias("keys"))
+        F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.min("labels").alias("labels"))
     sets = stored(sets, "ngram-sets")
-    nodes = sets.select("id", F.explode("keys").alias("node"))
-    stems = nodes.groupBy("node").agg(F.min("id").alias("stem"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = components(nodes.join(stems, "node").where("id <> stem").select(F.col("id").alias("a"), F.col("stem").alias("b")))
-    members = stored(near.union(near.select(F.col("component").alias("id"), "component").distinct()), "ngram-candidates")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    dealt = pair_blocks(members.join(sizes, "component").join(sets.select("id", "copies"), "id"), F.col("size"), block)
-    found = stored(_compare(dealt.drop("size").join(_texts(documents).withColumnRenamed("doc_id", "id"), "id"), similarity), "ngram-links")
+    dealt = deal_candidates(prefix_tries(sets, similarity, recall), block).join(sets.select("id", "copies"), "id")
+    found = stored(_compare(dealt.join(_texts(documents).withColumnRenamed("doc_id", "id"), "id"), similarity), "ngram-links")
     roots = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     classes = (sets.join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left").join(roots, "id", "left")
                .select("set_a", "set_b", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -178,7 +232,7 @@ def _compare(tasks: DataFrame, similarity: float) -> DataFrame:
         some = np.flatnonzero(linked.any(1))
         return pa.table({"id": ids[some], "links": (linked @ copies)[some].astype(np.int64), "root": ids[root[some]]})
 
-    return tasks.groupBy("component", "part_a", "part_b").applyInArrow(run, "id bigint, links bigint, root bigint")
+    return tasks.groupBy("part_a", "part_b").applyInArrow(run, "id bigint, links bigint, root bigint")
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from sensorlake.llm.embedding_dedup import link_embeddings
 from sensorlake.llm.language_id import add_languages, fit_languages, hold_out_languages, keep_known_languages
-from sensorlake.llm.ngram_join import keep_one_of_each, link_documents
+from sensorlake.llm.ngram_join import TREES, adapted_prefix, deal_candidates, keep_one_of_each, link_documents, shortest_prefix
 from sensorlake.llm.substring_dedup import repeated_passages, remove_repeats
 
 
@@ -112,3 +112,24 @@ def test_texts_without_letters_have_no_language(texts):
 @pytest.mark.parametrize("operator", [link_documents, remove_repeats, keep_known_languages])
 def test_empty_tables(texts, operator):
     assert operator(texts("x").limit(0)).count() == 0
+
+
+def test_prefixes_are_shortened_until_enough_pairs_meet():
+    shortest = shortest_prefix(0.8, 0.999)
+    assert 1 - (1 - 0.8 ** shortest) ** TREES >= 0.999 > 1 - (1 - 0.8 ** (shortest + 1)) ** TREES
+    assert adapted_prefix({8: 1000}, shortest, 0.999) == 8
+    assert adapted_prefix({8: 990, 6: 10}, shortest, 0.999) == 6
+    assert adapted_prefix({8: 900, 5: 99, 4: 1}, shortest, 0.999) == 5
+    assert adapted_prefix({8: 1, 4: 1}, shortest, 0.999) == shortest
+    assert adapted_prefix({}, shortest, 0.999) == 8
+
+
+def test_sets_without_a_common_node_do_not_meet(spark):
+    # A chain: each set shares a node with the next one only.
+    nodes = spark.createDataFrame([(i, n) for i in range(40) for n in (i, i + 1)], "id bigint, node bigint")
+    tasks = {}
+    for r in deal_candidates(nodes, 256).collect():
+        tasks.setdefault((r.part_a, r.part_b), []).append((r.id, r.part))
+    met = [(a, b) for (x, y), rows in tasks.items() for a, p in rows for b, q in rows if a < b and (x == y or p != q)]
+    assert {(i, i + 1) for i in range(39)} <= set(met)
+    assert len(met) == len(set(met)) < 120
