@@ -168,15 +168,18 @@ def prefix_tries(sets: DataFrame, similarity: float, recall: float) -> DataFrame
 def deal_candidates(nodes: DataFrame, block: int) -> DataFrame:
     """``id``, ``part``, ``part_a`` and ``part_b``: tasks in which every two sets of a node meet once.
 
-    A set's home is the largest node that it is in, or a random part of about ``block`` sets of that
-    node. The sets of a home meet in one task. Sets of different homes meet in a task of the two homes, which
-    gets only those that share a node with the other home. Sets without a common node hardly ever meet.
+    A set's home is the largest node of the first set in its own largest node, which brings nearly all
+    of a large group together. Homes of over ``block`` sets are split at random. The sets of a part meet in one
+    task. Sets of different parts meet in a task of the two parts, which gets only those that share a
+    node with the other part. Sets without a common node hardly ever meet.
     """
-    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = nodes.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first")).where("n > 1")
     sized = stored(nodes.join(sizes, "node"), "ngram-nodes")
-    largest = sized.groupBy("id").agg(F.max(F.struct("n", "node")).alias("home"))
-    homes = largest.select("id", F.xxhash64("home.node", F.pmod(F.xxhash64("id"), F.ceil(F.col("home.n") / block))).alias("part"))
-    placed = stored(sized.select("id", "node").join(homes, "id"), "ngram-homes")
+    largest = stored(sized.groupBy("id").agg(F.max(F.struct("n", "node", "first")).alias("top")).select("id", "top.node", "top.first"), "ngram-largest")
+    homes = largest.select("id", "first").join(largest.select(F.col("id").alias("first"), F.col("node").alias("home")), "first")
+    parts = homes.groupBy("home").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
+    placed = homes.join(parts, "home").select("id", F.xxhash64("home", F.pmod(F.xxhash64("id"), "parts")).alias("part"))
+    placed = stored(sized.select("id", "node").join(placed, "id"), "ngram-homes")
     there = placed.select("node", F.col("part").alias("other")).distinct()
     return (placed.join(there, "node").select("id", "part", F.least("part", "other").alias("part_a"), F.greatest("part", "other").alias("part_b"))
             .distinct())
