@@ -7,18 +7,20 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import stored
+from sensorlake.llm.common import row_slices, stored, text_buffer
 from sensorlake.llm.id_coder import decode_ids, encode_ids
 
 BLOCK_IDS = 1 << 20
+PART_BYTES = 4 << 20  # texts that a task encodes at once
 BLOCKS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
@@ -64,45 +66,67 @@ class CachedEncoder:
         spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
         return b"".join([self.codes[t.id] for t in self.merges.tokenize(self.letters[0x20] + spelt)])
 
-    def learn(self, pieces: set[str]) -> None:
-        """Encodes pieces that follow a space."""
-        known, tails = self.pieces, self.tails
-        for piece in pieces:
+    def piece(self, piece: str) -> bytes:
+        """Ids of a piece that follows a space."""
+        ids = self.pieces.get(piece)
+        if ids is None:
             head = piece if piece.isalpha() else self.LETTERS.match(piece)[0]
             if not head.isalpha():
-                known[piece] = self.whole(" " + piece)
-                continue
-            ids = known.get(head)
-            if ids is None:
-                ids = known[head] = self.word(head)
-            if len(head) < len(piece):
+                ids = self.whole(" " + piece)
+            elif len(head) == len(piece):
+                ids = self.word(head)
+            else:
                 rest = piece[len(head):]
-                tail = tails.get(rest)
+                tail = self.tails.get(rest)
                 if tail is None:
-                    tail = tails[rest] = self.whole(rest)
-                known[piece] = ids + tail
+                    tail = self.tails[rest] = self.whole(rest)
+                ids = self.piece(head) + tail
+            self.pieces[piece] = ids
+        return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; there are no nulls.
+
+        Arrow cuts the texts and numbers their distinct pieces, so Python sees each piece once.
+        """
         if len(self.pieces) > self.limit:
             self.pieces, self.tails = {}, {}
-        split = [self.split(t) for t in texts]
-        self.learn(set().union(*(rest for _, rest in split)).difference(self.pieces))
-        return [self.whole(first) + b"".join(map(self.pieces.__getitem__, rest)) for first, rest in split]
+        whole = texts.to_pylist()
+        odd = {n for n, t in enumerate(whole) if self.LOOSE_SPACE.search(t) or any(map(t.__contains__, self.special))}
+        plain = pa.array(["" if n in odd else t for n, t in enumerate(whole)], pa.large_string()) if odd else texts
+        cut = pc.split_pattern(plain, " ")
+        numbered = cut.flatten().dictionary_encode()
+        at = numbered.indices.to_numpy().astype(np.int64)
+        pieces = numbered.dictionary.to_numpy(zero_copy_only=False)
+        bounds = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
+        first = [self.whole(pieces[n]) for n in at[bounds[:-1]]]
+        at[bounds[:-1]] = np.arange(len(first)) + len(pieces)
+        codes = [*map(self.piece, pieces), *first]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
+        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(codes), "<u4")
+        lengths = sizes[at]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = pool[np.repeat(starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
+        places = ends[bounds].tolist()
+        return [self.loose(whole[n]) if n in odd else ids[a:b].tobytes() for n, (a, b) in enumerate(pairwise(places))]
+
+    def loose(self, text: str) -> bytes:
+        """Ids of a text with several spaces in a row, spaces before other blanks, or special tokens."""
+        first, rest = self.split(text)
+        return self.whole(first) + b"".join(map(self.piece, rest))
 
     def split(self, text: str) -> tuple[str, list[str]]:
         """The text's start, and its pieces after single spaces that a visible character follows."""
         if any(map(text.__contains__, self.special)):
             return text, []
         first, *rest = text.split(" ")
-        if self.LOOSE_SPACE.search(text):
-            joined = [first]
-            for piece in rest:
-                if not piece or piece[0].isspace():
-                    joined[-1] += " " + piece
-                else:
-                    joined.append(piece)
-            first, *rest = joined
+        joined = [[first]]
+        for piece in rest:
+            if not piece or piece[0].isspace():
+                joined[-1].append(piece)
+            else:
+                joined.append([piece])
+        first, *rest = map(" ".join, joined)
         return first, rest
 
 
@@ -133,9 +157,9 @@ def write_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 500):
-                part = batch.slice(low, 500)
-                texts = encoder.encode(part.column("text").to_pylist())
+            for low, high in row_slices(text_buffer(batch.column("text"))[1], PART_BYTES):
+                part = batch.slice(low, high - low)
+                texts = encoder.encode(part.column("text"))
                 for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
                     waiting.append((doc, ids + end))
                     held += len(ids) // 4 + 1
