@@ -69,9 +69,12 @@ def shared_segments(lines: DataFrame, equal: DataFrame, edits: int) -> DataFrame
 
 
 def lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """``place``, ``line``, ``size`` and ``sig`` of the lines at ``(doc_id, pos)``, read from their documents again."""
+    """``place``, ``line``, ``size`` and ``sig`` of the lines at ``(doc_id, pos)``, read from their documents again.
+
+    The places grow with the corpus, so they are merged with the documents at every size and never broadcast.
+    """
     wanted = stored(places.groupBy("doc_id").agg(F.collect_set("pos").alias("wanted")), "places")
-    found = documents.select("doc_id", "text").join(wanted, "doc_id")
+    found = documents.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
     lines = (found.select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
              .where(F.array_contains("wanted", F.col("pos"))))
     return lines.select(F.struct(*PLACE).alias("place"), "line", F.char_length("line").alias("size"), signature(F.col("line")).alias("sig"))
