@@ -9,8 +9,9 @@ from sensorlake.llm.common import stored, unused
 
 PLACE = ["doc_id", "pos"]
 # Letters whose counts form a line's signature; one edit changes two counts by one at most.
-SIGNATURE_LETTERS = "etaoin"
-COUNT_BITS = 10
+SIGNATURE_LETTERS = ["etaoinsr", "hldcumfp", "gwybvkqj"]  # eight to a 64-bit number
+# Counts 0 to 15 in 8 bits each, so that two counts differ in as many bits as steps lie between them on a circle of 16.
+COUNT_CODES = [(1 << n) - 1 if n <= 8 else 256 - (1 << n - 8) for n in range(16)]
 LENGTH_BIN = 16
 
 
@@ -81,20 +82,23 @@ def lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def signature(line: Column) -> Column:
-    """Counts of a few letters, each modulo 1024."""
-    packed = F.lit(0).cast("bigint")
-    for n, letter in enumerate(SIGNATURE_LETTERS):
-        count = (F.length(line) - F.length(F.replace(line, F.lit(letter)))).cast("bigint")
-        packed = packed.bitwiseOR(F.shiftleft(count.bitwiseAND((1 << COUNT_BITS) - 1), COUNT_BITS * n))
-    return packed
+    """Codes of the signature's letter counts, each modulo 16, as an array of one number for every eight letters."""
+    codes = F.array(*[F.lit(code).cast("bigint") for code in COUNT_CODES])
+
+    def packed(letters: str) -> Column:
+        total = F.lit(0).cast("bigint")
+        for n, letter in enumerate(letters):
+            count = F.length(line) - F.length(F.replace(line, F.lit(letter)))
+            total = total.bitwiseOR(F.shiftleft(F.get(codes, count % len(COUNT_CODES)), 8 * n))
+        return total
+    return F.array(*map(packed, SIGNATURE_LETTERS))
 
 
 def signature_distance(a: Column, b: Column) -> Column:
+    """How far the letter counts of two lines lie apart in all, or less."""
     total = F.lit(0)
     for n in range(len(SIGNATURE_LETTERS)):
-        gap = F.abs(F.shiftright(a, COUNT_BITS * n).bitwiseAND((1 << COUNT_BITS) - 1)
-                    - F.shiftright(b, COUNT_BITS * n).bitwiseAND((1 << COUNT_BITS) - 1))
-        total = total + F.least(gap, (1 << COUNT_BITS) - gap)
+        total = total + F.bit_count(F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n))))
     return total
 
 
