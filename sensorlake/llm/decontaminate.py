@@ -17,8 +17,9 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "ft", "yard",
          *[f"{size}{unit}{end}" for size in ("milli", "centi", "kilo") for unit in ("meter", "metre", "gram", "liter", "litre")
            for end in ("", "s")], "meter", "meters", "metre", "metres", "gram", "grams"]
 WINDOW = 8
-# A run of capitalised words, a run of numbers, or a word.
-TOKENS = r"\p{Lu}\p{L}*(?:[\s'’-]+\p{Lu}\p{L}*)*|\p{N}+(?:[\s.,:/-]\p{N}+)*|\p{L}+"
+# A run of capitalised words, a run of numbers, or a word. Runs never give back what they matched (``*+``): Java
+# would otherwise go one call deeper for each word, and thousands of them would overflow the stack.
+TOKENS = r"\p{Lu}\p{L}*(?:[\s'’-]+\p{Lu}\p{L}*)*+|\p{N}+(?:[\s.,:/-]\p{N}+)*+|\p{L}+"
 
 
 def tokens_of(text: Column) -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from sensorlake.llm.decontaminate import find_benchmark_items, without_benchmark_items
+from pyspark.sql import functions as F
+
+from sensorlake.llm.decontaminate import find_benchmark_items, tokens_of, without_benchmark_items
 from sensorlake.llm.licenses import NOTICES, scan_licenses
 
 ITEM = "Anna buys 12 apples and 3 pears for 5 dollars, then gives 12 of them to Bert before the long train ride home."
@@ -53,6 +55,12 @@ def test_letter_case_hides_no_item(spark, texts):
     assert {r.doc_id for r in found.collect()} == {0, 1, 2}
 
 
+def test_long_runs_of_names_and_numbers_are_one_token(texts):
+    """Lists of thousands of names or numbers, made up here, as in registers and tables."""
+    documents = texts("Ada Bo-Li " * 20_000, "1 2:3 " * 20_000 + "end")
+    assert [r[0] for r in documents.orderBy("doc_id").select(F.size(tokens_of(F.col("text")))).collect()] == [1, 2]
+
+
 def test_every_notice_is_found_at_any_offset(texts):
     rng = random.Random(2)
     rows = [f"{filler(rng, lead)} {text.upper() if lead % 2 else text} {filler(rng, 40)}"
