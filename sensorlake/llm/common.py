@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from sensorlake.session import fresh_workspace
 
-WORDS = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*"
+# ``*+`` keeps Java from going one call deeper for each part of a number, as a long list without spaces has thousands.
+WORDS = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*+"
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:

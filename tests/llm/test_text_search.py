@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from sensorlake.llm.common import words
 from sensorlake.llm.decontaminate import find_benchmark_items, tokens_of, without_benchmark_items
 from sensorlake.llm.licenses import NOTICES, scan_licenses
 
@@ -61,6 +62,10 @@ def test_long_runs_of_names_and_numbers_are_one_token(texts):
     assert [r[0] for r in documents.orderBy("doc_id").select(F.size(tokens_of(F.col("text")))).collect()] == [1, 2]
 
 
+def test_long_lists_without_spaces_are_one_word(texts):
+    assert texts("1,2.3," * 20_000 + "4 end").select(words(F.col("text"))[1]).first()[0] == "end"
+
+
 def test_every_notice_is_found_at_any_offset(texts):
     rng = random.Random(2)
     rows = [f"{filler(rng, lead)} {text.upper() if lead % 2 else text} {filler(rng, 40)}"
