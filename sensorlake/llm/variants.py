@@ -59,13 +59,14 @@ def near_words(words: DataFrame) -> DataFrame:
     """``(word, other, m)``: every word with each word one edit away, both ways, and that word's count.
 
     ``words`` has ``word`` and ``n``, one row per word. Reduced words are joined,
-    and what meets is compared as written.
+    and what meets is compared as written. Each word has dozens of keys, which the
+    stored size of the words doesn't show, so they are merged and never broadcast.
     """
     reduced = F.translate("word", LETTERS, REDUCED)
     generated = words.select("word", "n", F.explode(neighbourhood(reduced)).alias("key"))
     known = words.select(F.col("word").alias("other"), F.col("n").alias("m"), F.xxhash64(reduced).alias("key"))
     longer = F.char_length("word") - F.char_length("other")
-    met = generated.join(known, "key").where(longer.isin(0, 1) & (F.levenshtein("word", "other", 1) == 1)).select(
+    met = generated.join(known.hint("merge"), "key").where(longer.isin(0, 1) & (F.levenshtein("word", "other", 1) == 1)).select(
         "word", "n", "other", "m", (longer == 1).alias("both"))
     ways = F.array(F.struct("word", "other", "m"), F.when(F.col("both"), F.struct(
         F.col("other").alias("word"), F.col("word").alias("other"), F.col("n").alias("m"))))
@@ -76,12 +77,13 @@ def roots(forms: DataFrame) -> DataFrame:
     """``(word, root)`` for rows ``(word, form)``: the last word that is reached from form to form.
 
     Each step doubles the distance looked ahead. A form is at least twice as
-    frequent as its word, so there are few steps and no circles.
+    frequent as its word, so there are few steps and no circles. The forms grow
+    with the vocabulary and are merged at every size.
     """
     ahead = stored(forms.select("word", F.col("form").alias("root")), "roots")
     while True:
         then = ahead.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        further = stored(ahead.join(then, "root", "left").select("word", F.coalesce("further", "root").alias("root"),
+        further = stored(ahead.join(then.hint("merge"), "root", "left").select("word", F.coalesce("further", "root").alias("root"),
                                                                  F.col("further").isNotNull().alias("moved")), "roots")
         ahead = further.select("word", "root")
         if further.where("moved").isEmpty():
@@ -100,10 +102,10 @@ def spelling_variants(documents: DataFrame, min_length: int = 5, min_count: int
     words = stored(word_counts(documents).where((F.char_length("word") >= min_length) & (F.col("n") >= min_count)), "words")
     best = near_words(words).groupBy("word").agg(
         F.count(F.lit(1)).alias("n_near"), F.min(F.struct((-F.col("m")).alias("less"), "other")).alias("best"))
-    known = stored(words.join(best, "word", "left").select(
+    known = stored(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(-F.col("best.less") >= F.col("n") * times, F.struct(F.col("best.other").alias("form"), (-F.col("best.less")).alias("n")))
         .alias("best")), "variants")
     last = roots(known.where("best IS NOT NULL").select("word", "best.form"))
-    return known.join(last, "word", "left").select(
+    return known.join(last.hint("merge"), "word", "left").select(
         "word", "best.form", F.coalesce("root", "word").alias("root"), "n", "n_near", F.col("best.n").alias("form_n"))

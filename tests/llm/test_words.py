@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from sensorlake.llm.collocations import collocations
 from sensorlake.llm.packing import Limits, pack_documents, plan_sequences
-from sensorlake.llm.variants import spelling_variants, word_counts
+from sensorlake.llm.variants import near_words, spelling_variants, word_counts
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -104,6 +104,15 @@ def test_variants_match_all_pairs(spark):
     assert word_counts(docs.where("doc_id >= 900")).count() == 0
 
 
+def test_keys_of_words_are_never_broadcast(spark, tmp_path, capsys):
+    """A small stored vocabulary still has dozens of keys a word."""
+    spark.createDataFrame([("lantern", 9), ("lanterns", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    near.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert {tuple(r) for r in near.collect()} == {("lantern", "lanterns", 3), ("lanterns", "lantern", 9)}
+
+
 def test_packed_documents_read_back(texts):
     """Every document's ids, pieced together from the sequences, are the library's."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
