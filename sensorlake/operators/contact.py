@@ -80,8 +80,7 @@ def sensor_locations(readings: DataFrame, gateway_names: DataFrame, slot: str =
     alphabetically first among equals. A stay lasts until another gateway takes
     over; slots without readings don't end it.
     """
-    accepted = conform.measurement_row(conform.with_reasons(readings), keep=("device_id", "gateway_id", "received_at")).where(
-        (F.size("reasons") == 0) & F.col("rssi").isNotNull())
+    accepted = conform.fitting_rows(readings, keep=("device_id", "gateway_id", "received_at")).where(F.col("rssi").isNotNull())
     length = F.unix_micros(F.timestamp_seconds(F.lit(0)) + F.expr(f"INTERVAL {slot}"))
     moment, gateway = F.unix_micros(contact_time()), normalize_mac(F.col("gateway_id"))
     # One row per sensor and slot, so that a history is ordered by slots and not by readings.

@@ -16,6 +16,7 @@ from sensorlake.functions import climate as C
 from sensorlake.functions.mac import normalize_mac
 from sensorlake.functions.numeric import round_ratio
 from sensorlake.operators import conform, frames
+from sensorlake.operators.messages import fence
 from sensorlake.operators.trends import contact_time
 
 SLOTS = 8  # a slot is so many times as long as the gap that rows look across
@@ -42,8 +43,7 @@ def timed_measurements(readings: DataFrame, *columns: str | Column) -> DataFrame
     Metrics missing in a reading are filled from its raw frame first. ``t`` is the
     event time in microseconds, or the arrival where the clock was not set.
     """
-    filled = conform.with_reasons(frames.backfilled_readings(readings))
-    rows = conform.measurement_row(filled, keep=("device_id", "received_at")).where(F.size("reasons") == 0)
+    rows = conform.fitting_rows(frames.backfilled_readings(readings), keep=("device_id", "received_at"))
     return rows.select(normalize_mac(F.col("device_id")).alias("tag"), F.unix_micros(contact_time()).alias("t"), *columns)
 
 
@@ -124,10 +124,10 @@ def regular_series(readings: DataFrame, step: str = "5 minutes", max_gap: str =
             .agg(metric("temperature", "decimal(7,4)"), metric("humidity", "decimal(7,4)"), metric("pressure", "decimal(14,4)")))
 
 
-def twice_median(values: Column) -> Column:
-    """Sum of the middle two of an array, which are the same element where its size is odd."""
-    ordered = F.sort_array(values)
-    return F.get(ordered, F.floor((F.size(ordered) - 1) / 2).cast("int")) + F.get(ordered, F.floor(F.size(ordered) / 2).cast("int"))
+def twice_median(values: list[Column], n: Column) -> Column:
+    """Sum of the middle two of the ``n`` values that are not null; they are the same one where ``n`` is odd."""
+    ordered = F.sort_array(F.array(*values), asc=False)  # nulls come last
+    return F.get(ordered, F.shiftright(n - 1, 1)) + F.get(ordered, F.shiftright(n, 1))
 
 
 def sensor_outliers(readings: DataFrame, reach: str = "1 hour") -> DataFrame:
@@ -141,15 +141,22 @@ def sensor_outliers(readings: DataFrame, reach: str = "1 hour") -> DataFrame:
     points = metric_points(readings).groupBy(
         "tag", "metric", "t", (F.col("value") * 10_000).cast("bigint").alias("v")).agg(F.min("msg_id").alias("msg_id"))
     length = micros(reach)
-    own = slot_of(F.col("t"), length)
-    seen = points.withColumn("slot", F.explode(F.array(own - length, own, own + length)))
-    around = Window.partitionBy("tag", "metric", "slot").orderBy("t", "v").rowsBetween(-OUTLIER_REACH, OUTLIER_REACH)
-    near = F.filter(F.col("around"), lambda p: F.abs(p["t"] - F.col("t")) <= length)
-    judged = (seen.withColumn("around", F.collect_list(F.struct("t", "v")).over(around)).where(F.col("slot") == own)
-              .withColumn("near", F.transform(near, lambda p: p["v"]))
-              .withColumn("middle", twice_median(F.col("near")))
-              .withColumn("spread", twice_median(F.transform("near", lambda v: F.abs(v * 2 - F.col("middle")))))
+    slot = length * SLOTS
+    own = slot_of(F.col("t"), slot)
+    # A slot also sees the points within reach of its start and end.
+    before, after = F.when(F.col("t") - own <= length, own - slot), F.when(own + slot - F.col("t") <= length, own + slot)
+    seen = points.withColumn("slot", F.explode(F.array_compact(F.array(own, before, after))))
+    order = Window.partitionBy("tag", "metric", "slot").orderBy("t", "v")
+    steps = [i for i in range(-OUTLIER_REACH, OUTLIER_REACH + 1) if i]
+    beside = seen.select("*", *[F.lead(c, i).over(order).alias(f"{c}{i}") for i in steps for c in ("t", "v")]).where(F.col("slot") == own)
+    near = beside.select("tag", "metric", "t", "v", "msg_id", *[
+        F.when(F.abs(F.col(f"t{i}") - F.col("t")) <= length, F.col(f"v{i}")).alias(f"v{i}") for i in steps])
+    values = [F.col("v"), *[F.col(f"v{i}") for i in steps]]
+    judged = (near.withColumn("n", sum(F.col(f"v{i}").isNotNull().cast("int") for i in steps) + 1)
+              .withColumn("middle", twice_median(values, F.col("n")))
+              .withColumn("spread", twice_median([F.abs(v * 2 - F.col("middle")) for v in values], F.col("n")))
               .withColumn("off", F.abs(F.col("v") * 2 - F.col("middle"))))
+    judged = fence(judged.select("tag", "metric", "t", "v", "msg_id", "middle", "spread", "off"))
     least = F.lit(None).cast("bigint")
     for metric, size in LEAST_STEPS.items():
         least = F.when(F.col("metric") == metric, F.lit(size * 10_000)).otherwise(least)

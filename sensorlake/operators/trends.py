@@ -32,9 +32,8 @@ def battery_trend(readings: DataFrame) -> DataFrame:
     that break storage limits are left out. The charge is the average of the
     readings' own percentages.
     """
-    filled = conform.with_reasons(frames.backfilled_readings(readings))
-    rows = conform.measurement_row(filled, keep=("device_id", "received_at")).where(
-        (F.size("reasons") == 0) & F.col("battery_voltage").isNotNull())
+    rows = conform.fitting_rows(frames.backfilled_readings(readings), keep=("device_id", "received_at")).where(
+        F.col("battery_voltage").isNotNull())
     percentage = C.battery_percentage(F.col("battery_voltage")).cast("decimal(9,3)")
     return (rows.groupBy(normalize_mac(F.col("device_id")).alias("tag"),
                          F.to_date(contact_time()).alias("day"))
@@ -120,8 +119,7 @@ def sensor_timeline(readings: DataFrame) -> DataFrame:
     reading are filled from its raw frame first. Time, gateway and signal come from
     the copy with the strongest signal, the one of smallest id among equals.
     """
-    filled = conform.with_reasons(frames.backfilled_readings(readings))
-    rows = conform.measurement_row(filled, keep=("device_id", "gateway_id")).where(F.size("reasons") == 0)
+    rows = conform.fitting_rows(frames.backfilled_readings(readings), keep=("device_id", "gateway_id"))
     gateway = normalize_mac(F.col("gateway_id"))
     moment = F.when(F.col("measurement_sequence_number").isNull(), F.col("ts"))
     merged = rows.groupBy(normalize_mac(F.col("device_id")).alias("tag"), moment.alias("moment"), *frames.METRICS).agg(

@@ -163,6 +163,13 @@ def test_outliers(readings, measured):
     assert len(found) == len(set(found)) > 0 and set(found) == wanted
 
 
+def test_limits_are_checked_once(readings, capsys):
+    """Filters on what the raw frames fill in would decode the frames again for every limit."""
+    series.sensor_outliers(readings).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert filters and max(map(len, filters)) < 2000
+
+
 def test_stays_near_gateways(spark, readings, folder):
     slot, heard = 15 * MINUTE, collections.defaultdict(dict)
     kept = conform.measurement_row(conform.with_reasons(readings), keep=("device_id", "gateway_id", "received_at")).where("size(reasons) = 0")
