@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlake.llm.common import map_batches
+
 NEVER = np.iinfo(np.int64).max
 
 
@@ -113,10 +115,10 @@ class WordBpe:
 
     Normalisation and the split into words follow the file; merging is done here,
     once for each distinct piece between spaces. The cache of pieces starts anew
-    when it holds ``limit`` of them.
+    when it holds ``limit`` of them, about 60 MB, as a worker keeps it for later tasks.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000) -> None:
+    def __init__(self, path: str, limit: int = 200_000) -> None:
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(path)
         self.normal, self.pre = tokenizer.normalizer, tokenizer.pre_tokenizer
@@ -182,4 +184,5 @@ def encode_documents(documents: DataFrame, tokenizer: str, ids: bool = False) ->
 
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] + ["ids"] * ids
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string" + ", ids binary" * ids
-    return documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(run, schema)
+    texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    return map_batches(texts, run, schema)

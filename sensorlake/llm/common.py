@@ -8,11 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlake.session import fresh_workspace
 
 # ``*+`` keeps Java from going one call deeper for each part of a number, as a long list without spaces has thousands.
 WORDS = r"\p{L}+|\p{N}+(?:[.,]\p{N}+)*+"
+BATCH_BYTES = 4 << 20
 
 
 def load(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -30,6 +32,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_batches(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: T.StructType | str) -> DataFrame:
+    """``df.mapInArrow(run, schema)`` in batches of about ``BATCH_BYTES``.
+
+    Spark counts only rows otherwise, and 10,000 long texts fill tens of megabytes several times over: in the JVM, on
+    their way and in Python. The setting holds for the session, as Spark reads it when the rows are computed.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(run, schema)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, made longer until no column of ``df`` has it."""
     while name.lower() in map(str.lower, df.columns):

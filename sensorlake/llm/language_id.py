@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlake.llm.common import row_slices, text_buffer, unused
+from sensorlake.llm.common import map_batches, row_slices, text_buffer, unused
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
@@ -90,7 +90,8 @@ def add_languages(documents: DataFrame, model: LanguageModel, keep: list[str] |
     two names are replaced.
     """
     keep = [c for c in (documents.columns if keep is None else keep) if c not in ("lang_pred", "score")]
-    text, letter = unused(documents, "whole_text"), unused(documents, "has_letter")
+    # A text that is kept travels only once.
+    text, letter = "text" if "text" in keep else unused(documents, "whole_text"), unused(documents, "has_letter")
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,9 +115,9 @@ def add_languages(documents: DataFrame, model: LanguageModel, keep: list[str] |
 
     fields = [documents.schema[c] for c in keep]
     schema = T.StructType(fields).add("lang_pred", T.StringType()).add("score", T.DoubleType())
-    return documents.select(
-        *keep, F.coalesce("text", F.lit("")).cast("binary").alias(text),
-        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter)).mapInArrow(run, schema)
+    read = [] if text in keep else [F.col("text").alias(text)]
+    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias(letter)
+    return map_batches(documents.select(*keep, *read, has_letter), run, schema)
 
 
 def fold(doc_id: Column, folds: int = 4) -> Column:

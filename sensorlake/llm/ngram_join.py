@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import components, row_slices, stored, text_buffer
+from sensorlake.llm.common import components, map_batches, row_slices, stored, text_buffer
 
 WORDS = 5
 TREES = 16
@@ -108,7 +108,7 @@ def sketch(documents: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[low:high][some]), *map(pa.array, both), trees],
                                                  names=["doc_id", "set_a", "set_b", "labels"])
 
-    return _texts(documents).mapInArrow(run, "doc_id bigint, set_a bigint, set_b bigint, labels array<bigint>")
+    return map_batches(_texts(documents), run, "doc_id bigint, set_a bigint, set_b bigint, labels array<bigint>")
 
 
 def _texts(documents: DataFrame) -> DataFrame:
