@@ -93,6 +93,11 @@ def backfilled_readings(readings: DataFrame) -> DataFrame:
         .drop("_body", *[f"_d_{m}" for m in METRICS])
 
 
+def filled_metrics(backfilled: DataFrame) -> DataFrame:
+    """The eleven metrics of every reading of :func:`backfilled_readings`."""
+    return backfilled.select("msg_id", *METRICS)
+
+
 def frame_backfill(readings: DataFrame) -> DataFrame:
     """The eleven metrics of every reading after filling gaps from its raw frame."""
-    return backfilled_readings(readings).select("msg_id", *METRICS)
+    return filled_metrics(backfilled_readings(readings))

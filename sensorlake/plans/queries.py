@@ -295,10 +295,13 @@ def frame_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def frame_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings' metrics with gaps filled from their raw frames; the filled table is rewritten."""
-    run = ingest_run(spark, sf_dir, "backfill")
-    filled = frames.backfilled_readings(run.readings())
-    conform.storage_conform(filled).write.mode("overwrite").parquet(f"{run.workdir}/measurements_backfilled")
-    return frames.frame_backfill(run.readings())
+    workdir = fresh_workspace(spark, "backfill")
+    # Stored once filled, so that each payload is parsed and each frame decoded only once for both tables.
+    frames.backfilled_readings(_readings(spark, sf_dir)).drop("raw_data", "coordinates", "provider_id", "received_at").write.parquet(
+        f"{workdir}/readings")
+    filled = spark.read.parquet(f"{workdir}/readings")
+    conform.storage_conform(filled).write.parquet(f"{workdir}/measurements_backfilled")
+    return frames.filled_metrics(filled)
 
 
 def battery_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
