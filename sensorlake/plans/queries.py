@@ -482,13 +482,13 @@ def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, sf_dir: str, label: str, keep: list[str]) -> DataFrame:
-    run = ingest_run(spark, sf_dir, label)
-    table = f"{run.workdir}/measurements_hourly"
+    workdir = fresh_workspace(spark, label)
+    table = f"{workdir}/measurements_hourly"
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
-    fresh = maintenance_job.write_dated(rollup.hourly_rollup(run.measurements()), f"{run.workdir}/rollup", "ts_hour")
+    fresh = maintenance_job.write_dated(hourly_rollup(spark, sf_dir), f"{workdir}/rollup", "ts_hour")
     merged = maintenance.merge_affected(stored, fresh, keep)
     # Merged rows are staged before they replace partitions of the table that they were read from.
-    staged = maintenance_job.write_dated(merged, f"{run.workdir}/refresh_staged", "ts_hour")
+    staged = maintenance_job.write_dated(merged, f"{workdir}/refresh_staged", "ts_hour")
     (sinks.by_date(staged, "ts_hour").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ts_date").parquet(table))
     return _read_hourly(spark, table)
