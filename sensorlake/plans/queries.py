@@ -473,10 +473,9 @@ def _read_hourly(spark: SparkSession, path: str) -> DataFrame:
 
 def hourly_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly table after appending rollups of the not-yet-aggregated closed hours."""
-    run = ingest_run(spark, sf_dir, "hourly-incremental")
-    table = f"{run.workdir}/measurements_hourly"
+    table = f"{fresh_workspace(spark, 'hourly-incremental')}/measurements_hourly"
     stored = maintenance_job.write_dated(_archive(spark, sf_dir), table, "ts_hour")
-    new_rows = maintenance.hourly_incremental_rows(stored, run.measurements())
+    new_rows = maintenance.hourly_incremental_rows(stored, _measurements(spark, sf_dir))
     sinks.by_date(new_rows, "ts_hour").write.mode("append").partitionBy("ts_date").parquet(table)
     return _read_hourly(spark, table)
 
