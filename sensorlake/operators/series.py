@@ -40,10 +40,12 @@ def slot_of(moment: Column, length: Column) -> Column:
 def timed_measurements(readings: DataFrame, *columns: str | Column) -> DataFrame:
     """``tag``, ``t`` and ``columns`` of every reading that fits the storage limits.
 
+    The columns may use the reading's ``id``, temperature, humidity and pressure.
     Metrics missing in a reading are filled from its raw frame first. ``t`` is the
     event time in microseconds, or the arrival where the clock was not set.
     """
-    rows = conform.fitting_rows(frames.backfilled_readings(readings), keep=("device_id", "received_at"))
+    rows = conform.fitting_rows(frames.backfilled_readings(readings), keep=("device_id", "received_at"),
+                                columns=("id", "ts", *LEAST_STEPS))
     return rows.select(normalize_mac(F.col("device_id")).alias("tag"), F.unix_micros(contact_time()).alias("t"), *columns)
 
 
