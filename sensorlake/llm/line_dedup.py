@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import stored, unused
+from sensorlake.llm.common import bind, stored, unused, word_windows
 
 PLACE = ["doc_id", "pos"]
 # Letters whose counts form a line's signature; one edit changes two counts by one at most.
@@ -13,6 +13,9 @@ SIGNATURE_LETTERS = ["etaoinsr", "hldcumfp", "gwybvkqj"]  # eight to a 64-bit nu
 # Counts 0 to 15 in 8 bits each, so that two counts differ in as many bits as steps lie between them on a circle of 16.
 COUNT_CODES = [(1 << n) - 1 if n <= 8 else 256 - (1 << n - 8) for n in range(16)]
 LENGTH_BIN = 16
+CROWD = 100  # lines with a common segment, beyond which they meet only where they leave the earliest one
+UNIT, UNITS = 8, 64  # characters in a unit, at least, and units in a line, about
+PAIR_WORDS = 4  # 64-bit numbers that mark those pairs
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -94,14 +97,58 @@ def signature(line: Column) -> Column:
     return F.array(*map(packed, SIGNATURE_LETTERS))
 
 
-def signature_distance(a: Column, b: Column) -> Column:
-    """How far the letter counts of two lines lie apart in all, or less."""
+def character_pairs(line: Column) -> Column:
+    """Bits that tell which pairs of neighbouring characters occur an odd number of times, as an array of numbers.
+
+    Pairs share bits by hash. An inserted or deleted character changes three bits at most, a replaced one four.
+    """
+    def odd(pairs: Column, word: int) -> Column:
+        mine = F.filter(pairs, lambda h: F.shiftright(h, 6).bitwiseAND(PAIR_WORDS - 1) == word)
+        return F.aggregate(mine, F.lit(0).cast("bigint"), lambda bits, h: bits.bitwiseXOR(
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), h.bitwiseAND(63).cast("int"))))
+    return bind(word_windows(F.split(line, ""), 2), lambda pairs: F.array(*[odd(pairs, n) for n in range(PAIR_WORDS)]))
+
+
+def bits_apart(a: Column, b: Column, words: int) -> Column:
+    """In how many bits two arrays of ``words`` numbers differ."""
     total = F.lit(0)
-    for n in range(len(SIGNATURE_LETTERS)):
+    for n in range(words):
         total = total + F.bit_count(F.get(a, F.lit(n)).bitwiseXOR(F.get(b, F.lit(n))))
     return total
 
 
+def departure(line: Column, first: Column, unit: Column, last: Column, edits: int) -> Column:
+    """``low`` and ``high``: the units of a line from where it differs from ``first`` to where it has left it.
+
+    It has left where its start is more than ``edits`` edits from every start of
+    ``first``. A line that is still equal to ``first`` there can't be within ``edits``
+    edits of it. So two lines can only be near if their units overlap.
+    """
+    def at(text: Column, start: Column, size: Column) -> Column:
+        return F.substring(text, start * unit + 1, size)
+
+    low = F.coalesce(F.get(F.filter(F.sequence(F.lit(0), last), lambda i: at(line, i, unit) != at(first, i, unit)), F.lit(0)), last)
+
+    def left(low: Column, n: int) -> Column:
+        return F.when((low + n <= last) & F.forall(F.array(*map(F.lit, range(-edits, edits + 1))), lambda shift: F.levenshtein(
+            at(line, low, n * unit), at(first, low, n * unit + shift), edits) < 0), low + n)
+    return bind(low, lambda low: F.struct(low.alias("low"), F.coalesce(*[left(low, n) for n in (2, 3, 4, 8)], last + 1).alias("high")))
+
+
+def departures(pairs: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
+    """For pairs of places ``at`` and ``first``: where the line leaves the first one from its start and from its end, and its pairs."""
+    texts = pairs.join(lines.select(F.col("place").alias("at"), "line"), "at").join(
+        lines.select(F.col("place").alias("first"), F.col("line").alias("model")), "first")
+    sized = texts.withColumn("unit", F.greatest(F.lit(UNIT), F.floor(F.char_length("model") / UNITS).cast("int"))).select(
+        "*", F.floor(F.char_length("line") / F.col("unit")).cast("int").alias("last"),
+        F.reverse("line").alias("back"), F.reverse("model").alias("model_back"))
+
+    def leaves(line: str, model: str) -> Column:
+        return departure(F.col(line), F.col(model), F.col("unit"), F.col("last"), edits)
+    return sized.select("at", "first", leaves("line", "model").alias("head"), leaves("back", "model_back").alias("tail"),
+                        character_pairs(F.col("line")).alias("pairs"))
+
+
 def late_lines(lines: DataFrame, segments: DataFrame, edits: int) -> DataFrame:
     """``(doc_id, pos)`` of the lines within ``edits`` edits of an earlier one; no two lines are equal.
 
@@ -109,13 +156,15 @@ def late_lines(lines: DataFrame, segments: DataFrame, edits: int) -> DataFrame:
     Near copies of one line mostly end there, so their pairs don't multiply. Only
     lines that match none of those are compared with all others of about their
     length that share a segment. Texts are compared only where lengths and counts of
-    a few letters allow a match.
+    a few letters allow a match. Many lines may share a segment because each changed
+    one text in a place of its own. Those meet only if they leave the earliest line in
+    about the same place, and have about the same pairs of neighbouring characters.
     """
     facts = lines.select("place", F.struct("place", "size", "sig").alias("line"))
     keys = stored(segments.select(F.struct(*PLACE).alias("place"), "keys").join(facts, "place").select("line", F.inline("keys")), "segments")
     index = keys.where("own").select("key", F.col("line").alias("other"))
     likely = ((F.col("other.place") < F.col("line.place")) & (F.abs(F.col("other.size") - F.col("line.size")) <= edits)
-              & (signature_distance(F.col("other.sig"), F.col("line.sig")) <= 2 * edits))
+              & (bits_apart(F.col("other.sig"), F.col("line.sig"), len(SIGNATURE_LETTERS)) <= 2 * edits))
 
     def near(pairs: DataFrame) -> DataFrame:
         """Places of lines that are near another; each pair fetches its two texts in one join."""
@@ -125,14 +174,31 @@ def late_lines(lines: DataFrame, segments: DataFrame, edits: int) -> DataFrame:
             F.min("line").alias("a"), F.max("line").alias("b"))
         return both.where(F.levenshtein("a", "b", edits) >= 0).select(F.col("late").alias("place")).distinct()
 
-    earliest = index.groupBy("key").agg(F.min("other").alias("other"))
+    earliest = stored(index.groupBy("key").agg(F.min("other").alias("other"), F.count(F.lit(1)).alias("n")), "earliest-lines")
     matched = stored(near(keys.join(earliest, "key").where(likely)), "near-lines")
     # Lines of nearly equal length share one of two neighbouring bins.
     bins = F.array_distinct(F.array(*[F.floor((F.col("line.size") + d) / LENGTH_BIN) for d in (-edits, edits)]))
-    rest = (keys.join(matched, F.col("line.place") == F.col("place"), "left_anti").join(earliest.select("key", F.col("other").alias("first")), "key")
-            .where(F.col("first.place") < F.col("line.place")).select("key", "line", "first", F.explode(bins).alias("bin")))
-    binned = index.withColumn("bin", F.floor(F.col("other.size") / LENGTH_BIN))
-    others = near(rest.join(binned, ["key", "bin"]).where(likely & (F.col("other.place") != F.col("first.place"))))
+    firsts = earliest.select("key", F.col("other.place").alias("first"), "n")
+    rest = (keys.join(matched, F.col("line.place") == F.col("place"), "left_anti").join(firsts, "key")
+            .where(F.col("first") < F.col("line.place")).select("key", "line", "first", "n", F.explode(bins).alias("bin")))
+    binned = index.join(firsts, "key").where(F.col("first") != F.col("other.place")).withColumn("bin", F.floor(F.col("other.size") / LENGTH_BIN))
+    few = rest.where(F.col("n") <= CROWD).join(binned.drop("first", "n"), ["key", "bin"]).where(likely)
+
+    crowd = F.col("n") > CROWD
+    left = stored(departures(keys.join(firsts.where(crowd), "key").select(F.col("line.place").alias("at"), "first").distinct(), lines, edits), "departures")
+
+    def leaving(rows: DataFrame, side: str) -> DataFrame:
+        """The rows of crowds, once for each unit between where the line differs from the first one and where it has left it."""
+        found = left.select("first", F.col("at").alias("place"), F.struct("head", "tail", "pairs").alias(f"{side}_left"))
+        return (rows.where(crowd).withColumn("place", F.col(f"{side}.place")).join(found, ["first", "place"])
+                .select("key", "bin", side, f"{side}_left", F.explode(F.sequence(f"{side}_left.head.low", f"{side}_left.head.high")).alias("unit")))
+
+    a, b = F.col("line_left"), F.col("other_left")
+    # A replaced character changes four bits of the pairs, one more or less only three.
+    alike = ((F.col("unit") == F.greatest(a.head.low, b.head.low)) & (a.tail.low <= b.tail.high) & (b.tail.low <= a.tail.high)
+             & (bits_apart(a.pairs, b.pairs, PAIR_WORDS) <= 4 * edits - F.abs(F.col("other.size") - F.col("line.size"))))
+    many = leaving(rest, "line").join(leaving(binned, "other"), ["key", "bin", "unit"]).where(likely & alike)
+    others = near(few.select("line", "other").union(many.select("line", "other")))
     return matched.union(others).select("place.*")
 
 

@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sensorlake.llm import line_dedup
 from sensorlake.llm.line_dedup import count_repeated_lines, drop_repeated_lines, repeated_lines
 
 
@@ -82,6 +83,23 @@ def test_large_groups_of_near_copies(texts):
     assert {tuple(r) for r in repeated_lines(texts(*rows)).collect()} == {(i, 0) for i in range(len(rows)) if i not in (0, 300)}
 
 
+def test_copies_changed_in_places_of_their_own_do_not_all_meet(texts, monkeypatch):
+    """Made-up copies of a long line, each four letters longer, so that no two match but all share segments."""
+    rng = random.Random(6)
+    base = "".join(rng.choice("abcdefgh tnor") for _ in range(400))
+    rows = [base] + [base[:at] + "uuuu" + base[at:] for at in range(0, 400, 2)]
+    pairs, store = [], line_dedup.stored
+
+    def counted(df, label):
+        out = store(df, label)
+        if label == "line-pairs":
+            pairs.append(out.count())
+        return out
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    repeated_lines(texts(*rows)).count()
+    assert sum(pairs) < len(rows) ** 2 / 10
+
+
 def test_empty_table(texts, spark):
     none = texts("x").limit(0)
     assert count_repeated_lines(none).count() == 0
