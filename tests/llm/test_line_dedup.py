@@ -83,6 +83,20 @@ def test_large_groups_of_near_copies(texts):
     assert {tuple(r) for r in repeated_lines(texts(*rows)).collect()} == {(i, 0) for i in range(len(rows)) if i not in (0, 300)}
 
 
+def test_crowds_match_pairwise_distances(texts):
+    """Over a hundred copies of one made-up line, each with letters of its own put in somewhere, and some edited copies of those."""
+    rng = random.Random(5)
+    base = "".join(rng.choice("abcdefgh tnor") for _ in range(44))
+    lines = [base]
+    while len(lines) < 140:
+        at = rng.randrange(len(base))
+        line = base[:at] + "".join(rng.choice("uvwxyzkm") for _ in range(4)) + base[at:]
+        lines += [line] if rng.random() < 0.8 else [line, edited(rng, edited(rng, line))]
+    lines = list(dict.fromkeys(lines))
+    late = {(i, 0) for i, b in enumerate(lines) if any(distance(a, b) <= 3 for a in lines[:i])}
+    assert {tuple(r) for r in repeated_lines(texts(*lines)).collect()} == late
+
+
 def test_copies_changed_in_places_of_their_own_do_not_all_meet(texts, monkeypatch):
     """Made-up copies of a long line, each four letters longer, so that no two match but all share segments."""
     rng = random.Random(6)
