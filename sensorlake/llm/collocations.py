@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.llm.common import row_slices, stored, text_buffer
+from sensorlake.llm.common import map_batches, row_slices, stored, text_buffer
 
 # Bytes of a text after lower-casing A to Z: line ends and .,;:!? end a piece, space and tab a word.
 PIECE_END, WORD_END = 0x0A, 0x20
@@ -25,7 +25,7 @@ BYTES = np.arange(256, dtype=np.uint8)
 BYTES[0x41:0x5B] += 0x20
 BYTES[[0x0A, 0x0B, 0x0C, 0x0D, *b".,;:!?"]] = PIECE_END
 BYTES[0x09] = WORD_END
-PART_BYTES = 3 << 20
+PART_BYTES = 1 << 20
 # Bits of the filters that hold frequent parts. A full filter only lets more through; counts stay exact.
 FILTER_BITS = 26
 FILTER_SEED = 42  # of Spark's own hash function
@@ -85,7 +85,7 @@ def count_phrases(documents: DataFrame, sizes: tuple[int, ...], known: np.ndarra
                                                          names=["lang", "phrase", "n"])
 
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    return rows.mapInArrow(run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return map_batches(rows, run, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def count_part(texts: pa.Array, sizes: tuple[int, ...], known: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
