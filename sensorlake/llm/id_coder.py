@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 
 HEADER = struct.Struct("<4sIQIII")
-MAGIC = b"TID2"
+MAGIC = b"TID3"
 BASE = 1 << 20  # weight of the order-0 distribution; vocabularies are smaller
 WORD = np.uint64(32)  # bits written at once
 EDGE = np.uint64(1 << 32)
@@ -27,12 +27,14 @@ class Model:
 
     Order 0 is a frequency table of all ids so far. Orders 1 and 2 each name the
     id that followed last after the same one or two ids, weighted by the odds
-    that a prediction with as many hits in a row has had. The three are added up.
+    that a prediction with as many hits in a row has had. Each of the three has a
+    part of the range: first that of order 1, then of order 2, then of order 0.
     """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
         self.counts = np.full(vocabulary, 0.02)
         self.waiting: list[np.ndarray] = []
+        self.results: tuple[list[np.ndarray], list[np.ndarray]] = ([], [])  # level, plus LEVELS for a hit
         self.seen, self.due = 0, 0
         self.before = [np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)]
         self.guess = [np.zeros(vocabulary, np.int32), np.zeros(SLOTS, np.int32)]  # id * LEVELS + hits in a row
@@ -44,19 +46,24 @@ class Model:
     def refresh(self) -> None:
         if self.waiting:
             self.counts += np.bincount(np.concatenate(self.waiting), minlength=len(self.counts))
-        self.waiting = []
+            for k in (0, 1):
+                seen = np.bincount(np.concatenate(self.results[k]), minlength=2 * LEVELS)
+                self.misses[k] += seen[:LEVELS]
+                self.hits[k] += seen[LEVELS:]
+        self.waiting, self.results = [], ([], [])
         steps = np.concatenate([[0.0], np.cumsum(self.counts)])
         n = len(self.counts)
         self.edges = (steps * ((BASE - n) / steps[-1])).astype(np.int64) + np.arange(n + 1)
         self.edges[-1] = BASE
+        self.sizes = np.diff(self.edges)
         self.owners = None
         self.odds = np.minimum(BASE * self.hits / self.misses, BASE * 64).astype(np.int64)
-        self.due = self.seen + max(self.seen // 4, 4 * len(self.before[0]))
+        self.due = self.seen + max(self.seen // 2, 4 * len(self.before[0]))
 
     def owner(self, points: np.ndarray) -> np.ndarray:
         """The ids whose shares of the order-0 distribution hold ``points``."""
         if self.owners is None:
-            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), np.diff(self.edges))
+            self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.sizes)
         return self.owners[points]
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -71,12 +78,13 @@ class Model:
         return self.guesses[0], self.guesses[1], a, b
 
     def learn(self, ids: np.ndarray) -> None:
+        fresh = (ids * LEVELS).astype(np.int32)
         for k in (0, 1):
-            hit, level = self.guesses[k] == ids, self.levels[k]
-            seen = np.bincount(level + LEVELS * hit, minlength=2 * LEVELS)
-            self.misses[k] += seen[:LEVELS]
-            self.hits[k] += seen[LEVELS:]
-            self.guess[k][self.keys[k]] = ids * LEVELS + np.minimum(level + 1, LEVELS - 1) * hit
+            hit, result, entry = np.flatnonzero(self.guesses[k] == ids), self.levels[k].astype(np.int8), fresh.copy()
+            entry[hit] += np.minimum(result[hit] + 1, LEVELS - 1)
+            result[hit] += LEVELS
+            self.results[k].append(result)
+            self.guess[k][self.keys[k]] = entry
         self.before = [ids, self.before[0]]
         self.waiting.append(ids)
         self.seen += len(ids)
@@ -92,27 +100,31 @@ def _settled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
     """A block: header, the lanes' lengths in 32-bit words, their code, and a checksum of all of it."""
     n = len(ids)
-    lanes = int(min(4096, max(1, n // 256)))
+    lanes = int(min(8192, max(1, n // 256)))
     steps = -(-n // lanes)
     table = np.zeros(lanes * steps, np.int64)
     table[:n] = ids
-    table = table.reshape(lanes, steps)
+    table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     model = Model(vocabulary, lanes)
     low, width = np.zeros(lanes, U), np.full(lanes, U(2**64 - 1))
-    out, used = np.zeros((lanes, steps + 4), np.uint32), np.zeros(lanes, np.int64)
+    out, used = np.zeros((steps + 4, lanes), np.uint32), np.zeros(lanes, np.int64)  # lanes side by side, as they fill alike
     for step in range(steps):
-        x = np.ascontiguousarray(table[:, step])
+        x = table[step]
         one, two, a, b = model.predict()
-        start = model.edges[x] + a * (x > one) + b * (x > two)
-        share = model.edges[x + 1] - model.edges[x] + a * (x == one) + b * (x == two)
-        unit = width // (BASE + a + b).astype(U)
+        guessed = a + b
+        start, share = model.edges[x] + guessed, model.sizes[x]
+        for guess, first, weight in ((two, a, b), (one, np.zeros_like(a), a)):
+            hit = np.flatnonzero(x == guess)
+            hit = hit[weight[hit] > share[hit]]
+            start[hit], share[hit] = first[hit], weight[hit]
+        unit = width // (BASE + guessed).astype(U)
         low += unit * start.astype(U)
         width = unit * share.astype(U)
         go, cut = _settled(low, width)
         while len(go):
-            if used[go].max() + 4 > out.shape[1]:
-                out = np.pad(out, ((0, 0), (0, out.shape[1])))
-            out[go, used[go]] = low[go] >> WORD
+            if used[go].max() + 4 > len(out):
+                out = np.pad(out, ((0, len(out)), (0, 0)))
+            out[used[go], go] = low[go] >> WORD
             used[go] += 1
             low[go] <<= WORD
             width[go] = cut << WORD
@@ -120,10 +132,10 @@ def encode_ids(ids: np.ndarray, vocabulary: int) -> bytes:
             go = go[again]
         model.learn(x)
     for _ in range(2):
-        out[np.arange(lanes), used] = low >> WORD
+        out[used, np.arange(lanes)] = low >> WORD
         used += 1
         low <<= WORD
-    code = out[np.arange(out.shape[1]) < used[:, None]]
+    code = out[:used.max()].T[np.arange(used.max()) < used[:, None]]
     body = HEADER.pack(MAGIC, vocabulary, n, lanes, steps, len(code)) + used.astype("<u4").tobytes() + code.astype("<u4").tobytes()
     return body + struct.pack("<I", zlib.crc32(body))
 
@@ -147,19 +159,16 @@ def decode_ids(block: bytes) -> np.ndarray:
     table = np.zeros((steps, lanes), np.int64)
     for step in range(steps):
         one, two, a, b = model.predict()
-        total = BASE + a + b
-        unit = width // total.astype(U)
-        t = np.minimum((value - low) // unit, (total - 1).astype(U)).astype(np.int64)
-        end_one = model.edges[one + 1] + a + b * (one >= two)
-        end_two = model.edges[two + 1] + b + a * (two >= one)
-        plain = t - a * (t >= end_one) - b * (t >= end_two)
-        is_one = (t < end_one) & (t >= model.edges[one] + b * (one > two))
-        is_two = (t < end_two) & (t >= model.edges[two] + a * (two > one))
-        x = np.where(is_one, one, two)
-        rest = np.flatnonzero(~(is_one | is_two))
-        x[rest] = model.owner(plain[rest])
-        start = model.edges[x] + a * (x > one) + b * (x > two)
-        share = model.edges[x + 1] - model.edges[x] + a * (x == one) + b * (x == two)
+        guessed = a + b
+        total = (BASE + guessed).astype(U)
+        unit = width // total
+        t = np.minimum((value - low) // unit, total - U(1)).astype(np.int64)
+        x = model.owner(np.maximum(t - guessed, 0)).astype(np.int64)
+        start, share = model.edges[x] + guessed, model.sizes[x]
+        hit = np.flatnonzero(t < guessed)
+        first = t[hit] < a[hit]
+        x[hit] = np.where(first, one[hit], two[hit])
+        start[hit], share[hit] = np.where(first, 0, a[hit]), np.where(first, a[hit], b[hit])
         low += unit * start.astype(U)
         width = unit * share.astype(U)
         go, cut = _settled(low, width)

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from sensorlake.llm.common import row_slices, stored, text_buffer
 from sensorlake.llm.id_coder import decode_ids, encode_ids
 
-BLOCK_IDS = 1 << 20
-PART_BYTES = 4 << 20  # texts that a task encodes at once
+BLOCK_IDS = 1 << 21
+PART_BYTES = 16 << 20  # texts that a task encodes at once
 BLOCKS = "shard int, block int, first bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, data binary"
 
 
@@ -31,94 +31,94 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(256 + n) for n, b in enumerate(hidden)}
 
 
-class CachedEncoder:
-    """Encodes texts as ``Tokenizer.encode`` does, merging each distinct word once.
+def strings(column: pa.Array) -> list[str]:
+    """``column.to_pylist()``, several times faster for many short strings."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+class BatchEncoder:
+    """Encodes many texts at once as ``Tokenizer.encode`` does, merging each distinct word once.
 
     The byte-level split starts a pre-token at every single space before a
     visible character, and ends one after every run of letters. Texts are cut at
-    those spaces, and new pieces after their leading letters; the parts encode
-    independently, and words of letters go straight to the merge step. Caches
-    start anew beyond ``limit`` pieces. Texts that spell out a special token are
-    encoded whole.
+    those spaces, and their distinct pieces after the leading letters; the parts
+    encode independently. Arrow numbers pieces and puts the ids of texts
+    together, and a call of the merge step takes many words. Texts that spell
+    out a special token are encoded whole.
     """
 
-    LOOSE_SPACE = re.compile(r" (?=\s|\Z)")
+    LOOSE_SPACE = r" (?:[\t-\r\x1c-\x20\x{85}\p{Z}]|\z)"
     LETTERS = re.compile(r"[^\W\d_]*")
+    WORDS = 100  # merged in one call
 
-    def __init__(self, path: str, limit: int = 1_000_000) -> None:
+    def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
-        self.limit = limit
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.size = max(self.tokenizer.get_vocab(with_added_tokens=True).values()) + 1
-        self.codes = [i.to_bytes(4, "little") for i in range(self.size)]
-        self.letters = byte_letters()
-        self.pieces: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.size = max(vocabulary.values()) + 1
+        letters = byte_letters()
+        self.letters = np.array([ord(letters.get(b, chr(b))) for b in range(256)], "<u4")
+        self.after_space = np.zeros(self.size, bool)
+        self.after_space[[i for t, i in vocabulary.items() if t.startswith(letters[0x20])]] = True
 
     def whole(self, text: str) -> bytes:
-        return b"".join(map(self.codes.__getitem__, self.tokenizer.encode(text, add_special_tokens=False).ids))
-
-    def word(self, letters: str) -> bytes:
-        """Ids of a run of letters after a space."""
-        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.letters)
-        return b"".join([self.codes[t.id] for t in self.merges.tokenize(self.letters[0x20] + spelt)])
-
-    def piece(self, piece: str) -> bytes:
-        """Ids of a piece that follows a space."""
-        ids = self.pieces.get(piece)
-        if ids is None:
-            head = piece if piece.isalpha() else self.LETTERS.match(piece)[0]
-            if not head.isalpha():
-                ids = self.whole(" " + piece)
-            elif len(head) == len(piece):
-                ids = self.word(head)
-            else:
-                rest = piece[len(head):]
-                tail = self.tails.get(rest)
-                if tail is None:
-                    tail = self.tails[rest] = self.whole(rest)
-                ids = self.piece(head) + tail
-            self.pieces[piece] = ids
-        return ids
-
-    def encode(self, texts: pa.Array) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; there are no nulls.
-
-        Arrow cuts the texts and numbers their distinct pieces, so Python sees each piece once.
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def words(self, words: list[str]) -> pa.Array:
+        """Ids of runs of letters that each follow a space.
+
+        Words merged in one call stay apart unless a token reaches over a space.
+        Then fewer tokens than words start with one, and each word is encoded alone.
         """
-        if len(self.pieces) > self.limit:
-            self.pieces, self.tails = {}, {}
-        whole = texts.to_pylist()
-        odd = {n for n, t in enumerate(whole) if self.LOOSE_SPACE.search(t) or any(map(t.__contains__, self.special))}
-        plain = pa.array(["" if n in odd else t for n, t in enumerate(whole)], pa.large_string()) if odd else texts
-        cut = pc.split_pattern(plain, " ")
+        ids: list[int] = []
+        for low in range(0, len(words), self.WORDS):
+            text = "".join([" " + w for w in words[low:low + self.WORDS]]).encode()
+            spelt = self.letters[np.frombuffer(text, np.uint8)].tobytes().decode("utf-32-le")
+            ids += [t.id for t in self.merges.tokenize(spelt)]
+        codes = np.array(ids, "<u4")
+        starts = np.flatnonzero(self.after_space[codes])
+        if len(starts) != len(words):
+            return pa.array([self.whole(" " + w) for w in words], pa.large_binary())
+        ends = np.append(starts, len(codes)) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+
+    def pieces(self, pieces: list[str]) -> pa.Array:
+        """Ids of pieces that each follow a space: those of the leading letters, then those of the rest."""
+        heads = [p if p.isalpha() else self.LETTERS.match(p)[0] for p in pieces]
+        heads = [h if h.isalpha() else None for h in heads]
+        tails = [" " + p if h is None else p[len(h):] for p, h in zip(pieces, heads)]
+        head, tail = pa.array(heads, pa.string()).dictionary_encode(), pa.array(tails, pa.string()).dictionary_encode()
+        rest = pa.array(map(self.whole, strings(tail.dictionary)), pa.large_binary())
+        return pc.binary_join_element_wise(self.words(strings(head.dictionary)).take(head.indices), rest.take(tail.indices),
+                                           pa.scalar(b"", pa.large_binary()), null_handling="replace")
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and where each text starts and the last one ends; there are no nulls."""
+        cut = pc.split_pattern(texts, " ")
+        odd = pc.match_substring_regex(texts, self.LOOSE_SPACE)
+        for token in self.special:
+            odd = pc.or_(odd, pc.match_substring(texts, token))
+        rows = np.flatnonzero(odd)
+        if len(rows):
+            order = np.arange(len(texts))
+            order[rows] = len(texts) + np.arange(len(rows))
+            cut = pa.concat_arrays([cut, pa.array(map(self.split, texts.take(pa.array(rows)).to_pylist()), cut.type)]).take(pa.array(order))
         numbered = cut.flatten().dictionary_encode()
         at = numbered.indices.to_numpy().astype(np.int64)
-        pieces = numbered.dictionary.to_numpy(zero_copy_only=False)
+        pieces = strings(numbered.dictionary)
         bounds = np.append(0, np.cumsum(pc.list_value_length(cut).to_numpy()))
-        first = [self.whole(pieces[n]) for n in at[bounds[:-1]]]
+        first = pa.array([self.whole(pieces[n]) for n in at[bounds[:-1]]], pa.large_binary())
         at[bounds[:-1]] = np.arange(len(first)) + len(pieces)
-        codes = [*map(self.piece, pieces), *first]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(codes), "<u4")
-        lengths = sizes[at]
-        ends = np.append(0, np.cumsum(lengths))
-        ids = pool[np.repeat(starts[at] - ends[:-1], lengths) + np.arange(ends[-1])]
-        places = ends[bounds].tolist()
-        return [self.loose(whole[n]) if n in odd else ids[a:b].tobytes() for n, (a, b) in enumerate(pairwise(places))]
-
-    def loose(self, text: str) -> bytes:
-        """Ids of a text with several spaces in a row, spaces before other blanks, or special tokens."""
-        first, rest = self.split(text)
-        return self.whole(first) + b"".join(map(self.piece, rest))
-
-    def split(self, text: str) -> tuple[str, list[str]]:
-        """The text's start, and its pieces after single spaces that a visible character follows."""
+        data, starts = text_buffer(pa.concat_arrays([self.pieces(pieces), first]).take(pa.array(at)))
+        return data.view("<u4"), starts[bounds] // 4
+
+    def split(self, text: str) -> list[str]:
+        """The text's start, then its pieces after single spaces that a visible character follows."""
         if any(map(text.__contains__, self.special)):
-            return text, []
+            return [text]
         first, *rest = text.split(" ")
         joined = [[first]]
         for piece in rest:
@@ -126,43 +126,42 @@ class CachedEncoder:
                 joined[-1].append(piece)
             else:
                 joined.append([piece])
-        first, *rest = map(" ".join, joined)
-        return first, rest
+        return [*map(" ".join, joined)]
 
 
 @lru_cache(maxsize=1)
-def shared_encoder(path: str) -> CachedEncoder:
+def shared_encoder(path: str) -> BatchEncoder:
     """One encoder for all tasks that a Python worker runs."""
-    return CachedEncoder(path)
+    return BatchEncoder(path)
 
 
 def write_blocks(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """The documents' ids, each followed by ``end_id``, in blocks in ascending ``doc_id`` order.
 
-    A block holds whole documents, about a million ids or one longer document.
+    A block holds whole documents, about two million ids or one longer document.
     It is one row of a Parquet table: its place, its documents' ids and lengths,
     and the code with its checksum. Null texts count as empty.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
         shard = TaskContext.get().partitionId()
-        end = np.array([end_id], "<u4").tobytes()
-        waiting: list[tuple[int, bytes]] = []
+        waiting: list[tuple[int, np.ndarray]] = []
         held = number = first = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(b for _, b in waiting), "<u4")
+            ids = np.concatenate([i for _, i in waiting])
             row = {"shard": shard, "block": number, "first": first, "n_ids": len(ids), "doc_ids": [d for d, _ in waiting],
-                   "lengths": [len(b) // 4 for _, b in waiting], "data": encode_ids(ids, encoder.size)}
+                   "lengths": [len(i) for _, i in waiting], "data": encode_ids(ids, encoder.size)}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         for batch in batches:
             for low, high in row_slices(text_buffer(batch.column("text"))[1], PART_BYTES):
                 part = batch.slice(low, high - low)
-                texts = encoder.encode(part.column("text"))
-                for doc, ids in zip(part.column("doc_id").to_pylist(), texts):
-                    waiting.append((doc, ids + end))
-                    held += len(ids) // 4 + 1
+                ids, bounds = encoder.encode(part.column("text"))
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+                for doc, (start, stop) in zip(part.column("doc_id").to_pylist(), pairwise(bounds.tolist())):
+                    waiting.append((doc, ids[start:stop]))
+                    held += stop - start
                     if held >= BLOCK_IDS:
                         yield block()
                         waiting, first, number, held = [], first + held, number + 1, 0

@@ -8,13 +8,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from sensorlake.llm.bpe import encode_documents
 from sensorlake.llm.id_coder import decode_ids, encode_ids
 from sensorlake.llm.token_counts import SPACE, PrefixTrie, count_tokens, piece_scores
-from sensorlake.llm.token_files import read_documents, write_and_read_tokens, write_blocks
+from sensorlake.llm.token_files import BatchEncoder, read_documents, write_and_read_tokens, write_blocks
 
 # Made-up texts with unusual spaces, marks, cases and special tokens.
 ODD = [None, "", " ", "  a", "a ", "a  b", "a\n b", " \n b", "a\n\n  b\tc", "x<|startoftext|>y <|endoftext|>", "ΑΣ ΟΔΟΣ Σ", "é é ñ",
@@ -37,6 +38,36 @@ def test_token_files_read_back_as_encoded(texts):
         start += len(ids)
 
 
+class CountedMerges:
+    """The merge step of a tokenizer, with its calls counted."""
+
+    def __init__(self, model) -> None:
+        self.model, self.calls = model, 0
+
+    def tokenize(self, text: str) -> list:
+        self.calls += 1
+        return self.model.tokenize(text)
+
+
+def test_many_words_are_merged_in_one_call():
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeinrstéж中") for _ in range(rng.randrange(1, 12))) for _ in range(3000)]
+    texts = [" ".join(words[i:i + 300]) + "." for i in range(0, 3000, 300)]
+    encoder = BatchEncoder(file("byte_bpe_50k.json"))
+    encoder.merges = CountedMerges(encoder.merges)
+    ids, bounds = encoder.encode(pa.array(texts))
+    assert encoder.merges.calls <= 30
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [
+        encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_are_encoded_alone_if_a_token_reaches_over_a_space():
+    encoder = BatchEncoder(file("byte_bpe_50k.json"))
+    encoder.after_space[:] = False  # as if every word had been merged into the one before
+    ids, _ = encoder.encode(pa.array(["some plain words"]))
+    assert ids.tolist() == encoder.tokenizer.encode("some plain words", add_special_tokens=False).ids
+
+
 def test_no_documents_make_no_blocks(texts):
     assert read_documents(write_blocks(texts("x").limit(0), file("byte_bpe_50k.json"), 2)).count() == 0
 
